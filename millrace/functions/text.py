@@ -57,7 +57,7 @@ def is_visible_path(path: Column | str) -> Column:
 def folder_date(path: Column | str) -> Column:
     """The DATE of a 'dt=YYYY-MM-DD' folder in the path, NULL when there is none."""
     text = F.regexp_extract(_col(path), r"/dt=([0-9]{4}-[0-9]{2}-[0-9]{2})/", 1)
-    return F.when(text != "", F.try_to_date(text, F.lit("yyyy-MM-dd")))
+    return F.when(text != "", F.try_to_date(text, "yyyy-MM-dd"))
 
 
 def edge_host(path: Column | str) -> Column:
