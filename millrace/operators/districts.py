@@ -122,3 +122,13 @@ WITH r AS (SELECT * FROM ({QUOTED_ROWS_SQL}) WHERE parse_ok),
 w AS (SELECT *, row_number() OVER (PARTITION BY id ORDER BY landed_at DESC, file_path DESC, line_offset DESC) AS rn FROM r)
 SELECT country, status, count(*)::BIGINT AS districts FROM w WHERE rn = 1 GROUP BY country, status
 """
+
+DISTRICT_INSERT_OVERWRITE_SQL = f"SELECT id, name FROM ({DISTRICT_TABLE_LOAD_SQL}) WHERE status = 'current'"
+
+DISTRICT_PARTITIONED_INSERT_SQL = (
+    f"SELECT country, status, id, nullif(name, '') AS name FROM ({DISTRICT_TABLE_LOAD_SQL})"
+)
+
+STRICT_PARTITION_INSERT_SQL = (
+    f"SELECT id, name, country, nullif(status, '') AS status FROM ({DISTRICT_TABLE_LOAD_SQL}) WHERE country = 'Aldoria'"
+)

@@ -121,3 +121,5 @@ SELECT file_path, count(*)::BIGINT AS lines, count(*) FILTER (WHERE key < prev):
        count(*) FILTER (WHERE key < prev) = 0 AS sorted
 FROM p GROUP BY file_path
 """
+
+SAVE_MODES_SQL = f"SELECT file_path, line_offset, line FROM ({current_lines_sql('kv_lines')})"

@@ -257,3 +257,9 @@ r AS (
                     ELSE 'ok' END FROM k)
 SELECT source, reason, count(*)::BIGINT AS lines FROM r GROUP BY source, reason
 """
+
+COMPACT_FILES_SQL = f"""
+SELECT file_path, line_offset, line,
+       TRY_CAST(nullif(regexp_extract(file_path, '/dt=([0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}})/', 1), '') AS DATE) AS folder_date
+FROM ({current_lines_sql('text_lines', visible_only=True)})
+"""

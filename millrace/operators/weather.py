@@ -197,3 +197,9 @@ WITH s AS ({FIXED_WIDTH_SCAN_SQL})
 SELECT year, list_sort(list(temperature)) AS temperatures, count(*)::BIGINT AS readings
 FROM s WHERE temperature IS NOT NULL GROUP BY year
 """
+
+ROUTED_EXPORT_SQL = f"""
+SELECT file_path, line_offset,
+       CASE WHEN {_LAYOUT} THEN 'decade=' || (floor(substr(line, 7, 4)::INT / 10) * 10)::INT::VARCHAR ELSE 'bad' END AS route
+FROM ({_CUR})
+"""

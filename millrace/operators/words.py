@@ -269,3 +269,5 @@ SELECT (SELECT count(*) FROM cur)::BIGINT AS input_lines,
        (SELECT count(DISTINCT word) FROM kept)::BIGINT AS groups,
        (SELECT count(DISTINCT word) FROM kept)::BIGINT AS output_rows
 """
+
+KV_TEXT_SINK_SQL = f"SELECT word || chr(9) || cnt::VARCHAR AS line FROM ({WORD_COUNT_SQL})"
