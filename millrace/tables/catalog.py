@@ -140,6 +140,26 @@ def bucket_rule(column: str, buckets: int) -> F.Column:
     return F.pmod(F.hash(F.col(column)), F.lit(buckets)).cast("int")
 
 
+def table_location(spark: SparkSession, table: str) -> str:
+    """The folder a catalog table stores its files in."""
+    rows = spark.sql(f"DESCRIBE TABLE EXTENDED {table}").where("col_name = 'Location'").collect()
+    if not rows:
+        raise ValueError(f"{table} has no location")
+    return rows[0]["data_type"]
+
+
+def read_table_files(spark: SparkSession, table: str) -> DataFrame:
+    """A partitioned table read straight from its folder with its declared schema.
+
+    Same rows as ``spark.table``, but the partition folders are discovered by one parallel
+    listing instead of being fetched from the catalog one by one, which matters for tables
+    with thousands of partitions.
+    """
+    schema = spark.table(table).schema
+    fmt = spark.sql(f"DESCRIBE TABLE EXTENDED {table}").where("col_name = 'Provider'").first()["data_type"]
+    return spark.read.schema(schema).format(fmt).load(table_location(spark, table))
+
+
 def bucket_layout_audit(spark: SparkSession, table: str, column: str, buckets: int) -> DataFrame:
     """Per declared bucket 0..n-1: data files, rows stored and rows whose key belongs elsewhere."""
     stored = spark.table(table).select(
@@ -174,7 +194,7 @@ def partition_stats(spark: SparkSession, table: str, partition_column: str, data
     Computed from the files themselves (their ``_metadata``), first per file and then per
     partition, so each step is a combinable aggregate.
     """
-    t = spark.table(table).select(
+    t = read_table_files(spark, table).select(
         partition_column,
         F.col("_metadata.file_path").alias("file"),
         F.col("_metadata.file_size").alias("size"),

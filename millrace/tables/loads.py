@@ -28,6 +28,7 @@ from millrace.tables.catalog import (
     insert_partitions,
     insert_rows,
     partition_stats,
+    read_table_files,
     write_bucketed,
 )
 
@@ -110,15 +111,25 @@ def name_partitioned_table(spark: SparkSession, source: DataFrame) -> str:
         scratch_path(spark, table),
         partitioned_by=("name",),
     )
-    rows = source.select("country", "status", "id", "name").repartition("name")
+    rows = source.select("country", "status", "id", "name").repartition(writer_tasks(spark), "name")
     insert_partitions(spark, rows, table, ("name",), strict=False)
     return table
 
 
+def writer_tasks(spark: SparkSession) -> int:
+    """Tasks for a write that opens one file per partition value.
+
+    The count is explicit because adaptive execution would otherwise merge a small shuffle into
+    a single task, which then opens every partition's file one after another.
+    """
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def district_partitioned_insert(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The name-partitioned district table read back after the insert."""
     source = spark.table(loaded_district_table(spark, tables_dir))
-    return spark.table(name_partitioned_table(spark, source)).select("country", "status", "id", "name")
+    table = name_partitioned_table(spark, source)
+    return read_table_files(spark, table).select("country", "status", "id", "name")
 
 
 def district_partition_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -143,9 +154,11 @@ def strict_partition_insert(spark: SparkSession, tables_dir: str, country: str =
         scratch_path(spark, table),
         partitioned_by=("country", "status"),
     )
+    n = writer_tasks(spark)
     others = source.where(~F.col("country").eqNullSafe(F.lit(country)))
-    insert_partitions(spark, others.select("id", "name", "country", "status"), table, ("country", "status"), strict=False)
-    chosen = source.where(F.col("country") == country).select("id", "name", "status")
+    others = others.select("id", "name", "country", "status").repartition(n, "country", "status")
+    insert_partitions(spark, others, table, ("country", "status"), strict=False)
+    chosen = source.where(F.col("country") == country).select("id", "name", "status").repartition(n, "status")
     insert_partitions(spark, chosen, table, ("country", "status"), static={"country": country})
     return spark.table(table).where(F.col("country") == country).select("id", "name", "country", "status")
 
