@@ -35,3 +35,13 @@ def with_position(df: DataFrame, order: list[Column | str], position: str = "pos
         position, F.col("_start") + F.col("_idx") + F.lit(1)
     )
     return numbered.select(position, *[c for c in df.columns])
+
+
+def secondary_sort(df: DataFrame, group: list[Column | str], order: list[Column | str], rank: str = "rank") -> DataFrame:
+    """Rows grouped by a coarse key and ranked inside each group by a finer order.
+
+    The rank is a window ``row_number``; a following filter on it (``rank <= k``) lets Spark
+    keep only the top rows of each group before the shuffle.
+    """
+    w = Window.partitionBy(*group).orderBy(*order)
+    return df.withColumn(rank, F.row_number().over(w).cast("int"))

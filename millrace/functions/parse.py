@@ -122,3 +122,17 @@ def weather_obs_time(line: Column | str) -> Column:
 def is_weather_reading(line: Column | str) -> Column:
     """Layout check: 24 leading characters, all digits except a '+' or '-' sign at 19."""
     return _col(line).rlike(WEATHER_READING)
+
+
+def fixed_width_fields(line: Column | str, layout: list[tuple[str, int, int, str]]) -> list[Column]:
+    """Typed columns cut from fixed character positions of a line.
+
+    ``layout`` lists (name, first character (1-based), length, Spark type). A field that does
+    not convert, or lies beyond the end of the line, is NULL.
+    """
+    l = _col(line)
+    cols = []
+    for name, start, length, kind in layout:
+        raw = F.when(F.length(l) >= start + length - 1, F.substring(l, start, length))
+        cols.append((raw if kind == "string" else raw.try_cast(kind)).alias(name))
+    return cols

@@ -38,6 +38,17 @@ def sum_by_key(kv: DataFrame) -> DataFrame:
     )
 
 
+def group_values(df: DataFrame, key: str, value: str, name: str = "values") -> DataFrame:
+    """Each key with the ascending list of all its values, repeats kept, and the list's length.
+
+    The list is the result, so it is gathered per key; values are combined per partition
+    first, so only the partial lists cross the shuffle.
+    """
+    return df.groupBy(key).agg(
+        F.array_sort(F.collect_list(value)).alias(name), F.count(F.lit(1)).alias("n_values")
+    )
+
+
 def job_output_merge(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One total per key over all earlier runs' outputs; malformed values are set aside."""
     return sum_by_key(kv_text_scan(spark, tables_dir))

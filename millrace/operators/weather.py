@@ -20,6 +20,7 @@ from millrace.functions.parse import (
     weather_year,
 )
 from millrace.functions.text import base_name
+from millrace.operators.keyvalue import group_values
 from millrace.sinks.text import write_kv_text
 from millrace.sources.tables import current_lines_sql, read_current_lines
 
@@ -128,10 +129,7 @@ def reading_quality_by_station(spark: SparkSession, tables_dir: str) -> DataFram
 def temperature_readings_by_year(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each year with the ascending list of all its present temperatures, repeats kept."""
     r = fixed_width_scan(spark, tables_dir).where(F.col("temperature").isNotNull())
-    return r.groupBy("year").agg(
-        F.array_sort(F.collect_list("temperature")).alias("temperatures"),
-        F.count(F.lit(1)).alias("readings"),
-    )
+    return group_values(r, "year", "temperature", "temperatures").withColumnRenamed("n_values", "readings")
 
 
 def approx_temperature_percentiles(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -9,10 +9,10 @@ hot word is combined map-side before it crosses the network.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Observation, SparkSession, Window
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from millrace.functions.ordering import with_position
+from millrace.functions.ordering import secondary_sort, with_position
 from millrace.functions.text import (
     PROSE_DELIMITERS,
     delimiter_pattern,
@@ -146,9 +146,8 @@ def top_words_per_file(spark: SparkSession, tables_dir: str, k: int = 3) -> Data
     partition before the window shuffle.
     """
     counts = word_file_counts(spark, tables_dir)
-    w = Window.partitionBy("file_path").orderBy(F.col("cnt").desc(), F.col("word").asc())
-    ranked = counts.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= k)
-    return ranked.select("file_path", F.col("rank").cast("int").alias("rank"), "word", "cnt")
+    ranked = secondary_sort(counts, ["file_path"], [F.col("cnt").desc(), F.col("word").asc()]).where(F.col("rank") <= k)
+    return ranked.select("file_path", "rank", "word", "cnt")
 
 
 def document_frequency(spark: SparkSession, tables_dir: str) -> DataFrame:

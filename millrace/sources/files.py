@@ -52,6 +52,34 @@ def read_lines(
     return tagged.where(~is_hidden_name(base_name("file_path")))
 
 
+def read_lines_with_provenance(spark: SparkSession, paths: str | list[str]) -> DataFrame:
+    """Lines with where they came from: file path and name, and the byte range (split) read."""
+    df = spark.read.option("lineSep", "\n").text(paths if isinstance(paths, list) else [paths])
+    return df.select(
+        F.col("_metadata.file_path").alias("file_path"),
+        F.col("_metadata.file_name").alias("file_name"),
+        F.col("_metadata.file_block_start").alias("split_start"),
+        F.col("_metadata.file_block_length").alias("split_length"),
+        F.col("value").alias("line"),
+    )
+
+
+def read_whole_files(spark: SparkSession, paths: str | list[str], limit: int = 64 * 1024 * 1024) -> DataFrame:
+    """One unsplit row per file: file_path, content (NULL above ``limit`` bytes) and bytes.
+
+    Sizes come from the file listing, so a file above the limit is never loaded into a task.
+    """
+    listing = spark.read.format("binaryFile").load(paths).select("path", "length")
+    small = listing.where(F.col("length") <= limit).select("path")
+    content = spark.read.text(paths if isinstance(paths, list) else [paths], wholetext=True).select(
+        F.col("_metadata.file_path").alias("path"), F.col("value").alias("content")
+    )
+    wanted = content.join(small, "path", "left_semi")
+    return listing.join(wanted, "path", "left").select(
+        F.col("path").alias("file_path"), "content", F.col("length").alias("bytes")
+    )
+
+
 def _lines_of_range(path: str, start: int, end: int, strip_cr: bool) -> Iterator[tuple[int, str]]:
     """Lines that start in [start, end) of a file, with their byte offsets."""
     fs, p = _filesystem(path)

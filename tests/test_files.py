@@ -72,3 +72,32 @@ def test_list_tree_includes_directories_and_hidden(spark, tree):
     }
     top = {os.path.relpath(r.path, tree) for r in FS.list_tree(spark, [tree], recursive=False, scratch=scratch_path(spark, "l")).collect()}
     assert top == {"x.txt", "empty", "_h", ".h", "sub"}
+
+
+def test_provenance_and_whole_files(spark, tree):
+    rows = FS.read_lines_with_provenance(spark, os.path.join(tree, "x.txt")).collect()
+    assert {r.file_name for r in rows} == {"x.txt"} and all(r.split_start == 0 for r in rows)
+    whole = {os.path.basename(r.file_path): (r.content, r.bytes) for r in FS.read_whole_files(spark, os.path.join(tree, "x.txt")).collect()}
+    assert whole == {"x.txt": ("﻿ab\r\ncd\n\ngh", 13)}
+    capped = FS.read_whole_files(spark, os.path.join(tree, "x.txt"), limit=5).first()
+    assert capped.content is None and capped.bytes == 13
+
+
+def test_fixed_width_layout(spark):
+    from millrace.functions.parse import fixed_width_fields
+
+    df = spark.createDataFrame([("1950-0011",), ("1949+0111 x",), ("19x9+0078",), ("195",)], "line STRING")
+    layout = [("year", 1, 4, "int"), ("temperature", 5, 5, "int")]
+    got = [tuple(r) for r in df.select(*fixed_width_fields("line", layout)).collect()]
+    assert got == [(1950, -11), (1949, 111), (None, 78), (None, None)]
+
+
+def test_group_values_and_secondary_sort(spark):
+    from millrace.functions.ordering import secondary_sort
+    from millrace.operators.keyvalue import group_values
+
+    df = spark.createDataFrame([(1949, 111), (1949, 78), (1950, 0), (1950, 22), (1950, -11), (1950, 22)], "year INT, t INT")
+    got = {r.year: (r["values"], r.n_values) for r in group_values(df, "year", "t").collect()}
+    assert got == {1949: ([78, 111], 2), 1950: ([-11, 0, 22, 22], 4)}
+    top = secondary_sort(df, ["year"], [df.t.desc()]).where("rank = 1").collect()
+    assert sorted((r.year, r.t) for r in top) == [(1949, 111), (1950, 22)]
