@@ -45,3 +45,27 @@ def secondary_sort(df: DataFrame, group: list[Column | str], order: list[Column
     """
     w = Window.partitionBy(*group).orderBy(*order)
     return df.withColumn(rank, F.row_number().over(w).cast("int"))
+
+
+def with_previous(df: DataFrame, group: list[str], order: list[str], columns: list[str]) -> DataFrame:
+    """Adds ``prev_<c>`` for each of ``columns``: the value of the previous row of the same
+    group in ``order``, and ``has_prev``.
+
+    A per-group window would put a whole group in one task. Here every row gets a global
+    position in (group, order) order, which spreads even a huge group over many range
+    partitions, and the previous row is found by an equi-join on position - 1.
+    """
+    numbered = with_position(df, [*group, *order], "_pos")
+    before = numbered.select(
+        (F.col("_pos") + 1).alias("_pos"),
+        *[F.col(g).alias(f"_prev_{g}") for g in group],
+        *[F.col(c).alias(f"prev_{c}") for c in columns],
+    )
+    joined = numbered.join(before, "_pos", "left")
+    same = F.lit(True)
+    for g in group:
+        same = same & F.col(g).eqNullSafe(F.col(f"_prev_{g}")) & F.col(f"_prev_{g}").isNotNull()
+    out = joined.withColumn("has_prev", F.coalesce(same, F.lit(False)))
+    for c in columns:
+        out = out.withColumn(f"prev_{c}", F.when(F.col("has_prev"), F.col(f"prev_{c}")))
+    return out.drop("_pos", *[f"_prev_{g}" for g in group])

@@ -30,9 +30,12 @@ WHOLE_FILE_LIMIT = 64 * 1024 * 1024
 def duplicate_line_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Lines delivered more than once: copies, distinct landings, first and last landing time."""
     lines = read_table(spark, tables_dir, "text_lines")
-    g = lines.groupBy("file_path", "line_offset").agg(
-        F.count(F.lit(1)).alias("copies"),
-        F.count_distinct("landed_at").alias("landings"),
+    # Per landing first, then per line: both steps combine map-side, so even a line delivered
+    # millions of times reaches its reducer as one row per map task.
+    per_landing = lines.groupBy("file_path", "line_offset", "landed_at").agg(F.count(F.lit(1)).alias("n"))
+    g = per_landing.groupBy("file_path", "line_offset").agg(
+        F.sum("n").cast("long").alias("copies"),
+        F.count(F.lit(1)).alias("landings"),
         F.min("landed_at").alias("first_landed_at"),
         F.max("landed_at").alias("last_landed_at"),
     )

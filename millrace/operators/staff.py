@@ -7,9 +7,10 @@ several files over time; the latest landing wins.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from millrace.functions.ordering import with_previous
 from millrace.functions.parse import field, split_fields, strict_int, unmark_null
 from millrace.sources.tables import current_lines_sql, read_current_lines
 
@@ -93,15 +94,8 @@ def salary_by_designation(spark: SparkSession, tables_dir: str) -> DataFrame:
 def staff_salary_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per employee: versions landed, salary text changes between consecutive versions, first and last landing."""
     versions = staff_versions(spark.read.parquet(f"{tables_dir}/staff_lines.parquet"))
-    w = Window.partitionBy("eid").orderBy(*VERSION_ORDER)
-    flagged = versions.select(
-        "eid",
-        "landed_at",
-        F.row_number().over(w).alias("n"),
-        F.lag("salary").over(w).alias("prev"),
-        "salary",
-    )
-    changed = (F.col("n") > 1) & ~F.col("salary").eqNullSafe(F.col("prev"))
+    flagged = with_previous(versions.select("eid", *VERSION_ORDER, "salary"), ["eid"], list(VERSION_ORDER), ["salary"])
+    changed = F.col("has_prev") & ~F.col("salary").eqNullSafe(F.col("prev_salary"))
     return flagged.groupBy("eid").agg(
         F.count(F.lit(1)).alias("versions"),
         F.count_if(changed).alias("salary_changes"),

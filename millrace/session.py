@@ -72,3 +72,29 @@ def broadcast_if_small(df: DataFrame, max_rows: int = 100_000) -> DataFrame:
     """
     rows = df.agg(F.count(F.lit(1)).alias("n")).first()["n"]
     return F.broadcast(df) if rows <= max_rows else df
+
+
+def spread_hot_keys(df: DataFrame, keys: list[str], rows_per_task: int, salt: str = "_salt") -> DataFrame:
+    """Adds a ``salt`` column that splits keys with more than ``rows_per_task`` rows.
+
+    Row counts per key come from a combinable aggregate; only keys above the limit are kept,
+    and there can be at most (total rows / rows_per_task) of them, so the list is small and
+    its size is checked before it is broadcast. A hot key's rows get salts
+    0..ceil(count / rows_per_task) - 1 from a hash of the row; every other key gets salt 0, so
+    a repartition on (keys, salt) keeps small keys together and spreads hot ones over tasks.
+    """
+    counts = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n"))
+    hot = counts.where(F.col("_n") > rows_per_task).select(
+        *[F.col(k).alias(f"_hot_{k}") for k in keys],
+        F.ceil(F.col("_n") / F.lit(rows_per_task)).cast("int").alias("_pieces"),
+    )
+    match = None
+    for k in keys:
+        cond = F.col(k).eqNullSafe(F.col(f"_hot_{k}"))
+        match = cond if match is None else match & cond
+    joined = df.join(broadcast_if_small(hot, 1_000_000), match, "left")
+    row_hash = F.xxhash64(*[F.col(c) for c in df.columns])
+    salted = joined.withColumn(
+        salt, F.when(F.col("_pieces").isNull(), F.lit(0)).otherwise(F.pmod(row_hash, F.col("_pieces"))).cast("int")
+    )
+    return salted.select(*df.columns, salt)

@@ -18,7 +18,7 @@ from millrace.operators.districts import (
     without_headers,
 )
 from millrace.operators.staff import STAFF_SCHEMA, parse_staff
-from millrace.session import scratch_path, unique_name
+from millrace.session import scratch_path, spread_hot_keys, unique_name
 from millrace.sources.tables import read_current_lines
 from millrace.tables.catalog import (
     bucket_layout_audit,
@@ -33,6 +33,8 @@ from millrace.tables.catalog import (
 )
 
 STAFF_COMMENT = "Employee details"
+# Rows one writer task takes for a single partition value before the value is split over tasks.
+ROWS_PER_WRITER = 2_000_000
 DISTRICT_COMMENT = "Districts loaded from landed quoted CSV files"
 
 
@@ -111,7 +113,8 @@ def name_partitioned_table(spark: SparkSession, source: DataFrame) -> str:
         scratch_path(spark, table),
         partitioned_by=("name",),
     )
-    rows = source.select("country", "status", "id", "name").repartition(writer_tasks(spark), "name")
+    rows = spread_hot_keys(source.select("country", "status", "id", "name"), ["name"], ROWS_PER_WRITER)
+    rows = rows.repartition(writer_tasks(spark), "name", "_salt").drop("_salt")
     insert_partitions(spark, rows, table, ("name",), strict=False)
     return table
 
@@ -155,10 +158,12 @@ def strict_partition_insert(spark: SparkSession, tables_dir: str, country: str =
         partitioned_by=("country", "status"),
     )
     n = writer_tasks(spark)
-    others = source.where(~F.col("country").eqNullSafe(F.lit(country)))
-    others = others.select("id", "name", "country", "status").repartition(n, "country", "status")
+    others = source.where(~F.col("country").eqNullSafe(F.lit(country))).select("id", "name", "country", "status")
+    others = spread_hot_keys(others, ["country", "status"], ROWS_PER_WRITER)
+    others = others.repartition(n, "country", "status", "_salt").drop("_salt")
     insert_partitions(spark, others, table, ("country", "status"), strict=False)
-    chosen = source.where(F.col("country") == country).select("id", "name", "status").repartition(n, "status")
+    chosen = source.where(F.col("country") == country).select("id", "name", "status")
+    chosen = spread_hot_keys(chosen, ["status"], ROWS_PER_WRITER).repartition(n, "status", "_salt").drop("_salt")
     insert_partitions(spark, chosen, table, ("country", "status"), static={"country": country})
     return spark.table(table).where(F.col("country") == country).select("id", "name", "country", "status")
 

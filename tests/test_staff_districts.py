@@ -73,3 +73,16 @@ def test_staff_fields_on_built_lines(spark):
         (8, "D", "1", "2"),
         (None, "E", None, None),
     ]
+
+
+def test_previous_row_spans_a_hot_group(spark):
+    from millrace.functions.ordering import with_previous
+
+    df = spark.range(0, 3000, numPartitions=6).selectExpr("CASE WHEN id % 10 = 0 THEN id ELSE 1 END AS g", "id AS t", "id % 3 AS v")
+    got = {r.t: (r.has_prev, r.prev_v) for r in with_previous(df, ["g"], ["t"], ["v"]).collect()}
+    rows = sorted((r.g, r.t, r.v) for r in df.collect())
+    for i, (g, t, v) in enumerate(rows):
+        if i > 0 and rows[i - 1][0] == g:
+            assert got[t] == (True, rows[i - 1][2])
+        else:
+            assert got[t] == (False, None)

@@ -135,3 +135,15 @@ def test_external_table_keeps_files_and_sees_new_folders(spark, scratch):
     assert spark.table(table).where("year = 2000").count() == 1
     spark.sql(f"DROP TABLE {table}")
     assert os.path.exists(f"{root}/1998/000001-1998.txt")
+
+
+def test_hot_partition_value_is_written_by_several_tasks(spark):
+    from millrace.session import spread_hot_keys
+
+    df = spark.range(0, 1000).selectExpr("CASE WHEN id < 700 THEN 'hot' ELSE CAST(id AS STRING) END AS name", "id")
+    salted = spread_hot_keys(df, ["name"], rows_per_task=100)
+    pieces = {r.name: r.n for r in salted.groupBy("name").agg(F.count_distinct("_salt").alias("n")).collect()}
+    assert pieces["hot"] == 7 and all(n == 1 for k, n in pieces.items() if k != "hot")
+    assert salted.count() == 1000
+    nulls = spark.createDataFrame([(None, i) for i in range(50)], "name STRING, id BIGINT")
+    assert spread_hot_keys(nulls, ["name"], rows_per_task=10).select("_salt").distinct().count() == 5
