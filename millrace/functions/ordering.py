@@ -19,8 +19,14 @@ def with_position(df: DataFrame, order: list[Column | str], position: str = "pos
     turned into starting offsets, and those are broadcast back. ``order`` must be a total
     order (end with a unique key) for the numbering to be repeatable.
     """
+    ordered = df.orderBy(*order)
+    spark = df.sparkSession
+    if spark.conf.get("spark.sql.exchange.reuse", "true").lower() == "false":
+        # Both uses below must see the same range partitions. Spark normally shares the one
+        # sort exchange between them; with reuse switched off, materialise the sort instead.
+        ordered = ordered.checkpoint(eager=True)
     tagged = (
-        df.orderBy(*order)
+        ordered
         .withColumn("_mid", F.monotonically_increasing_id())
         .withColumn("_part", F.shiftright("_mid", _PARTITION_SHIFT))
         .withColumn("_idx", F.col("_mid") - F.shiftleft(F.col("_part"), _PARTITION_SHIFT))

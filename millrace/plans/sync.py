@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from millrace.operators.listing import sync_plan
 from millrace.session import scratch_path
-from millrace.sources.files import _filesystem, list_tree
+from millrace.sources.files import filesystem_for, list_tree
 
 RESULT_SCHEMA = "rel_path STRING, action STRING, done BOOLEAN, error STRING"
 
@@ -40,7 +40,7 @@ def _md5_rows(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for pdf in batches:
         sums = []
         for path in pdf["path"]:
-            fs, p = _filesystem(path)
+            fs, p = filesystem_for(path)
             h = hashlib.md5()
             with fs.open_input_stream(p) as f:
                 while True:
@@ -86,12 +86,12 @@ def _apply_rows(source_root: str, target_root: str):
         for pdf in batches:
             out = []
             for rel, action in zip(pdf["rel_path"], pdf["action"]):
-                dst_fs, dst = _filesystem(target_root + rel)
+                dst_fs, dst = filesystem_for(target_root + rel)
                 try:
                     if action == "mkdir":
                         dst_fs.create_dir(dst, recursive=True)
                     elif action in ("copy", "update"):
-                        src_fs, src = _filesystem(source_root + rel)
+                        src_fs, src = filesystem_for(source_root + rel)
                         parent = dst.rsplit("/", 1)[0]
                         dst_fs.create_dir(parent, recursive=True)
                         tmp = f"{parent}/.sync-{uuid.uuid4().hex}.tmp"

@@ -24,7 +24,8 @@ CHUNK_BYTES = 64 * 1024 * 1024
 LISTING_SCHEMA = "path STRING, is_dir BOOLEAN, length BIGINT, modified TIMESTAMP_NTZ"
 
 
-def _filesystem(path: str):
+def filesystem_for(path: str):
+    """A pyarrow file system and the path inside it for a URI or a local path."""
     import pyarrow.fs as pafs
 
     if "://" in path:
@@ -82,7 +83,7 @@ def read_whole_files(spark: SparkSession, paths: str | list[str], limit: int = 6
 
 def _lines_of_range(path: str, start: int, end: int, strip_cr: bool) -> Iterator[tuple[int, str]]:
     """Lines that start in [start, end) of a file, with their byte offsets."""
-    fs, p = _filesystem(path)
+    fs, p = filesystem_for(path)
     with fs.open_input_file(p) as f:
         size = f.size()
         pos = start
@@ -156,7 +157,7 @@ def _list_children(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for pdf in batches:
         out = []
         for folder in pdf["path"]:
-            fs, p = _filesystem(folder)
+            fs, p = filesystem_for(folder)
             prefix = folder[: len(folder) - len(p)] if folder.endswith(p) else ""
             for info in fs.get_file_info(pafs.FileSelector(p, allow_not_found=True)):
                 modified = info.mtime.replace(tzinfo=None) if info.mtime is not None else None

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from millrace.functions.text import is_visible_path, utf8_length
+from millrace.session import session_conf
 from millrace.operators.keyvalue import split_key_value, sum_by_key
 from millrace.operators.weather import max_by_key, year_temperatures
 from millrace.operators.words import count_words, words
@@ -82,7 +83,24 @@ def start_aggregate(
     )
     if available_now:
         writer = writer.trigger(availableNow=True)
-    return writer.start()
+    with disk_backed_state(lines.sparkSession):
+        return writer.start()
+
+
+# State store that keeps state in RocksDB on local disk (and in the checkpoint), not on the heap.
+ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+_STATE_PROVIDER = "spark.sql.streaming.stateStore.providerClass"
+
+
+def disk_backed_state(spark: SparkSession):
+    """Start queries with the RocksDB state store unless the session names a provider itself.
+
+    A restarted query keeps the provider recorded in its checkpoint.
+    """
+    current = spark.conf.get(_STATE_PROVIDER, None)
+    if current and "HDFSBackedStateStoreProvider" not in current:
+        return session_conf(spark)
+    return session_conf(spark, **{_STATE_PROVIDER: ROCKSDB_PROVIDER})
 
 
 def read_aggregate(spark: SparkSession, name: str, result_path: str) -> DataFrame:

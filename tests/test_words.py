@@ -89,3 +89,15 @@ def test_position_is_dense_and_ordered(spark):
     )
     got = [(r.pos, r.k) for r in with_position(df, ["k"]).collect()]
     assert sorted(got) == [(i + 1, i) for i in range(5000)]
+
+
+def test_position_without_exchange_reuse(spark):
+    from millrace.functions.ordering import with_position
+
+    spark.conf.set("spark.sql.exchange.reuse", "false")
+    try:
+        df = spark.range(0, 3000, numPartitions=5).select((F.col("id") * 31 % 3000).alias("k"))
+        got = [(r.pos, r.k) for r in with_position(df, ["k"]).collect()]
+        assert sorted(got) == [(i + 1, i) for i in range(3000)]
+    finally:
+        spark.conf.unset("spark.sql.exchange.reuse")
