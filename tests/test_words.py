@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from millrace.operators import words as W
@@ -101,3 +103,34 @@ def test_position_without_exchange_reuse(spark):
         assert sorted(got) == [(i + 1, i) for i in range(3000)]
     finally:
         spark.conf.unset("spark.sql.exchange.reuse")
+
+
+def _python_words(line: str) -> list[str]:
+    import regex
+
+    out = []
+    for token in line.split(","):
+        if not token:
+            continue
+        word = token.lower()
+        first = word[0]
+        if ord(first) <= 0xFFFF and regex.match(r"\p{Alphabetic}", first):
+            out.append(word)
+    return out
+
+
+# Characters whose case mapping and alphabetic property agree across Unicode versions: ASCII
+# letters and digits, accented and Greek letters (no final-sigma case), CJK, a roman numeral,
+# a circled letter, a full-width letter, a letter above U+FFFF and a few separators.
+_ALPHABET = list("aAbBzZ09 _!.-") + list("éÉüßαΑωΩ中ⅷⅧⓐⒶＦｆ​﻿") + ["\U00010400", ","]
+
+
+@settings(max_examples=40, deadline=None)
+@given(st.lists(st.text(alphabet=st.sampled_from(_ALPHABET), max_size=30), min_size=1, max_size=20))
+def test_word_rule_matches_python_model(spark, lines):
+    df = spark.createDataFrame([(i, l) for i, l in enumerate(lines)], "id INT, line STRING")
+    got: dict[int, list[str]] = {}
+    for r in W.words(df, keep=("id",)).collect():
+        got.setdefault(r.id, []).append(r.word)
+    for i, line in enumerate(lines):
+        assert sorted(got.get(i, [])) == sorted(_python_words(line)), line
