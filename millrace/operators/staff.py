@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from millrace.functions.ordering import with_previous
 from millrace.functions.parse import field, split_fields, strict_int, unmark_null
-from millrace.sources.tables import current_lines_sql, read_current_lines
+from millrace.sources.tables import current_lines_sql, read_table
 
 # Column names of the employee table; the last one is spelled as in the original declaration.
 STAFF_COLUMNS = ("eid", "name", "salary", "destignation")
@@ -65,7 +65,7 @@ def latest_staff(versions: DataFrame) -> DataFrame:
 
 def staff_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The current-employee table: every landed staff file merged, latest version per eid."""
-    return latest_staff(staff_versions(spark.read.parquet(f"{tables_dir}/staff_lines.parquet")))
+    return latest_staff(staff_versions(read_table(spark, tables_dir, "staff_lines")))
 
 
 def clean_title(title: str = "destignation"):
@@ -93,7 +93,7 @@ def salary_by_designation(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def staff_salary_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per employee: versions landed, salary text changes between consecutive versions, first and last landing."""
-    versions = staff_versions(spark.read.parquet(f"{tables_dir}/staff_lines.parquet"))
+    versions = staff_versions(read_table(spark, tables_dir, "staff_lines"))
     flagged = with_previous(versions.select("eid", *VERSION_ORDER, "salary"), ["eid"], list(VERSION_ORDER), ["salary"])
     changed = F.col("has_prev") & ~F.col("salary").eqNullSafe(F.col("prev_salary"))
     return flagged.groupBy("eid").agg(

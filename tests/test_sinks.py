@@ -7,7 +7,6 @@ import math
 import os
 
 import pytest
-from pyspark.sql import functions as F
 
 from millrace.operators.keyvalue import SAVE_MODES_SQL
 from millrace.operators.lines import COMPACT_FILES_SQL
