@@ -8,7 +8,7 @@ restart after a failure at any point, finds the lines already present and adds n
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from millrace.functions.text import folder_date, is_visible_path
@@ -43,11 +43,11 @@ def ingest_batch(spark: SparkSession, lines: DataFrame, table_path: str, batch_i
             new = batch.join(held.select("file_path", "line_offset"), ["file_path", "line_offset"], "left_anti")
         else:
             new = batch
-        new = new.persist()
-        added = new.count()
-        if added:
-            new.write.mode("append").partitionBy("folder_date").parquet(table_path)
-        new.unpersist()
+        counted = Observation("added")
+        new.observe(counted, F.count(F.lit(1)).alias("n")).write.mode("append").partitionBy("folder_date").parquet(
+            table_path
+        )
+        added = int(counted.get["n"])
         log = spark.createDataFrame([(batch_id, added)], "batch_id BIGINT, added BIGINT")
         log.write.mode("overwrite").parquet(f"{table_path}/_ingest_log/batch={batch_id}")
         return int(added)
