@@ -18,16 +18,20 @@ from millrace.sources.tables import read_table
 BLOCK_BYTES = 134217728
 
 
-def distinct_entries(listing: DataFrame) -> DataFrame:
-    """One row per (root, path): repeated listing rows collapse to the one with the lowest
-    entry_id, so the choice is repeatable even if their attributes disagree."""
-    attrs = [c for c in listing.columns if c not in ("root", "path", "entry_id")]
+def distinct_entries(listing: DataFrame, attributes: list[str] | None = None) -> DataFrame:
+    """One row per (root, path) with the given attributes (all when None).
+
+    Repeated listing rows collapse to the one with the lowest entry_id, so the choice is
+    repeatable even if their attributes disagree. Naming the attributes a query needs keeps the
+    scan to those columns.
+    """
+    attrs = attributes or [c for c in listing.columns if c not in ("root", "path", "entry_id")]
     picked = listing.groupBy("root", "path").agg(F.min_by(F.struct(*attrs), "entry_id").alias("e"))
     return picked.select("root", "path", *[F.col(f"e.{c}").alias(c) for c in attrs])
 
 
-def listing_entries(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return distinct_entries(read_table(spark, tables_dir, "fs_listing"))
+def listing_entries(spark: SparkSession, tables_dir: str, attributes: list[str] | None = None) -> DataFrame:
+    return distinct_entries(read_table(spark, tables_dir, "fs_listing"), attributes)
 
 
 def relative_path(path: str = "path", root: str = "root") -> Column:
@@ -56,7 +60,7 @@ def ancestors(path: str = "path", root: str = "root") -> Column:
 
 def file_inventory(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every listed entry with its parent, name and depth, directories included."""
-    e = listing_entries(spark, tables_dir)
+    e = listing_entries(spark, tables_dir, ["is_dir", "length", "modified"])
     return e.select(
         "root",
         "path",
@@ -71,7 +75,7 @@ def file_inventory(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def directory_usage(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Files and bytes at any depth below every directory of both trees, the roots included."""
-    files = listing_entries(spark, tables_dir).where(~F.col("is_dir"))
+    files = listing_entries(spark, tables_dir, ["is_dir", "length"]).where(~F.col("is_dir"))
     per_dir = files.select("root", F.explode(ancestors()).alias("dir"), "length")
     return per_dir.groupBy("root", "dir").agg(
         F.count(F.lit(1)).alias("files"), F.sum("length").cast("long").alias("bytes")
@@ -80,7 +84,7 @@ def directory_usage(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def owner_usage(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per tree and owner: directories, files, bytes and zero-byte files held."""
-    e = listing_entries(spark, tables_dir)
+    e = listing_entries(spark, tables_dir, ["is_dir", "length", "owner"])
     is_file = ~F.col("is_dir")
     return e.groupBy("root", "owner").agg(
         F.count_if(F.col("is_dir")).alias("dirs"),
@@ -96,7 +100,7 @@ def recursive_tree_walk(spark: SparkSession, tables_dir: str) -> DataFrame:
     An entry is reached when every proper ancestor below its root is a listed directory; this
     is what a level-by-level walk finds, computed in one join instead of one join per level.
     """
-    e = listing_entries(spark, tables_dir).select("root", "path", "is_dir", depth().alias("depth"))
+    e = listing_entries(spark, tables_dir, ["is_dir"]).select("root", "path", "is_dir", depth().alias("depth"))
     dirs = e.where("is_dir").select("root", F.col("path").alias("anc"))
     inner = e.select("root", "path", F.explode(F.slice(ancestors(), 2, F.lit(1_000_000))).alias("anc"))
     listed = inner.join(dirs, ["root", "anc"], "left_semi").groupBy("root", "path").agg(
@@ -109,7 +113,8 @@ def recursive_tree_walk(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def small_file_report(spark: SparkSession, tables_dir: str, root: str = "/warehouse", target: int = BLOCK_BYTES) -> DataFrame:
     """Directories of ``root`` whose visible files would fit in fewer block-sized files."""
-    files = listing_entries(spark, tables_dir).where((F.col("root") == root) & ~F.col("is_dir"))
+    listing = read_table(spark, tables_dir, "fs_listing").where(F.col("root") == root)
+    files = distinct_entries(listing, ["is_dir", "length"]).where(~F.col("is_dir"))
     visible = files.where(~is_hidden_name(base_name("path")))
     per_dir = visible.groupBy(parent_path("path").alias("dir")).agg(
         F.count(F.lit(1)).alias("files"), F.sum("length").cast("long").alias("total_bytes")
@@ -120,6 +125,10 @@ def small_file_report(spark: SparkSession, tables_dir: str, root: str = "/wareho
     return planned.where(F.col("target_files") < F.col("files"))
 
 
+# Attributes the sync plan compares.
+SYNC_ATTRIBUTES = ["is_dir", "length", "checksum", "modified"]
+
+
 def tree_pair(entries: DataFrame, source_root: str, target_root: str) -> DataFrame:
     """Full outer join of the two trees on the path relative to each root."""
 
@@ -165,7 +174,7 @@ def sync_plan(entries: DataFrame, source_root: str, target_root: str) -> DataFra
 
 def dataset_sync_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The plan that copies /warehouse onto /backup/warehouse."""
-    return sync_plan(listing_entries(spark, tables_dir), "/warehouse", "/backup/warehouse")
+    return sync_plan(listing_entries(spark, tables_dir, SYNC_ATTRIBUTES), "/warehouse", "/backup/warehouse")
 
 
 def verify_sync(entries: DataFrame, source_root: str, target_root: str) -> DataFrame:
@@ -188,7 +197,7 @@ def verify_sync(entries: DataFrame, source_root: str, target_root: str) -> DataF
 
 def sync_verification(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Entries missing from, differing in, extra in or the same in /backup/warehouse."""
-    return verify_sync(listing_entries(spark, tables_dir), "/warehouse", "/backup/warehouse")
+    return verify_sync(listing_entries(spark, tables_dir, SYNC_ATTRIBUTES), "/warehouse", "/backup/warehouse")
 
 
 _E = "SELECT DISTINCT ON (root, path) * FROM fs_listing ORDER BY root, path, entry_id"

@@ -134,3 +134,23 @@ def test_word_rule_matches_python_model(spark, lines):
         got.setdefault(r.id, []).append(r.word)
     for i, line in enumerate(lines):
         assert sorted(got.get(i, [])) == sorted(_python_words(line)), line
+
+
+def test_sorted_output_spans_part_files_in_byte_order(spark, scratch):
+    import glob
+
+    # Made-up words, with non-ASCII and supplementary characters, whose byte order differs
+    # from a naive code-unit order.
+    vocab = ["b", "a", "é", "z", "中", "ａ", "x\U00010428", "ab", "aa", "Ω"] + [f"w{i:04d}" for i in range(2000)]
+    df = spark.createDataFrame([(",".join(vocab[i::7]),) for i in range(7)], "line STRING").repartition(5)
+    out = f"{scratch}/sorted_parts"
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        W.run_word_count_job(df, out)
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    parts = sorted(glob.glob(out + "/part-*"))
+    assert len(parts) > 1
+    keys = [line.split("\t")[0] for p in parts for line in open(p, encoding="utf-8").read().splitlines()]
+    assert keys == sorted(keys, key=lambda k: k.encode("utf-8"))
+    assert len(keys) == len(set(vocab))
