@@ -67,6 +67,18 @@ def flat_map(
     return df.select(*dict.fromkeys(carry + inputs)).mapInPandas(run, schema)
 
 
+def register_record_function(spark, name: str, fn: RecordFunction, output: str) -> None:
+    """Make a record function callable from SQL as a table function, e.g.
+    ``SELECT t.* FROM lines, LATERAL name(line) t``. Rows cross to Python in Arrow batches."""
+    from pyspark.sql.functions import udtf
+
+    class RecordFunctionTable:
+        def eval(self, *values):
+            yield from fn(*values)
+
+    spark.udtf.register(name, udtf(RecordFunctionTable, returnType=output, useArrow=True))
+
+
 def reduce_groups(df: DataFrame, keys: list[str], fn: GroupFunction, output: str | StructType) -> DataFrame:
     """Call ``fn(key, batches)`` once per key with an iterator over its values in pandas batches."""
 

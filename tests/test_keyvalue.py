@@ -22,6 +22,7 @@ def test_query_matches_reference_sql(spark, query, sql, tables_dir):
 
 
 def test_value_rule_on_built_lines(spark):
+    # Made-up key-value lines with malformed values.
     rows = [
         ("f", 0, "a\t12"), ("f", 5, "a\t12.0"), ("f", 12, "a\t"), ("f", 15, "a\tNaN"), ("f", 21, "a\t 7"),
         ("f", 26, "a\t1e3"), ("f", 32, "a\t-4"), ("f", 37, "a\t99999999999999999999"), ("f", 60, "b"),

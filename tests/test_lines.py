@@ -30,6 +30,7 @@ def test_query_matches_reference_sql(spark, query, sql, tables_dir):
 
 
 def test_whole_file_limit_leaves_content_null(spark):
+    # Made-up lines of one large and one small file.
     rows = [("/a/big.txt", 0, "x" * 50), ("/a/big.txt", 51, "y" * 50), ("/a/small.txt", 0, "z")]
     lines = spark.createDataFrame(rows, "file_path STRING, line_offset BIGINT, line STRING")
     got = {r.file_path: (r.content, r.lines, r.bytes) for r in LN.whole_files(lines, limit=60).collect()}

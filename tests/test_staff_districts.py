@@ -25,7 +25,7 @@ def test_query_matches_reference_sql(spark, query, sql, tables_dir):
 
 
 def test_delimited_rows_on_built_lines(spark):
-    # Dirty delimited rows with a three-column declaration (id BIGINT, a, b).
+    # Made-up dirty delimited rows, read with a three-column declaration (id BIGINT, a, b).
     from millrace.functions.parse import field, split_fields, strict_long, unmark_null
 
     lines = ["id,a,b", '"1","x,y"', "2,\\N,", "3", "4,x,y,z"]
@@ -44,6 +44,7 @@ def test_delimited_rows_on_built_lines(spark):
 def test_csv_fields_on_built_lines(spark):
     from millrace.functions.parse import csv_fields
 
+    # Made-up CSV lines, some deliberately malformed.
     cases = [
         ('"a","b,c",""', ["a", "b,c", ""]),
         (',a', ["", "a"]),
@@ -62,6 +63,7 @@ def test_csv_fields_on_built_lines(spark):
 
 
 def test_staff_fields_on_built_lines(spark):
+    # Made-up employee lines, with a header, padding, \N markers and broken ids.
     lines = ["eid\tname\tsalary\tdestignation", "7\t Ann \t52,000\tdev ", "\\N\tBo\t\t", "x7\tC", "+8\tD\t1\t2\t3", "99999999999\tE"]
     df = spark.createDataFrame([(l,) for l in lines], "line STRING")
     got = [tuple(r) for r in S.parse_staff(df).collect()]

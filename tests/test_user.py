@@ -79,3 +79,12 @@ def test_reducer_streams_batches_of_a_hot_key(spark):
         assert row.total == sum(range(5000)) and row.batches > 1
     finally:
         spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
+
+
+def test_record_function_from_sql(spark):
+    # Made-up readings: one valid, one missing, one malformed.
+    lines = ["011990194905150700+01111", "011990195005150700+99999", "bad"]
+    spark.createDataFrame([(l,) for l in lines], "line STRING").createOrReplaceTempView("readings_for_udtf")
+    U.register_record_function(spark, "year_temperature", UJ.year_and_temperature, "year INT, temperature INT")
+    got = spark.sql("SELECT t.* FROM readings_for_udtf, LATERAL year_temperature(line) t").collect()
+    assert [tuple(r) for r in got] == [(1949, 111)]

@@ -40,7 +40,8 @@ def test_percentiles_within_rank_error(spark, tables_dir):
             assert below <= q * n + 0.01 * n and at_or_below >= q * n - 0.01 * n
 
 
-# Classic worked example: readings of two years, one of them below zero.
+# Made-up readings in the classic worked example's shape: two years, one reading below zero,
+# a missing reading and two malformed lines.
 EXAMPLE = [
     "011990194905150700+00001 remark",
     "011990194905151200+00221",
