@@ -73,21 +73,32 @@ def clean_title(title: str = "destignation"):
     return F.lower(F.regexp_replace(F.trim(F.col(title)), " +", " "))
 
 
+# Salaries are summed as exact decimals (28 integer and 10 fractional digits), so totals do not
+# depend on the order rows are added in; they become DOUBLE only at the end.
+SALARY_DECIMAL = "decimal(38,10)"
+
+
 def clean_salary(salary: str = "salary"):
-    """Salary as a number after trimming spaces and removing commas, NULL if not a plain number."""
+    """Salary as an exact decimal after trimming spaces and removing commas, NULL if not a plain number."""
     s = F.regexp_replace(F.trim(F.col(salary)), ",", "")
-    return F.when(s.rlike(r"^[0-9]+(\.[0-9]+)?$"), s.try_cast("double"))
+    return F.when(s.rlike(r"^[0-9]+(\.[0-9]+)?$"), s.try_cast(SALARY_DECIMAL))
 
 
 def salary_by_designation(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Head count and salary totals per cleaned job title over current employees."""
     current = staff_upsert(spark, tables_dir)
     cleaned = current.select(clean_title().alias("title"), clean_salary().alias("pay"))
-    return cleaned.groupBy("title").agg(
+    totals = cleaned.groupBy("title").agg(
         F.count(F.lit(1)).alias("employees"),
         F.count("pay").alias("with_salary"),
-        F.sum("pay").alias("total_salary"),
-        F.avg("pay").alias("avg_salary"),
+        F.sum("pay").alias("exact_total"),
+    )
+    return totals.select(
+        "title",
+        "employees",
+        "with_salary",
+        F.col("exact_total").cast("double").alias("total_salary"),
+        (F.col("exact_total").cast("double") / F.col("with_salary")).alias("avg_salary"),
     )
 
 
@@ -128,9 +139,9 @@ SALARY_BY_DESIGNATION_SQL = f"""
 WITH u AS ({STAFF_UPSERT_SQL}),
 c AS (SELECT lower(regexp_replace(trim(destignation), ' +', ' ', 'g')) AS title,
              replace(trim(salary), ',', '') AS s FROM u),
-n AS (SELECT title, CASE WHEN regexp_full_match(s, '[0-9]+(\\.[0-9]+)?') THEN TRY_CAST(s AS DOUBLE) END AS pay FROM c)
+n AS (SELECT title, CASE WHEN regexp_full_match(s, '[0-9]+(\\.[0-9]+)?') THEN TRY_CAST(s AS DECIMAL(38, 10)) END AS pay FROM c)
 SELECT title, count(*)::BIGINT AS employees, count(pay)::BIGINT AS with_salary,
-       sum(pay)::DOUBLE AS total_salary, avg(pay)::DOUBLE AS avg_salary
+       sum(pay)::DOUBLE AS total_salary, sum(pay)::DOUBLE / count(pay) AS avg_salary
 FROM n GROUP BY title
 """
 

@@ -104,7 +104,7 @@ def temperature_stats_by_station_year(spark: SparkSession, tables_dir: str) -> D
         F.count(F.lit(1)).alias("readings"),
         F.min("temperature").alias("min_temperature"),
         F.max("temperature").alias("max_temperature"),
-        F.avg("temperature").alias("mean_temperature"),
+        (F.sum("temperature").cast("double") / F.count(F.lit(1))).alias("mean_temperature"),
     )
 
 
@@ -174,7 +174,7 @@ SELECT year, max(t) AS max_temperature, count(*)::BIGINT AS readings FROM v WHER
 TEMPERATURE_STATS_BY_STATION_YEAR_SQL = f"""
 WITH s AS ({FIXED_WIDTH_SCAN_SQL})
 SELECT station, year, count(*)::BIGINT AS readings, min(temperature) AS min_temperature,
-       max(temperature) AS max_temperature, avg(temperature)::DOUBLE AS mean_temperature
+       max(temperature) AS max_temperature, sum(temperature)::DOUBLE / count(*) AS mean_temperature
 FROM s WHERE temperature IS NOT NULL GROUP BY station, year
 """
 
