@@ -21,6 +21,7 @@ from millrace.functions.parse import (
 )
 from millrace.functions.text import base_name
 from millrace.operators.keyvalue import group_values
+from millrace.session import scratch_path
 from millrace.sinks.text import write_kv_text
 from millrace.sources.tables import current_lines_sql, read_current_lines
 
@@ -97,6 +98,13 @@ def run_max_temperature_job(lines: DataFrame, output_dir: str) -> dict[str, int]
     return {k: int(v) for k, v in counters.items()}
 
 
+def max_temperature_counters(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One row of counters for a run of the max-temperature job over the current weather lines."""
+    c = run_max_temperature_job(weather_lines(spark, tables_dir), scratch_path(spark, "max_temperature"))
+    names = ["input_lines", "invalid_lines", "missing_readings", "readings", "groups", "output_rows"]
+    return spark.createDataFrame([tuple(c[n] for n in names)], ", ".join(f"{n} BIGINT" for n in names))
+
+
 def temperature_stats_by_station_year(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Minimum, maximum, mean and count of present temperatures per station and year."""
     r = fixed_width_scan(spark, tables_dir).where(F.col("temperature").isNotNull())
@@ -201,3 +209,15 @@ SELECT file_path, line_offset,
        CASE WHEN {_LAYOUT} THEN 'decade=' || (floor(substr(line, 7, 4)::INT / 10) * 10)::INT::VARCHAR ELSE 'bad' END AS route
 FROM ({_CUR})
 """
+
+MAX_TEMPERATURE_COUNTERS_SQL = f"""
+WITH cur AS ({_CUR}),
+c AS (SELECT {_LAYOUT} AS ok, substr(line, 19, 5) = '+9999' AS missing, TRY_CAST(substr(line, 7, 4) AS INT) AS year FROM cur)
+SELECT count(*)::BIGINT AS input_lines,
+       count(*) FILTER (WHERE NOT ok)::BIGINT AS invalid_lines,
+       count(*) FILTER (WHERE ok AND missing)::BIGINT AS missing_readings,
+       count(*) FILTER (WHERE ok AND NOT missing)::BIGINT AS readings,
+       count(DISTINCT year) FILTER (WHERE ok AND NOT missing)::BIGINT AS groups,
+       count(DISTINCT year) FILTER (WHERE ok AND NOT missing)::BIGINT AS output_rows
+FROM c
+"""

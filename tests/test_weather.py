@@ -15,6 +15,7 @@ QUERIES = [
     (WX.temperature_stats_by_station_year, WX.TEMPERATURE_STATS_BY_STATION_YEAR_SQL),
     (WX.reading_quality_by_station, WX.READING_QUALITY_BY_STATION_SQL),
     (WX.temperature_readings_by_year, WX.TEMPERATURE_READINGS_BY_YEAR_SQL),
+    (WX.max_temperature_counters, WX.MAX_TEMPERATURE_COUNTERS_SQL),
 ]
 
 
