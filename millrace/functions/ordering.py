@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from millrace.session import checkpoint_root
+
 # monotonically_increasing_id puts the partition index in the upper 31 bits and the row's
 # index inside its partition in the lower 33 bits.
 _PARTITION_SHIFT = 33
@@ -14,17 +16,20 @@ def with_position(df: DataFrame, order: list[Column | str], position: str = "pos
     """Sort ``df`` globally by ``order`` and number the rows 1, 2, 3, ... in that order.
 
     A window ``row_number()`` without ``partitionBy`` would pull every row into one task.
-    Instead the range-partitioned sort is numbered inside each partition, the per-partition
-    row counts (one row per partition, so their size is bounded by the partition count) are
-    turned into starting offsets, and those are broadcast back. ``order`` must be a total
-    order (end with a unique key) for the numbering to be repeatable.
+    Instead the range-partitioned sort is checkpointed, numbered inside each partition, the
+    per-partition row counts (one row per partition, so their size is bounded by the
+    partition count) are turned into starting offsets, and those are broadcast back. The
+    sort runs when this function is called. ``order`` must be a total order (end with a
+    unique key) for the numbering to be repeatable.
     """
-    ordered = df.orderBy(*order)
     spark = df.sparkSession
-    if spark.conf.get("spark.sql.exchange.reuse", "true").lower() == "false":
-        # Both uses below must see the same range partitions. Spark normally shares the one
-        # sort exchange between them; with reuse switched off, materialise the sort instead.
-        ordered = ordered.checkpoint(eager=True)
+    checkpoint_root(spark)
+    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    # The range bounds come from sampling, so two separately planned sorts of the same rows
+    # may cut them differently. Numbering needs the partitions twice (counts, then offsets),
+    # so the sorted rows are written once to the reliable checkpoint folder and both uses
+    # read the same partitions, in the same order, even after an executor is lost.
+    ordered = df.repartitionByRange(parts, *order).sortWithinPartitions(*order).checkpoint(eager=True)
     tagged = (
         ordered
         .withColumn("_mid", F.monotonically_increasing_id())

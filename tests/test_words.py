@@ -94,6 +94,7 @@ def test_position_is_dense_and_ordered(spark):
 
 
 def test_position_without_exchange_reuse(spark):
+    # Without shared exchanges each use of the sorted rows is planned separately.
     from millrace.functions.ordering import with_position
 
     spark.conf.set("spark.sql.exchange.reuse", "false")
