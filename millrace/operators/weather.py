@@ -7,7 +7,7 @@ remarks. '+9999' marks a missing temperature.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from millrace.functions.parse import (
@@ -21,7 +21,7 @@ from millrace.functions.parse import (
 )
 from millrace.functions.text import base_name
 from millrace.operators.keyvalue import group_values
-from millrace.session import scratch_path
+from millrace.session import path_exists, scratch_path
 from millrace.sinks.text import write_kv_text
 from millrace.sources.tables import current_lines_sql, read_current_lines
 
@@ -79,23 +79,47 @@ def max_temperature_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 def run_max_temperature_job(lines: DataFrame, output_dir: str) -> dict[str, int]:
     """Write 'year<TAB>max' text sorted by year and return the run's counters.
 
-    Counters: lines read, invalid lines, missing readings, readings mapped, groups, rows written.
+    Counters: lines read, invalid lines, missing readings, readings mapped, groups, rows
+    written. They are summed with the data in the same aggregation as the maxima (each line
+    adds its flags to a counter row keyed NULL), and the small aggregate is staged once in the
+    shared scratch folder, so no re-run task or stage can count a line twice.
     """
-    obs_in, obs_out = Observation("in"), Observation("out")
+    spark = lines.sparkSession
+    if path_exists(spark, output_dir):
+        raise FileExistsError(f"output folder {output_dir} already exists")
     valid = is_weather_reading("line")
     missing = valid & (F.substring("line", 19, 5) == WEATHER_MISSING)
-    counted = lines.observe(
-        obs_in,
-        F.count(F.lit(1)).alias("input_lines"),
-        F.count_if(~valid).alias("invalid_lines"),
-        F.count_if(missing).alias("missing_readings"),
-        F.count_if(valid & ~missing).alias("readings"),
+    readings = year_temperatures(lines).select(
+        "year", "temperature", *[F.lit(0).cast("long").alias(c) for c in ("n_lines", "n_invalid", "n_missing")]
     )
-    result = max_by_key(year_temperatures(counted), "year", "temperature", "max_temperature").orderBy("year")
-    written = result.observe(obs_out, F.count(F.lit(1)).alias("groups"), F.count("year").alias("output_rows"))
-    write_kv_text(written, "year", "max_temperature", output_dir, sort=False)
-    counters = {**obs_in.get, **obs_out.get}
-    return {k: int(v) for k, v in counters.items()}
+    flags = lines.select(
+        F.lit(None).cast("int").alias("year"),
+        F.lit(None).cast("int").alias("temperature"),
+        F.lit(1).cast("long").alias("n_lines"),
+        F.when(valid, 0).otherwise(1).cast("long").alias("n_invalid"),
+        F.when(missing, 1).otherwise(0).cast("long").alias("n_missing"),
+    )
+    totals = readings.unionByName(flags).groupBy("year").agg(
+        F.max("temperature").alias("max_temperature"),
+        F.count("temperature").alias("readings"),
+        *[F.sum(c).alias(c) for c in ("n_lines", "n_invalid", "n_missing")],
+    )
+    staged_path = scratch_path(spark, "max_temperature_stage")
+    totals.write.parquet(staged_path)
+    staged = spark.read.parquet(staged_path)
+    result = staged.where(F.col("year").isNotNull()).select("year", "max_temperature")
+    write_kv_text(result, "year", "max_temperature", output_dir)
+    meta = staged.agg(
+        F.sum(F.when(F.col("year").isNull(), F.col("n_lines"))).alias("input_lines"),
+        F.sum(F.when(F.col("year").isNull(), F.col("n_invalid"))).alias("invalid_lines"),
+        F.sum(F.when(F.col("year").isNull(), F.col("n_missing"))).alias("missing_readings"),
+        F.sum(F.when(F.col("year").isNotNull(), F.col("readings"))).alias("readings"),
+        F.count(F.col("year")).alias("groups"),
+    ).first()
+    written = spark.read.option("lineSep", "\n").text(output_dir).count()
+    counters = {k: int(meta[k] or 0) for k in ("input_lines", "invalid_lines", "missing_readings", "readings", "groups")}
+    counters["output_rows"] = int(written)
+    return counters
 
 
 def max_temperature_counters(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -9,7 +9,7 @@ hot word is combined map-side before it crosses the network.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from millrace.functions.ordering import secondary_sort, with_position
@@ -19,7 +19,7 @@ from millrace.functions.text import (
     is_word,
     normalize_word,
 )
-from millrace.session import scratch_path
+from millrace.session import path_exists, scratch_path
 from millrace.sinks.text import read_kv_text, write_kv_text
 from millrace.sources.tables import read_current_lines, read_table, visible_lines
 
@@ -54,28 +54,50 @@ def run_word_count_job(lines: DataFrame, output_dir: str, delimiters: str = ",")
     """Count words of ``lines`` and write them as 'word<TAB>cnt' text sorted by word.
 
     Fails if ``output_dir`` exists. Returns the counters of the run: lines read, tokens mapped,
-    tokens kept, groups and rows written. Every counter is observed where its rows pass exactly
-    once: the groups and rows are observed after the sort, because the range partitioner
-    samples its input in an extra pass.
+    tokens kept, groups and rows written. The counters travel with the data instead of in
+    accumulators: every line adds one counter row (word NULL) carrying its token count, and
+    the same aggregation that counts words sums them. The aggregate is staged once in the
+    shared scratch folder, so a re-run task or stage cannot count anything twice and the sort
+    for the output does not recompute it.
     """
-    obs_lines, obs_tokens, obs_kept, obs_out = (Observation(n) for n in ("lines", "tokens", "kept", "out"))
-    one = F.lit(1)
-    counted_lines = lines.select("line").observe(obs_lines, F.count(one).alias("input_lines"))
-    toks = raw_tokens(counted_lines, "line", delimiters).observe(obs_tokens, F.count(one).alias("tokens"))
-    kept = (
+    spark = lines.sparkSession
+    if path_exists(spark, output_dir):
+        raise FileExistsError(f"output folder {output_dir} already exists")
+    src = lines.select("line")
+    toks = raw_tokens(src, "line", delimiters)
+    word_rows = (
         toks.select(normalize_word("token").alias("word"))
         .where(is_word("word"))
-        .observe(obs_kept, F.count(one).alias("kept_tokens"))
+        .select("word", F.lit(1).cast("long").alias("occ"), F.lit(0).cast("long").alias("n_lines"), F.lit(0).cast("long").alias("n_tokens"))
     )
-    counts = count_words(kept).orderBy("word")
-    counted = counts.observe(
-        obs_out, F.count(one).alias("groups"), F.count(F.col("word")).alias("output_rows")
+    line_rows = src.select(
+        F.lit(None).cast("string").alias("word"),
+        F.lit(0).cast("long").alias("occ"),
+        F.lit(1).cast("long").alias("n_lines"),
+        F.size(F.filter(F.split("line", delimiter_pattern(delimiters), -1), lambda t: t != "")).cast("long").alias("n_tokens"),
     )
-    write_kv_text(counted, "word", "cnt", output_dir, sort=False)
-    result = {}
-    for obs in (obs_lines, obs_tokens, obs_kept, obs_out):
-        result.update(obs.get)
-    return {k: int(v) for k, v in result.items()}
+    totals = word_rows.unionByName(line_rows).groupBy("word").agg(
+        F.sum("occ").alias("cnt"), F.sum("n_lines").alias("n_lines"), F.sum("n_tokens").alias("n_tokens")
+    )
+    staged_path = scratch_path(spark, "word_count_stage")
+    totals.write.parquet(staged_path)
+    staged = spark.read.parquet(staged_path)
+    counts = staged.where(F.col("word").isNotNull()).select("word", "cnt")
+    write_kv_text(counts, "word", "cnt", output_dir)
+    meta = staged.agg(
+        F.sum(F.when(F.col("word").isNull(), F.col("n_lines"))).alias("input_lines"),
+        F.sum(F.when(F.col("word").isNull(), F.col("n_tokens"))).alias("tokens"),
+        F.sum(F.when(F.col("word").isNotNull(), F.col("cnt"))).alias("kept_tokens"),
+        F.count(F.col("word")).alias("groups"),
+    ).first()
+    written = spark.read.option("lineSep", "\n").text(output_dir).count()
+    return {
+        "input_lines": int(meta["input_lines"] or 0),
+        "tokens": int(meta["tokens"] or 0),
+        "kept_tokens": int(meta["kept_tokens"] or 0),
+        "groups": int(meta["groups"] or 0),
+        "output_rows": int(written),
+    }
 
 
 def word_count_job(spark: SparkSession, tables_dir: str) -> DataFrame:

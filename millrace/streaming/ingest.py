@@ -12,9 +12,8 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from millrace.functions.text import folder_date, is_visible_path
-from millrace.session import scratch_path
+from millrace.session import path_exists, scratch_path
 from millrace.sources.tables import read_table
-from millrace.streaming.snapshots import path_exists
 
 LINE_TABLE_SCHEMA = "file_path STRING, line_offset BIGINT, line STRING, landed_at TIMESTAMP_NTZ, folder_date DATE"
 

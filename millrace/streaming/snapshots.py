@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import SparkSession
 
+
 COMMIT_MARKER = "_COMMITTED"
 
 
@@ -18,11 +19,6 @@ def _fs(spark: SparkSession, path: str):
     return p, p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
 
 
-def path_exists(spark: SparkSession, path: str) -> bool:
-    p, fs = _fs(spark, path)
-    return bool(fs.exists(p))
-
-
 def committed_snapshots(spark: SparkSession, table_path: str) -> list[int]:
     """Ids of the snapshots of a table whose commit marker exists, ascending."""
     p, fs = _fs(spark, table_path)
