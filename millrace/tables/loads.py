@@ -91,9 +91,19 @@ def district_table_load(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.table(loaded_district_table(spark, tables_dir))
 
 
+def district_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The rows the district table load stores (good lines, headers skipped), as a DataFrame.
+
+    The layout jobs below insert these rows directly rather than first writing and re-reading
+    the loaded table; the content is the same.
+    """
+    parsed = quoted_districts(without_headers(district_lines(spark, tables_dir)))
+    return parsed.where("parse_ok").select(*DISTRICT_COLUMNS)
+
+
 def district_insert_overwrite(spark: SparkSession, tables_dir: str) -> DataFrame:
     """An (id, name) table filled with all districts, then overwritten with the current ones."""
-    source = spark.table(loaded_district_table(spark, tables_dir))
+    source = district_rows(spark, tables_dir)
     table = unique_name("district_names")
     create_table(spark, table, "id BIGINT, name STRING", scratch_path(spark, table))
     insert_rows(source.select("id", "name"), table)
@@ -130,14 +140,14 @@ def writer_tasks(spark: SparkSession) -> int:
 
 def district_partitioned_insert(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The name-partitioned district table read back after the insert."""
-    source = spark.table(loaded_district_table(spark, tables_dir))
+    source = district_rows(spark, tables_dir)
     table = name_partitioned_table(spark, source)
     return read_table_files(spark, table).select("country", "status", "id", "name")
 
 
 def district_partition_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Files, rows, raw and stored bytes per partition of the name-partitioned district table."""
-    source = spark.table(loaded_district_table(spark, tables_dir))
+    source = district_rows(spark, tables_dir)
     table = name_partitioned_table(spark, source)
     stats = partition_stats(spark, table, "name", ["country", "status", "id"])
     return stats.select("name", "num_files", "num_rows", "raw_bytes", "stored_bytes")
@@ -148,7 +158,7 @@ def strict_partition_insert(spark: SparkSession, tables_dir: str, country: str =
 
     The table first holds the other countries' districts; their partitions survive the insert.
     """
-    source = spark.table(loaded_district_table(spark, tables_dir))
+    source = district_rows(spark, tables_dir)
     table = unique_name("districts_by_region")
     create_table(
         spark,
@@ -184,12 +194,12 @@ def bucketed_district_table(spark: SparkSession, source: DataFrame, buckets: int
 
 def district_bucketed_insert(spark: SparkSession, tables_dir: str, buckets: int = 2) -> DataFrame:
     """District ids and names clustered by id into buckets, each row with the bucket it is stored in."""
-    source = spark.table(loaded_district_table(spark, tables_dir))
+    source = district_rows(spark, tables_dir)
     table = bucketed_district_table(spark, source, buckets)
     return spark.table(table).select("id", "name", bucket_of_file(F.col("_metadata.file_name")).alias("bucket"))
 
 
 def district_layout_audit(spark: SparkSession, tables_dir: str, buckets: int = 2) -> DataFrame:
     """Per declared bucket of the bucketed district table: files, rows and misplaced rows."""
-    source = spark.table(loaded_district_table(spark, tables_dir))
+    source = district_rows(spark, tables_dir)
     return bucket_layout_audit(spark, bucketed_district_table(spark, source, buckets), "id", buckets)
