@@ -140,24 +140,14 @@ def bucket_rule(column: str, buckets: int) -> F.Column:
     return F.pmod(F.hash(F.col(column)), F.lit(buckets)).cast("int")
 
 
-def table_location(spark: SparkSession, table: str) -> str:
-    """The folder a catalog table stores its files in."""
-    rows = spark.sql(f"DESCRIBE TABLE EXTENDED {table}").where("col_name = 'Location'").collect()
-    if not rows:
-        raise ValueError(f"{table} has no location")
-    return rows[0]["data_type"]
-
-
-def read_table_files(spark: SparkSession, table: str) -> DataFrame:
+def read_table_files(spark: SparkSession, location: str, schema: str, fmt: str = "parquet") -> DataFrame:
     """A partitioned table read straight from its folder with its declared schema.
 
     Same rows as ``spark.table``, but the partition folders are discovered by one parallel
-    listing instead of being fetched from the catalog one by one, which matters for tables
-    with thousands of partitions.
+    listing instead of being fetched from the catalog one by one (and describing a table with
+    thousands of partitions is itself slow), which matters for tables with many partitions.
     """
-    schema = spark.table(table).schema
-    fmt = spark.sql(f"DESCRIBE TABLE EXTENDED {table}").where("col_name = 'Provider'").first()["data_type"]
-    return spark.read.schema(schema).format(fmt).load(table_location(spark, table))
+    return spark.read.schema(schema).format(fmt).load(location)
 
 
 def bucket_layout_audit(spark: SparkSession, table: str, column: str, buckets: int) -> DataFrame:
@@ -188,13 +178,14 @@ def raw_row_bytes(columns: list[str]) -> F.Column:
     ).cast("long")
 
 
-def partition_stats(spark: SparkSession, table: str, partition_column: str, data_columns: list[str]) -> DataFrame:
+def partition_stats(table: DataFrame, partition_column: str, data_columns: list[str]) -> DataFrame:
     """Per partition value: data files, rows, raw text bytes and stored bytes.
 
-    Computed from the files themselves (their ``_metadata``), first per file and then per
-    partition, so each step is a combinable aggregate.
+    ``table`` is the table as read from its files (``spark.table`` or ``read_table_files``);
+    statistics come from the files themselves (their ``_metadata``), first per file and then
+    per partition, so each step is a combinable aggregate.
     """
-    t = read_table_files(spark, table).select(
+    t = table.select(
         partition_column,
         F.col("_metadata.file_path").alias("file"),
         F.col("_metadata.file_size").alias("size"),

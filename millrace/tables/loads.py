@@ -113,20 +113,18 @@ def district_insert_overwrite(spark: SparkSession, tables_dir: str) -> DataFrame
     return spark.table(table)
 
 
-def name_partitioned_table(spark: SparkSession, source: DataFrame) -> str:
-    """Districts in a table partitioned by name, one folder per name; returns its name."""
+NAME_PARTITIONED_SCHEMA = "country STRING, status STRING, id BIGINT, name STRING"
+
+
+def name_partitioned_table(spark: SparkSession, source: DataFrame) -> tuple[str, str]:
+    """Districts in a table partitioned by name, one folder per name; returns its name and folder."""
     table = unique_name("districts_by_name")
-    create_table(
-        spark,
-        table,
-        "country STRING, status STRING, id BIGINT, name STRING",
-        scratch_path(spark, table),
-        partitioned_by=("name",),
-    )
+    location = scratch_path(spark, table)
+    create_table(spark, table, NAME_PARTITIONED_SCHEMA, location, partitioned_by=("name",))
     rows = spread_hot_keys(source.select("country", "status", "id", "name"), ["name"], ROWS_PER_WRITER)
     rows = rows.repartition(writer_tasks(spark), "name", "_salt").drop("_salt")
     insert_partitions(spark, rows, table, ("name",), strict=False)
-    return table
+    return table, location
 
 
 def writer_tasks(spark: SparkSession) -> int:
@@ -140,16 +138,15 @@ def writer_tasks(spark: SparkSession) -> int:
 
 def district_partitioned_insert(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The name-partitioned district table read back after the insert."""
-    source = district_rows(spark, tables_dir)
-    table = name_partitioned_table(spark, source)
-    return read_table_files(spark, table).select("country", "status", "id", "name")
+    _, location = name_partitioned_table(spark, district_rows(spark, tables_dir))
+    return read_table_files(spark, location, NAME_PARTITIONED_SCHEMA).select("country", "status", "id", "name")
 
 
 def district_partition_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Files, rows, raw and stored bytes per partition of the name-partitioned district table."""
-    source = district_rows(spark, tables_dir)
-    table = name_partitioned_table(spark, source)
-    stats = partition_stats(spark, table, "name", ["country", "status", "id"])
+    _, location = name_partitioned_table(spark, district_rows(spark, tables_dir))
+    stored = read_table_files(spark, location, NAME_PARTITIONED_SCHEMA)
+    stats = partition_stats(stored, "name", ["country", "status", "id"])
     return stats.select("name", "num_files", "num_rows", "raw_bytes", "stored_bytes")
 
 
