@@ -25,6 +25,16 @@ TEXT_TABLE_OPTIONS = {
 }
 
 
+def listing_settings(spark: SparkSession) -> dict[str, str]:
+    """Partition discovery sized to the cluster: one listing task per core, not one per folder.
+
+    Spark's default launches up to 10,000 listing tasks, one per partition folder; for a table
+    with thousands of small partitions the task overhead then dominates the whole read.
+    """
+    cores = max(8, spark.sparkContext.defaultParallelism)
+    return {"spark.sql.sources.parallelPartitionDiscovery.parallelism": str(cores)}
+
+
 class StrictModeError(ValueError):
     """An insert into a partitioned table that fixes no partition value, refused in strict mode."""
 
@@ -112,7 +122,7 @@ def insert_partitions(
     view = unique_name("insert_src")
     df.createOrReplaceTempView(view)
     try:
-        with session_conf(spark, **{"spark.sql.sources.partitionOverwriteMode": "dynamic"}):
+        with session_conf(spark, **{"spark.sql.sources.partitionOverwriteMode": "dynamic", **listing_settings(spark)}):
             spark.sql(f"INSERT OVERWRITE TABLE {table} PARTITION ({spec}) SELECT * FROM {view}")
     finally:
         spark.catalog.dropTempView(view)
@@ -147,7 +157,8 @@ def read_table_files(spark: SparkSession, location: str, schema: str, fmt: str =
     listing instead of being fetched from the catalog one by one (and describing a table with
     thousands of partitions is itself slow), which matters for tables with many partitions.
     """
-    return spark.read.schema(schema).format(fmt).load(location)
+    with session_conf(spark, **listing_settings(spark)):
+        return spark.read.schema(schema).format(fmt).load(location)
 
 
 def bucket_layout_audit(spark: SparkSession, table: str, column: str, buckets: int) -> DataFrame:
