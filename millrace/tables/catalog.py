@@ -103,12 +103,17 @@ def insert_partitions(
     partition_columns: tuple[str, ...],
     static: dict | None = None,
     strict: bool = True,
+    location: str | None = None,
 ) -> None:
     """INSERT OVERWRITE into a partitioned table, replacing only the partitions written.
 
     ``df`` supplies, by position, the table's data columns followed by the partition columns
     not fixed in ``static``. In strict mode an insert that fixes no partition value is refused
     before anything is written.
+
+    Given the table's folder (``location``, a Parquet table), the rows are written there
+    directly in dynamic-overwrite mode and the catalog then recovers the partitions in one
+    statement, which avoids registering thousands of new partitions one by one.
     """
     static = dict(static or {})
     unknown = set(static) - set(partition_columns)
@@ -118,11 +123,24 @@ def insert_partitions(
         raise StrictModeError(
             "strict mode: an insert into a partitioned table must fix at least one partition value"
         )
+    settings = {"spark.sql.sources.partitionOverwriteMode": "dynamic", **listing_settings(spark)}
+    if location is not None:
+        names = [f.name for f in spark.table(table).schema.fields]
+        data_columns = [c for c in names if c not in partition_columns]
+        dynamic = [c for c in partition_columns if c not in static]
+        positional = df.toDF(*(data_columns + dynamic))
+        for c, v in static.items():
+            positional = positional.withColumn(c, F.lit(v))
+        with session_conf(spark, **settings):
+            positional.select(*names).write.mode("overwrite").partitionBy(*partition_columns).parquet(location)
+            spark.sql(f"ALTER TABLE {table} RECOVER PARTITIONS")
+        spark.catalog.refreshTable(table)
+        return
     spec = ", ".join(f"{c} = {sql_literal(static[c])}" if c in static else c for c in partition_columns)
     view = unique_name("insert_src")
     df.createOrReplaceTempView(view)
     try:
-        with session_conf(spark, **{"spark.sql.sources.partitionOverwriteMode": "dynamic", **listing_settings(spark)}):
+        with session_conf(spark, **settings):
             spark.sql(f"INSERT OVERWRITE TABLE {table} PARTITION ({spec}) SELECT * FROM {view}")
     finally:
         spark.catalog.dropTempView(view)

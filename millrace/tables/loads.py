@@ -123,7 +123,7 @@ def name_partitioned_table(spark: SparkSession, source: DataFrame) -> tuple[str,
     create_table(spark, table, NAME_PARTITIONED_SCHEMA, location, partitioned_by=("name",))
     rows = spread_hot_keys(source.select("country", "status", "id", "name"), ["name"], ROWS_PER_WRITER)
     rows = rows.repartition(writer_tasks(spark), "name", "_salt").drop("_salt")
-    insert_partitions(spark, rows, table, ("name",), strict=False)
+    insert_partitions(spark, rows, table, ("name",), strict=False, location=location)
     return table, location
 
 

@@ -76,19 +76,28 @@ def test_strict_insert_keeps_other_countries(spark, tables_dir):
 
 def test_strict_mode_refuses_all_dynamic_insert(spark):
     table = unique_name("strict")
-    C.create_table(spark, table, "id BIGINT, c STRING, s STRING", scratch_path(spark, table), partitioned_by=("c", "s"))
+    location = scratch_path(spark, table)
+    C.create_table(spark, table, "id BIGINT, c STRING, s STRING", location, partitioned_by=("c", "s"))
     df = spark.createDataFrame([(1, "a", "x")], "id BIGINT, c STRING, s STRING")
     with pytest.raises(C.StrictModeError):
         C.insert_partitions(spark, df, table, ("c", "s"))
+    with pytest.raises(C.StrictModeError):
+        C.insert_partitions(spark, df, table, ("c", "s"), location=location)
     assert spark.table(table).count() == 0
+    # With one value fixed the insert goes ahead, by statement and by folder alike.
+    C.insert_partitions(spark, df.select("id", "s"), table, ("c", "s"), static={"c": "fixed"}, location=location)
+    assert [tuple(r) for r in spark.table(table).collect()] == [(1, "fixed", "x")]
 
 
-def test_dynamic_overwrite_replaces_only_written_partitions(spark):
+@pytest.mark.parametrize("by_location", [False, True], ids=["sql", "folder"])
+def test_dynamic_overwrite_replaces_only_written_partitions(spark, by_location):
     table = unique_name("dyn")
-    C.create_table(spark, table, "v BIGINT, p STRING", scratch_path(spark, table), partitioned_by=("p",))
+    location = scratch_path(spark, table)
+    C.create_table(spark, table, "v BIGINT, p STRING", location, partitioned_by=("p",))
+    where = location if by_location else None
     first = spark.createDataFrame([(1, "a"), (2, "b"), (3, "a.b =x")], "v BIGINT, p STRING")
-    C.insert_partitions(spark, first, table, ("p",), strict=False)
-    C.insert_partitions(spark, spark.createDataFrame([(9, "a")], "v BIGINT, p STRING"), table, ("p",), strict=False)
+    C.insert_partitions(spark, first, table, ("p",), strict=False, location=where)
+    C.insert_partitions(spark, spark.createDataFrame([(9, "a")], "v BIGINT, p STRING"), table, ("p",), strict=False, location=where)
     assert sorted(map(tuple, spark.table(table).collect())) == [(2, "b"), (3, "a.b =x"), (9, "a")]
     filtered = spark.table(table).where(F.col("p") == "b")
     assert "PartitionFilters: [isnotnull(p" in filtered._jdf.queryExecution().executedPlan().toString()
