@@ -113,7 +113,8 @@ def insert_partitions(
 
     Given the table's folder (``location``, a Parquet table), the rows are written there
     directly in dynamic-overwrite mode and the catalog then recovers the partitions in one
-    statement, which avoids registering thousands of new partitions one by one.
+    statement, which avoids registering thousands of new partitions one by one. For a table
+    with few partitions the plain statement is as fast or faster.
     """
     static = dict(static or {})
     unknown = set(static) - set(partition_columns)
