@@ -66,13 +66,22 @@ RESULTS = {
 
 
 def start_aggregate(
-    name: str, lines: DataFrame, result_path: str, checkpoint: str, available_now: bool = True
+    name: str,
+    lines: DataFrame,
+    result_path: str,
+    checkpoint: str,
+    available_now: bool = True,
+    state_partitions: int | None = None,
 ) -> StreamingQuery:
     """Start one of the streaming jobs in ``RESULTS``, publishing its updates to ``result_path``.
 
     Progress is saved in ``checkpoint``; starting again with the same checkpoint resumes after
-    the last committed batch without losing or double-counting lines.
+    the last committed batch without losing or double-counting lines. The state is split into
+    ``state_partitions`` parts (default: one per core of the cluster), fixed by the first start
+    and kept in the checkpoint; every batch touches every part, so the count should follow the
+    cluster, not the session's shuffle setting.
     """
+    spark = lines.sparkSession
     _, _, build = RESULTS[name]
     writer = (
         build(lines)
@@ -83,7 +92,8 @@ def start_aggregate(
     )
     if available_now:
         writer = writer.trigger(availableNow=True)
-    with disk_backed_state(lines.sparkSession):
+    parts = state_partitions or max(1, spark.sparkContext.defaultParallelism)
+    with session_conf(spark, **{**state_settings(spark), "spark.sql.shuffle.partitions": str(parts)}):
         return writer.start()
 
 
@@ -92,15 +102,15 @@ ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateS
 _STATE_PROVIDER = "spark.sql.streaming.stateStore.providerClass"
 
 
-def disk_backed_state(spark: SparkSession):
-    """Start queries with the RocksDB state store unless the session names a provider itself.
+def state_settings(spark: SparkSession) -> dict[str, str]:
+    """The RocksDB state store, unless the session names a provider other than the default.
 
     A restarted query keeps the provider recorded in its checkpoint.
     """
     current = spark.conf.get(_STATE_PROVIDER, None)
     if current and "HDFSBackedStateStoreProvider" not in current:
-        return session_conf(spark)
-    return session_conf(spark, **{_STATE_PROVIDER: ROCKSDB_PROVIDER})
+        return {}
+    return {_STATE_PROVIDER: ROCKSDB_PROVIDER}
 
 
 def read_aggregate(spark: SparkSession, name: str, result_path: str) -> DataFrame:
