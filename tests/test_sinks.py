@@ -99,3 +99,15 @@ def test_compaction_file_counts(spark):
         assert 1 <= len(files) <= math.ceil(size / 4000)
     assert len(glob.glob(f"{out}/folder_date=__HIVE_DEFAULT_PARTITION__/*.parquet")) == 1
     assert X.read_compacted(spark, out).count() == 620
+
+
+def test_kv_text_round_trip_with_awkward_keys(spark):
+    from millrace.sinks.text import read_kv_text
+
+    # Made-up keys: a TAB inside, a carriage return, spaces, non-ASCII and an empty key.
+    rows = [("a\tb", 1), ("cr\rkey", 2), (" pad ", 3), ("中文", 4), ("", 5)]
+    df = spark.createDataFrame(rows, "k STRING, v BIGINT")
+    out = scratch_path(spark, "kv_awkward")
+    write_kv_text(df, "k", "v", out)
+    back = sorted(tuple(r) for r in read_kv_text(spark, out, "k", "v").collect())
+    assert back == sorted(rows)
