@@ -159,7 +159,11 @@ def reading_quality_by_station(spark: SparkSession, tables_dir: str) -> DataFram
 
 
 def temperature_readings_by_year(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Each year with the ascending list of all its present temperatures, repeats kept."""
+    """Each year with the ascending list of all its present temperatures, repeats kept.
+
+    The list is the result, so it holds every reading of its year; partial lists are built
+    per partition before the shuffle.
+    """
     r = fixed_width_scan(spark, tables_dir).where(F.col("temperature").isNotNull())
     return group_values(r, "year", "temperature", "temperatures").withColumnRenamed("n_values", "readings")
 

@@ -188,7 +188,12 @@ def document_frequency(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def word_file_index(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Inverted index: each word with the sorted list of distinct files that contain it."""
+    """Inverted index: each word with the sorted list of distinct files that contain it.
+
+    Pairs are made distinct first (combined map-side), so only one entry per (word, file)
+    crosses the shuffle; the list itself is the result, so a word found in every file gets a
+    list of every file.
+    """
     w = words(word_file_lines(spark, tables_dir), keep=("file_path",))
     pairs = w.select("word", "file_path").distinct()
     return pairs.groupBy("word").agg(
