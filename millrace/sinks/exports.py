@@ -62,8 +62,13 @@ def read_shards(spark: SparkSession, path: str, key: str, value: str) -> DataFra
 
 
 def write_routed(df: DataFrame, route: Column, path: str, mode: str = "errorifexists") -> None:
-    """Write every row once into the folder of its route, chosen by a user rule (a Column)."""
-    df.withColumn("route", route).write.mode(mode).partitionBy("route").parquet(path)
+    """Write every row once into the folder of its route, chosen by a user rule (a Column).
+
+    Rows are rebalanced by route first, so each route gets few files (a large route is split
+    over several tasks, small ones are packed together) instead of one file per task and route.
+    """
+    routed = df.withColumn("route", route).hint("rebalance", "route")
+    routed.write.mode(mode).partitionBy("route").parquet(path)
 
 
 def compaction_plan(lines: DataFrame, partition: str, target_bytes: int = COMPACT_TARGET_BYTES) -> DataFrame:

@@ -43,9 +43,11 @@ def ingest_batch(spark: SparkSession, lines: DataFrame, table_path: str, batch_i
         else:
             new = batch
         counted = Observation("added")
-        new.observe(counted, F.count(F.lit(1)).alias("n")).write.mode("append").partitionBy("folder_date").parquet(
-            table_path
-        )
+        # Rebalance by date before writing: each date's rows go to few tasks (a date too big
+        # for one task is split, small dates are packed together), so a batch adds about one
+        # file per date instead of one per task and date.
+        laid_out = new.hint("rebalance", "folder_date").observe(counted, F.count(F.lit(1)).alias("n"))
+        laid_out.write.mode("append").partitionBy("folder_date").parquet(table_path)
         added = int(counted.get["n"])
         log = spark.createDataFrame([(batch_id, added)], "batch_id BIGINT, added BIGINT")
         log.write.mode("overwrite").parquet(f"{table_path}/_ingest_log/batch={batch_id}")
