@@ -12,6 +12,7 @@ import base64
 from functools import lru_cache
 
 import pyarrow as pa
+import pyarrow.compute as pc
 import tiktoken
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -86,7 +87,12 @@ def decode(ids: str | Column, ranks_file: str) -> Column:
 
     @arrow_udf("binary")
     def data(tokens: pa.Array) -> pa.Array:
-        encoder = tree_encoder(ranks_file)
-        return pa.array([None if t is None else encoder.decode(t) for t in tokens.to_pylist()], pa.binary())
+        encoder, ids = tree_encoder(ranks_file), tokens.flatten().to_numpy()
+        counts = pc.list_value_length(tokens).to_pylist()
+        found, at = [], 0
+        for n in counts:
+            found.append(None if n is None else encoder.decode(ids[at : at + n].tolist()))
+            at += n or 0
+        return pa.array(found, pa.binary())
 
     return data(ids)

@@ -7,54 +7,74 @@ documents, dealt at random by a hash, are packed independently, so no task sees
 
 from __future__ import annotations
 
-import os
+import json
+from array import array
 from collections.abc import Iterable, Iterator
 from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import tiktoken
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
+from millrace.llm.bpe import SPLIT_PATTERN
 from millrace.session import ship_package
 
 #: Encoded words remembered by a Python worker.
-REMEMBERED = 400_000
+REMEMBERED = 600_000
 PIECES = "doc_id BIGINT, start BIGINT, length BIGINT, doc_tokens BIGINT, ids BINARY"
 
 
+def byte_ranks(model: dict) -> dict[bytes, int]:
+    """The vocabulary of a byte-level BPE model as ranks of byte strings.
+
+    Such files write bytes as letters: visible ones as themselves, the others from U+0100 on.
+    """
+    visible = [*range(33, 127), *range(161, 173), *range(174, 256)]
+    hidden = [b for b in range(256) if b not in visible]
+    value = {chr(b): b for b in visible} | {chr(256 + i): b for i, b in enumerate(hidden)}
+    joined = [model["vocab"]["".join(pair if isinstance(pair, list) else pair.split(" "))] for pair in model["merges"]]
+    if joined != sorted(joined):
+        raise ValueError("the ids of this vocabulary don't follow its merges")
+    return {bytes(value[c] for c in token): i for token, i in model["vocab"].items() if all(c in value for c in token)}
+
+
 class WordEncoder:
-    """Encodes texts with a tokenizers file, remembering the tokens of words seen before.
+    """Encodes texts as a byte-level BPE file of the tokenizers library does, remembering the tokens of
+    words seen before.
 
-    A byte-level pattern always ends a match where a space follows another character, so the
-    stretches between such places are encoded independently. Only texts with runs of spaces or a
-    space at the end are encoded whole.
+    The split pattern always ends a match where a space follows another character, so the stretches
+    between such places are encoded independently. Texts with runs of spaces or a space at the end
+    are encoded whole, and those that hold one of the file's special tokens by the library itself.
     """
 
     def __init__(self, tokenizer_file: str):
-        from tokenizers import Tokenizer
-
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        self.tokenizer = Tokenizer.from_file(tokenizer_file)
+        with open(tokenizer_file, encoding="utf-8") as file:
+            stored = json.load(file)
+        self.special = [token["content"] for token in stored["added_tokens"]]
+        ranks = byte_ranks({"vocab": {t: i for t, i in stored["model"]["vocab"].items() if t not in self.special}, "merges": stored["model"]["merges"]})
+        self.codec = tiktoken.Encoding("ranks", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
+        self.library = Tokenizer.from_file(tokenizer_file)
         self.known: dict[str, bytes] = {}
 
-    def _encode(self, texts: list[str]) -> list[bytes]:
-        found = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-        return [np.array(x.ids, "<u4").tobytes() for x in found]
-
     def encode(self, text: str) -> bytes:
         """The text's token ids as little-endian unsigned 32-bit numbers."""
+        if any(token in text for token in self.special):
+            return array("I", self.library.encode(text, add_special_tokens=False).ids).tobytes()
         if "  " in text or text.endswith(" "):
-            return self._encode([text])[0]
+            return array("I", self.codec.encode_ordinary(text)).tobytes()
         first, *rest = text.split(" ")
-        words = [first, *[" " + w for w in rest]]
-        known = self.known
-        if missing := [w for w in dict.fromkeys(words) if w not in known]:
-            if len(known) > REMEMBERED:
-                known.clear()
-                missing = list(dict.fromkeys(words))
-            known.update(zip(missing, self._encode(missing), strict=True))
-        return b"".join([known[w] for w in words])
+        known, parts = self.known, []
+        if len(known) > REMEMBERED:
+            known.clear()
+        for word in [first, *[" " + w for w in rest]]:
+            ids = known.get(word)
+            if ids is None:
+                ids = known[word] = array("I", self.codec.encode_ordinary(word)).tobytes()
+            parts.append(ids)
+        return b"".join(parts)
 
 
 @lru_cache(maxsize=2)

@@ -20,9 +20,10 @@ from millrace.session import arrow_udf
 
 PASSAGE_WORDS = 40
 #: Labelled documents that a model is fitted on at most, and passages kept of each of them.
-TRAINING_DOCS = 3000
-TRAINING_PASSAGES = 200
-HIDDEN, ATTENTION, EPOCHS, RATE = 16, 8, 400, 0.02
+TRAINING_DOCS = 4000
+TRAINING_PASSAGES = 60
+GOOD_WEIGHT = 4.0
+HIDDEN, ATTENTION, EPOCHS, RATE = 16, 8, 150, 0.04
 SLICE_BYTES = 4 << 20
 
 #: Kinds of bytes: letters by case, digits, marks of sentences, of shouting, of markup and lists,
@@ -138,11 +139,13 @@ class AttentionModel:
         }
 
     def fit(self, passages: Passages, labels: np.ndarray) -> AttentionModel:
-        """Learns from document labels (0 or 1), both of which weigh the same in total, by Adam."""
+        """Learns from document labels (0 or 1) by Adam. Good documents weigh ``GOOD_WEIGHT`` times as
+        much as bad ones in total, since losing one is the worse mistake."""
         if not len(labels):
             return self
         self.mean, self.scale = passages.features.mean(axis=0), passages.features.std(axis=0) + 0.05
-        importance = 0.5 / np.maximum(1, np.where(labels == 1, (labels == 1).sum(), (labels == 0).sum()))
+        good = labels == 1
+        importance = np.where(good, GOOD_WEIGHT / max(1, good.sum()), 1 / max(1, (~good).sum())) / (1 + GOOD_WEIGHT)
         first = {k: np.zeros_like(v) for k, v in self.weights.items()}
         second = {k: np.zeros_like(v) for k, v in self.weights.items()}
         for step in range(1, EPOCHS + 1):

@@ -25,7 +25,7 @@ RULES: dict[str, tuple[str, Range, Range]] = {
     "sentences": ("n_stops, n_words", (0.03, 0.3), None),
     "word_length": ("word_chars, n_words", None, (2.5, 12.0)),
     "symbols": ("n_symbols, n_words", None, (0.0, 0.1)),
-    "repeated_lines": ("n_dup_lines, n_lines", None, (0.0, 0.3)),
+    "repeated_lines": ("n_dup_lines, n_lines", None, (0.0, 0.5)),
     "repeated_words": ("n_repeat_words, n_words", None, (0.0, 0.3)),
     "capitals": ("n_capitals, word_chars", None, (0.0, 0.4)),
     "exclamations": ("n_exclamations, n_words", None, (0.0, 0.2)),
