@@ -11,6 +11,7 @@ from __future__ import annotations
 import base64
 from functools import lru_cache
 
+import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import tiktoken
@@ -77,7 +78,9 @@ def encode(text: str | Column, ranks_file: str) -> Column:
     @arrow_udf("array<int>")
     def ids(texts: pa.Array) -> pa.Array:
         encoder = tree_encoder(ranks_file)
-        return pa.array([encoder.encode(t or "") for t in texts.to_pylist()], pa.list_(pa.int32()))
+        found = [np.array(encoder.encode(t.as_py() or ""), np.int32) for t in texts]
+        ends = np.cumsum([0, *map(len, found)], dtype=np.int32)
+        return pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate([np.zeros(0, np.int32), *found])))
 
     return ids(text)
 
