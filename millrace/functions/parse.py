@@ -9,11 +9,12 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# ``\z`` is the very end; ``$`` would also match before a final line break.
 # Hive text writes this two-character marker for NULL.
 NULL_MARKER = "\\N"
 
-SIGNED_DIGITS = r"^[+-]?[0-9]+$"
-MINUS_DIGITS = r"^-?[0-9]+$"
+SIGNED_DIGITS = r"^[+-]?[0-9]+\z"
+MINUS_DIGITS = r"^-?[0-9]+\z"
 
 
 def _col(c: Column | str) -> Column:

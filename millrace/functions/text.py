@@ -41,7 +41,7 @@ def base_name(path: Column | str) -> Column:
 
 def parent_path(path: Column | str) -> Column:
     """The path up to, not including, its last '/'."""
-    return F.regexp_extract(_col(path), r"^(.*)/[^/]*$", 1)
+    return F.regexp_extract(_col(path), r"(?s)^(.*)/[^/]*\z", 1)
 
 
 def is_hidden_name(name: Column | str) -> Column:
@@ -82,7 +82,7 @@ def glob_to_regex(glob: str) -> str:
             out.append("[^/]")
         else:
             out.append(f"\\x{{{ord(ch):X}}}")
-    return "^" + "".join(out) + "$"
+    return "^" + "".join(out) + "\\z"
 
 
 def tokens(text: Column | str, delimiters: str = ",") -> Column:
@@ -92,8 +92,13 @@ def tokens(text: Column | str, delimiters: str = ",") -> Column:
 
 
 def normalize_word(token: Column | str) -> Column:
-    """Lower-case a token with the locale-independent Unicode mapping."""
-    return F.lower(_col(token))
+    """Lower-case a token by Unicode's mapping, whatever the JVM's locale.
+
+    Plain ``lower`` follows the locale for text with non-ASCII characters, so only ASCII text uses it.
+    """
+    text = _col(token)
+    by_unicode = F.collate(F.lower(F.collate(text, "UNICODE")), "UTF8_BINARY")
+    return F.when(F.octet_length(text) == F.length(text), F.lower(text)).otherwise(by_unicode)
 
 
 def is_word(word: Column | str) -> Column:

@@ -94,8 +94,12 @@ def sorted_output_check(spark: SparkSession, tables_dir: str) -> DataFrame:
         "file_path",
         F.explode(F.array(F.col("end") + 1, F.col("end") + 2)).alias("line_offset"),
         F.col("key").alias("prev_key"),
+        F.col("line_offset").alias("prev_offset"),
+    )
+    # After an empty line two lines can seem to end here; the later one is the line before.
+    paired = keyed.join(ends, ["file_path", "line_offset"], "left").groupBy("file_path", "line_offset").agg(
+        F.max("key").alias("key"), F.max_by("prev_key", "prev_offset").alias("prev_key")
     )
-    paired = keyed.join(ends, ["file_path", "line_offset"], "left")
     return paired.groupBy("file_path").agg(
         F.count(F.lit(1)).alias("lines"),
         F.count_if(F.col("key") < F.col("prev_key")).alias("out_of_order"),

@@ -146,7 +146,7 @@ def weather_reason():
     return (
         F.when(F.length(line) < 24, "short")
         .when(~F.substring(line, 19, 1).isin("+", "-"), "bad_sign")
-        .when(~F.substring(line, 1, 24).rlike(r"^[0-9]{18}.[0-9]{5}$"), "bad_digit")
+        .when(~F.substring(line, 1, 24).rlike(r"^[0-9]{18}.[0-9]{5}\z"), "bad_digit")
         .when(F.substring(line, 19, 5) == WEATHER_MISSING, "missing")
         .otherwise("ok")
     )

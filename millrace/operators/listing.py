@@ -48,7 +48,8 @@ def depth(path: str = "path", root: str = "root") -> Column:
 def ancestors(path: str = "path", root: str = "root") -> Column:
     """Array of the proper ancestor directories of a path, from the root down, root included."""
     rel = relative_path(path, root)
-    parts = F.slice(F.split(rel, "/"), 2, F.lit(1_000_000))  # drop the empty piece before the first '/'
+    pieces = F.split(rel, "/")
+    parts = F.slice(pieces, 2, F.size(pieces))  # drop the empty piece before the first '/'
     n = F.size(parts)
     return F.transform(
         F.sequence(F.lit(0), n - 1),
@@ -102,7 +103,7 @@ def recursive_tree_walk(spark: SparkSession, tables_dir: str) -> DataFrame:
     """
     e = listing_entries(spark, tables_dir, ["is_dir"]).select("root", "path", "is_dir", depth().alias("depth"))
     dirs = e.where("is_dir").select("root", F.col("path").alias("anc"))
-    inner = e.select("root", "path", F.explode(F.slice(ancestors(), 2, F.lit(1_000_000))).alias("anc"))
+    inner = e.select("root", "path", F.explode(F.slice(ancestors(), 2, F.size(ancestors()))).alias("anc"))
     listed = inner.join(dirs, ["root", "anc"], "left_semi").groupBy("root", "path").agg(
         F.count(F.lit(1)).alias("listed")
     )

@@ -73,32 +73,22 @@ def clean_title(title: str = "destignation"):
     return F.lower(F.regexp_replace(F.trim(F.col(title)), " +", " "))
 
 
-# Salaries are summed as exact decimals (28 integer and 10 fractional digits), so totals do not
-# depend on the order rows are added in; they become DOUBLE only at the end.
-SALARY_DECIMAL = "decimal(38,10)"
-
-
 def clean_salary(salary: str = "salary"):
-    """Salary as an exact decimal after trimming spaces and removing commas, NULL if not a plain number."""
+    """Salary as a number after trimming spaces and removing commas, NULL if it isn't a plain number.
+    DOUBLE holds numbers of any length, if not all of their digits."""
     s = F.regexp_replace(F.trim(F.col(salary)), ",", "")
-    return F.when(s.rlike(r"^[0-9]+(\.[0-9]+)?$"), s.try_cast(SALARY_DECIMAL))
+    return F.when(s.rlike(r"^[0-9]+(\.[0-9]+)?\z"), s.try_cast("double"))
 
 
 def salary_by_designation(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Head count and salary totals per cleaned job title over current employees."""
     current = staff_upsert(spark, tables_dir)
     cleaned = current.select(clean_title().alias("title"), clean_salary().alias("pay"))
-    totals = cleaned.groupBy("title").agg(
+    return cleaned.groupBy("title").agg(
         F.count(F.lit(1)).alias("employees"),
         F.count("pay").alias("with_salary"),
-        F.sum("pay").alias("exact_total"),
-    )
-    return totals.select(
-        "title",
-        "employees",
-        "with_salary",
-        F.col("exact_total").cast("double").alias("total_salary"),
-        (F.col("exact_total").cast("double") / F.col("with_salary")).alias("avg_salary"),
+        F.sum("pay").alias("total_salary"),
+        F.avg("pay").alias("avg_salary"),
     )
 
 

@@ -3,7 +3,7 @@
 These are the only operators that execute user Python, always over Arrow batches:
 
 * ``flat_map``: a record function, one input record to any number of output rows
-  (``mapInPandas``; no shuffle).
+  (``mapInArrow``; no shuffle).
 * ``reduce_groups``: a grouped function that receives a key and an *iterator* of pandas
   batches of its values, so a hot key streams through it instead of being held in memory.
 * ``combine``: an associative, commutative fold applied to each partition before the shuffle
@@ -21,9 +21,13 @@ from collections.abc import Callable, Iterable, Iterator
 from typing import Any
 
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from millrace.session import ship_package
+
 RecordFunction = Callable[..., Iterable[tuple]]
 Fold = Callable[[pd.DataFrame], pd.DataFrame]
 GroupFunction = Callable[[tuple, Iterator[pd.DataFrame]], Iterator[pd.DataFrame]]
@@ -50,21 +54,23 @@ def flat_map(
     out_schema = _schema(df, output)
     carried = df.select(*carry).schema.fields if carry else []
     schema = StructType(list(carried) + list(out_schema.fields))
-    names = [f.name for f in schema.fields]
+    columns = list(dict.fromkeys(carry + inputs))
+    kinds = to_arrow_schema(schema)
 
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for pdf in batches:
-            rows = []
-            carry_values = [pdf[c].tolist() for c in carry]
-            input_values = [pdf[c].tolist() for c in inputs]
-            for i in range(len(pdf)):
-                head = tuple(v[i] for v in carry_values)
-                for produced in fn(*(v[i] for v in input_values)):
-                    rows.append(head + tuple(produced))
-            if rows:
-                yield pd.DataFrame.from_records(rows, columns=names)
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            origin, rows = [], []
+            values = [batch.column(columns.index(c)).to_pylist() for c in inputs]
+            for i, record in enumerate(zip(*values, strict=True)):
+                for produced in fn(*record):
+                    origin.append(i)
+                    rows.append(tuple(produced))
+            kept = [batch.column(columns.index(c)).take(pa.array(origin, pa.int64())) for c in carry]
+            made = [pa.array([row[k] for row in rows], kinds.field(len(kept) + k).type) for k in range(len(out_schema))]
+            yield pa.RecordBatch.from_arrays(kept + made, kinds.names)
 
-    return df.select(*dict.fromkeys(carry + inputs)).mapInPandas(run, schema)
+    ship_package(df.sparkSession)
+    return df.select(*columns).mapInArrow(run, schema)
 
 
 def register_record_function(spark, name: str, fn: RecordFunction, output: str) -> None:
@@ -85,6 +91,7 @@ def reduce_groups(df: DataFrame, keys: list[str], fn: GroupFunction, output: str
     def run(key: tuple[Any, ...], batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         yield from fn(key, batches)
 
+    ship_package(df.sparkSession)
     return df.groupBy(*keys).applyInPandas(run, _schema(df, output))
 
 
@@ -108,6 +115,7 @@ def combine(df: DataFrame, keys: list[str], fold: Fold, before_shuffle: bool = T
     associative and commutative. Each partition keeps at most one folded row set per key, so
     a hot key costs one row per partition at the shuffle.
     """
+    ship_package(df.sparkSession)
     partial = df.mapInPandas(_fold_partition(fold), df.schema) if before_shuffle else df
     return partial.repartition(*keys).mapInPandas(_fold_partition(fold), df.schema)
 
@@ -140,7 +148,7 @@ def sum_fold(keys: list[str], value: str) -> Fold:
     """A fold that adds ``value`` per key: the classic combiner and reducer of a count."""
 
     def fold(pdf: pd.DataFrame) -> pd.DataFrame:
-        return pdf.groupby(keys, as_index=False, sort=False)[value].sum()
+        return pdf.groupby(keys, as_index=False, sort=False, dropna=False)[value].sum()
 
     return fold
 
@@ -151,7 +159,7 @@ def top_rows_fold(keys: list[str], order: list[tuple[str, bool]], n: int) -> Fol
     asc = [a for _, a in order]
 
     def fold(pdf: pd.DataFrame) -> pd.DataFrame:
-        return pdf.sort_values(by, ascending=asc, kind="mergesort").groupby(keys, sort=False).head(n)
+        return pdf.sort_values(by, ascending=asc, kind="mergesort").groupby(keys, sort=False, dropna=False).head(n)
 
     return fold
 

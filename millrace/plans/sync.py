@@ -4,8 +4,9 @@ The plan is computed by ``operators.listing.sync_plan`` from listings of both tr
 written out before anything changes, so applying it never depends on a listing that the copy
 itself alters. Copies and updates run spread over the executors; each file is written under a
 temporary name beside its destination and renamed into place, so a retried or failed task
-never leaves a partial file under the real name. Deletions are opt-in, confined to the target
-root, and run only after every copy has finished.
+never leaves a partial file under the real name. Clearing away extra entries is opt-in and happens
+only after every copy has succeeded. Nothing is destroyed: extra entries and old versions of changed
+files are moved to a folder beside the target.
 """
 
 from __future__ import annotations
@@ -19,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from millrace.operators.listing import sync_plan
-from millrace.session import scratch_path
+from millrace.session import scratch_path, ship_package
 from millrace.sources.files import filesystem_for, list_tree
 
 RESULT_SCHEMA = "rel_path STRING, action STRING, done BOOLEAN, error STRING"
@@ -81,7 +82,16 @@ def plan_tree_sync(spark: SparkSession, source_root: str, target_root: str) -> D
     return spark.read.parquet(out)
 
 
-def _apply_rows(source_root: str, target_root: str):
+def _set_aside(root: str, kept: str, rel: str) -> None:
+    """Moves an entry of ``root`` to the same place under ``kept``; one that is gone is left alone."""
+    fs, path = filesystem_for(root + rel)
+    if fs.get_file_info(path).type.name != "NotFound":
+        _, place = filesystem_for(kept + rel)
+        fs.create_dir(place.rsplit("/", 1)[0], recursive=True)
+        fs.move(path, place)
+
+
+def _apply_rows(source_root: str, target_root: str, kept: str):
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for pdf in batches:
             out = []
@@ -101,13 +111,11 @@ def _apply_rows(source_root: str, target_root: str):
                                 if not block:
                                     break
                                 fout.write(block)
+                        if action == "update":
+                            _set_aside(target_root, kept, rel)
                         dst_fs.move(tmp, dst)
                     elif action == "delete":
-                        info = dst_fs.get_file_info(dst)
-                        if info.type.name == "Directory":
-                            dst_fs.delete_dir(dst)
-                        elif info.type.name == "File":
-                            dst_fs.delete_file(dst)
+                        _set_aside(target_root, kept, rel)
                     out.append((rel, action, True, None))
                 except Exception as exc:  # reported per file; the rest of the plan still runs
                     out.append((rel, action, False, f"{type(exc).__name__}: {exc}"))
@@ -126,18 +134,32 @@ def apply_sync_plan(
     tasks: int | None = None,
 ) -> DataFrame:
     """Apply a materialised plan: directories, then copies and updates in parallel, then (if
-    enabled) deletions. Returns one result row per applied entry, already written out."""
+    enabled, and if all of these succeeded) clear away the target's extra entries.
+
+    What is replaced or cleared away is moved to a new folder beside the target, named after it with
+    ``.replaced-`` and a random ending. Returns one result row per applied entry, already written out.
+    """
     s, t = _check_roots(source_root, target_root)
+    kept = f"{t}.replaced-{uuid.uuid4().hex[:12]}"
+    ship_package(spark)
     n = tasks or int(spark.conf.get("spark.sql.shuffle.partitions"))
     results = scratch_path(spark, "sync_result")
 
     def run(rows: DataFrame, step: str) -> None:
         spread = rows.select("rel_path", "action").repartition(n, F.xxhash64("rel_path"))
-        spread.mapInPandas(_apply_rows(s, t), RESULT_SCHEMA).write.parquet(f"{results}/step={step}")
+        spread.mapInPandas(_apply_rows(s, t, kept), RESULT_SCHEMA).write.parquet(f"{results}/step={step}")
 
     run(plan.where(F.col("action") == "mkdir"), "1_mkdir")
     run(plan.where(F.col("action").isin("copy", "update")), "2_copy")
-    if delete:
-        # Deleting a folder removes its contents; entries already gone are left as they are.
-        run(plan.where(F.col("action") == "delete"), "3_delete")
+    done = spark.read.schema(f"{RESULT_SCHEMA}, step STRING").parquet(results)
+    if delete and done.where(~F.col("done")).isEmpty():
+        extra = plan.where(F.col("action") == "delete").select("rel_path", "action")
+        pieces = F.split("rel_path", "/")
+        above = F.transform(F.sequence(F.lit(1), F.size(pieces) - 1), lambda i: F.array_join(F.slice(pieces, 1, i), "/"))
+        inner = extra.select("rel_path", F.explode(above).alias("above")).join(
+            extra.select(F.col("rel_path").alias("above")), "above", "left_semi"
+        )
+        # The topmost entries take what is below them along, so these go first and by themselves.
+        run(extra.join(inner, "rel_path", "left_anti"), "3_clear")
+        run(extra.join(inner, "rel_path", "left_semi"), "4_below")
     return spark.read.schema(f"{RESULT_SCHEMA}, step STRING").parquet(results)

@@ -12,14 +12,19 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 
+import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from millrace.functions.text import base_name, is_hidden_name
+from millrace.session import ship_package
 
 # Byte range read by one task of the offset reader.
 CHUNK_BYTES = 64 * 1024 * 1024
+# Bytes in which it looks for line breaks at once.
+BLOCK_BYTES = 8 * 1024 * 1024
 
 LISTING_SCHEMA = "path STRING, is_dir BOOLEAN, length BIGINT, modified TIMESTAMP_NTZ"
 
@@ -81,52 +86,52 @@ def read_whole_files(spark: SparkSession, paths: str | list[str], limit: int = 6
     )
 
 
-def _lines_of_range(path: str, start: int, end: int, strip_cr: bool) -> Iterator[tuple[int, str]]:
-    """Lines that start in [start, end) of a file, with their byte offsets."""
+def _line_batches(path: str, start: int, end: int, strip_cr: bool) -> Iterator[pa.RecordBatch]:
+    """Lines that start in [start, end) of a file, with their byte offsets, a block at a time."""
     fs, p = filesystem_for(path)
     with fs.open_input_file(p) as f:
-        size = f.size()
-        pos = start
-        if start > 0:
-            f.seek(start - 1)
-            # The line starting at `start` belongs here only if the byte before it ends a line.
-            prev = f.read(1)
-            if prev != b"\n":
-                rest = b""
-                while True:
-                    block = f.read(1 << 16)
-                    if not block:
-                        return
-                    i = block.find(b"\n")
-                    if i >= 0:
-                        pos = start + len(rest) + i + 1
-                        break
-                    rest += block
-            f.seek(pos)
-        buf = b""
-        buf_start = pos
-        while buf_start < end and buf_start < size:
-            block = f.read(1 << 20)
-            eof = not block
-            buf += block
-            while True:
-                i = buf.find(b"\n")
-                if i < 0:
-                    break
-                if buf_start >= end:
-                    return
-                raw = buf[:i]
-                if strip_cr and raw.endswith(b"\r"):
-                    raw = raw[:-1]
-                yield buf_start, raw.decode("utf-8", errors="replace")
-                buf = buf[i + 1 :]
-                buf_start += i + 1
-            if eof:
-                if buf and buf_start < end:
-                    yield buf_start, buf.decode("utf-8", errors="replace")
+        # The line starting at ``start`` belongs here only if the byte before it ends a line.
+        at, inside = max(0, start - 1), start > 0
+        f.seek(at)
+        kept = b""
+        while at < end:
+            block = f.read(BLOCK_BYTES)
+            data = kept + block
+            if inside:
+                first = data.find(b"\n") + 1
+                inside = not first
+                data, at = data[first or len(data) :], at + (first or len(data))
+            whole = data.rfind(b"\n") + 1 if block else len(data)
+            if whole and at < end:
+                yield _lines(path, np.frombuffer(data, np.uint8)[:whole], at, end, strip_cr)
+            kept, at = data[whole:], at + whole
+            if not block:
                 return
 
 
+def _lines(path: str, data: np.ndarray, at: int, end: int, strip_cr: bool) -> pa.RecordBatch:
+    """The lines of a block of whole lines that start before ``end``."""
+    breaks = np.flatnonzero(data == 10)
+    if data[-1] != 10:
+        breaks = np.append(breaks, len(data))
+    starts = np.concatenate([[0], breaks[:-1] + 1])
+    n = int(np.searchsorted(starts, end - at))
+    starts, breaks = starts[:n], breaks[:n]
+    text = data != 10
+    if strip_cr:
+        text[:-1] &= (data[:-1] != 13) | (data[1:] != 10)
+    ends = np.cumsum(text)[breaks - 1] if n else breaks
+    ends = np.where(breaks > 0, ends, 0)
+    offsets = np.concatenate([[0], ends]).astype(np.int64)
+    values = pa.py_buffer(data[text].tobytes())
+    lines = pa.Array.from_buffers(pa.large_binary(), n, [None, pa.py_buffer(offsets.tobytes()), values])
+    try:
+        decoded = lines.cast(pa.large_string()).cast(pa.string())
+    except pa.ArrowInvalid:  # not UTF-8 throughout
+        decoded = pa.array([line.decode("utf-8", errors="replace") for line in lines.to_pylist()], pa.string())
+    return pa.RecordBatch.from_arrays([pa.array([path] * n, pa.string()), pa.array(starts + at), decoded], ["file_path", "offset", "line"])
+
+
 def read_line_offsets(
     spark: SparkSession, files: DataFrame, chunk_bytes: int = CHUNK_BYTES, strip_cr: bool = True
 ) -> DataFrame:
@@ -141,14 +146,13 @@ def read_line_offsets(
     ).withColumn("end", F.col("start") + F.lit(chunk_bytes))
     ranges = ranges.repartition(F.xxhash64("file_path", "start"))
 
-    def read(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for pdf in batches:
-            for path, start, end in zip(pdf["file_path"], pdf["start"], pdf["end"]):
-                rows = list(_lines_of_range(path, int(start), int(end), strip_cr))
-                if rows:
-                    yield pd.DataFrame({"file_path": path, "offset": [o for o, _ in rows], "line": [l for _, l in rows]})
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for path, start, end in zip(*(c.to_pylist() for c in batch.columns), strict=True):
+                yield from _line_batches(path, start, end, strip_cr)
 
-    return ranges.mapInPandas(read, "file_path STRING, offset BIGINT, line STRING")
+    ship_package(spark)
+    return ranges.mapInArrow(read, "file_path STRING, offset BIGINT, line STRING")
 
 
 def _list_children(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -174,6 +178,7 @@ def list_tree(spark: SparkSession, roots: list[str], recursive: bool = True, scr
     folders just found. Every level is written to ``scratch`` (a shared folder) before the next
     one starts, so a listing is taken once even if a task is retried later.
     """
+    ship_package(spark)
     from millrace.session import scratch_path
 
     base = scratch or scratch_path(spark, "listing")

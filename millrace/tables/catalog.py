@@ -22,6 +22,7 @@ TEXT_TABLE_OPTIONS = {
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
     "header": "false",
+    "lineSep": "\n",
 }
 
 
@@ -281,5 +282,6 @@ def declare_external_line_table(
         location=location,
         comment=comment,
         fmt="text",
+        options={"lineSep": "\n"},
         partitioned_by=(column,),
     )
