@@ -196,8 +196,8 @@ def from_lists(stored: list) -> Node:
 
 
 class Host:
-    """What is known of a host: its wrapper, and hashes of the longest blocks of a few pages, which
-    tell whether they have different articles or are copies of one."""
+    """What is known of a host: its wrapper, and hashes of the unmarked text of a few pages, which tell
+    whether they have different articles or are copies of one."""
 
     def __init__(self, wrapper: Node, articles: list[int]):
         self.wrapper, self.articles = wrapper, articles
@@ -205,7 +205,7 @@ class Host:
     @classmethod
     def of_page(cls, html: str) -> Host:
         page = parse_page(html)
-        return cls(wrapper_of(page), [crc32(longest_block(page).encode())])
+        return cls(wrapper_of(page), [crc32("\n".join(unmarked(page)).encode())])
 
     def merged(self, other: Host) -> Host:
         return Host(merge(self.wrapper, other.wrapper), sorted({*self.articles, *other.articles})[:SUPPORT])
@@ -219,11 +219,13 @@ class Host:
         return cls(from_lists(wrapper), articles)
 
 
-def longest_block(page: Node) -> str:
-    """The longest text of a page outside of marked elements."""
-    if page.skipped or page.label == "#text":
-        return "" if page.skipped else page.text
-    return max((longest_block(c) for c in page.children), key=len, default="")
+def unmarked(page: Node) -> Iterator[str]:
+    """The texts of a page outside of marked elements."""
+    if not page.skipped:
+        if page.label == "#text":
+            yield page.text
+        for child in page.children:
+            yield from unmarked(child)
 
 
 @lru_cache(maxsize=1000)
