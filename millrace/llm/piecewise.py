@@ -97,7 +97,7 @@ def fingerprint(text: str | Column) -> Column:
 
     @arrow_udf("string")
     def fingerprints(texts: pa.Array) -> pa.Array:
-        return pa.array([fingerprint_text(t or b"") for t in texts.cast(pa.binary()).to_pylist()], pa.string())
+        return pa.array([fingerprint_text(t.as_py() or b"") for t in texts.cast(pa.binary())], pa.string())
 
     return fingerprints(text)
 

@@ -11,6 +11,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 U64 = np.uint64
 _IS_SPACE = np.zeros(256, bool)
@@ -35,7 +36,7 @@ class Words(NamedTuple):
 
 def slices(texts: pa.Array, max_bytes: int) -> Iterator[tuple[int, int]]:
     """Cuts a column into runs of rows holding about ``max_bytes`` each (one row at least)."""
-    lengths = np.asarray(pa.compute.binary_length(texts).fill_null(0))
+    lengths = np.asarray(pc.binary_length(texts).fill_null(0))
     begin = size = 0
     for i, n in enumerate(lengths):
         if i > begin and size + n > max_bytes:
