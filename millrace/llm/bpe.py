@@ -16,7 +16,6 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import tiktoken
 from pyspark.sql import Column
-from pyspark.sql import functions as F
 
 from millrace.session import arrow_udf
 

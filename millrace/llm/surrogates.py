@@ -16,7 +16,6 @@ from typing import NamedTuple
 
 import pyarrow as pa
 from pyspark.sql import Column
-from pyspark.sql import functions as F
 
 from millrace.session import arrow_udf
 
