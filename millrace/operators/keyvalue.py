@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from millrace.functions.ordering import with_position
 from millrace.functions.parse import MINUS_DIGITS, key_value, strict_long
+from millrace.session import scratch_path
 from millrace.sinks.text import write_kv_text
 from millrace.sources.tables import current_lines_sql, read_current_lines
 
@@ -50,8 +51,30 @@ def group_values(df: DataFrame, key: str, value: str, name: str = "values") -> D
 
 
 def job_output_merge(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """One total per key over all earlier runs' outputs; malformed values are set aside."""
-    return sum_by_key(kv_text_scan(spark, tables_dir))
+    """One total per key over all earlier runs' outputs, run as a job that also writes them as text;
+    malformed values are set aside."""
+    totals = stage_totals(read_current_lines(spark, tables_dir, "kv_lines"))
+    write_totals(totals, scratch_path(spark, "merged_outputs"))
+    return totals.where("lines > 0").select("key", "total", "lines")
+
+
+def stage_totals(lines: DataFrame) -> DataFrame:
+    """key, total and lines of valid values, and the key's invalid lines, written to the shared scratch
+    folder so that text, counters and result come from one pass over the input."""
+    spark = lines.sparkSession
+    path = scratch_path(spark, "key_totals")
+    with_valid_values(split_key_value(lines)).groupBy("key").agg(
+        F.sum("number").alias("total"),
+        F.count("number").alias("lines"),
+        F.count_if(F.col("number").isNull()).alias("invalid"),
+    ).write.parquet(path)
+    return spark.read.parquet(path)
+
+
+def write_totals(totals: DataFrame, output_dir: str) -> dict[str, int]:
+    """Write 'key<TAB>total' text sorted by key and return the run's counters."""
+    write_kv_text(totals.where("lines > 0"), "key", "total", output_dir)
+    return {"invalid_lines": int(totals.agg(F.sum("invalid")).first()[0] or 0)}
 
 
 def run_job_output_merge(lines: DataFrame, output_dir: str, rejects_dir: str | None = None) -> dict[str, int]:
@@ -60,19 +83,15 @@ def run_job_output_merge(lines: DataFrame, output_dir: str, rejects_dir: str | N
     Lines whose value is not a valid integer are counted and, if ``rejects_dir`` is given,
     written there with their file and offset. Returns the counters of the run.
     """
-    kv = with_valid_values(split_key_value(lines))
-    bad = kv.where(F.col("number").isNull())
     if rejects_dir is not None:
+        bad = with_valid_values(split_key_value(lines)).where(F.col("number").isNull())
         bad.select("file_path", "line_offset", "key", "value").write.mode("errorifexists").parquet(rejects_dir)
-    invalid = bad.count()
-    merged = sum_by_key(kv.drop("number"))
-    write_kv_text(merged, "key", "total", output_dir)
-    return {"invalid_lines": int(invalid)}
+    return write_totals(stage_totals(lines), output_dir)
 
 
 def sort_by_key(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The merged totals ordered by key (UTF-8 byte order), with a 1-based position."""
-    merged = job_output_merge(spark, tables_dir).select("key", "total")
+    merged = sum_by_key(kv_text_scan(spark, tables_dir)).select("key", "total")
     return with_position(merged, ["key"]).select("pos", "key", "total")
 
 

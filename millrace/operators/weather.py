@@ -72,21 +72,29 @@ def max_by_key(pairs: DataFrame, key: str, value: str, name: str) -> DataFrame:
 
 
 def max_temperature_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Highest temperature per year, with the number of readings it was taken over."""
-    return max_by_key(year_temperatures(weather_lines(spark, tables_dir)), "year", "temperature", "max_temperature")
+    """Highest temperature per year, with the number of readings it was taken over, run as a job that
+    also writes them as text."""
+    totals = stage_max_temperatures(weather_lines(spark, tables_dir))
+    write_max_temperatures(totals, scratch_path(spark, "max_temperature"))
+    return totals.where("year IS NOT NULL").select("year", "max_temperature", "readings")
 
 
 def run_max_temperature_job(lines: DataFrame, output_dir: str) -> dict[str, int]:
-    """Write 'year<TAB>max' text sorted by year and return the run's counters.
+    """Write 'year<TAB>max' text sorted by year and return the run's counters: lines read, invalid
+    lines, missing readings, readings mapped, groups, rows written."""
+    if path_exists(lines.sparkSession, output_dir):
+        raise FileExistsError(f"output folder {output_dir} already exists")
+    return write_max_temperatures(stage_max_temperatures(lines), output_dir)
+
+
+def stage_max_temperatures(lines: DataFrame) -> DataFrame:
+    """Maxima and readings per year, and the run's other counters in a row without a year.
 
-    Counters: lines read, invalid lines, missing readings, readings mapped, groups, rows
-    written. They are summed with the data in the same aggregation as the maxima (each line
-    adds its flags to a counter row keyed NULL), and the small aggregate is staged once in the
-    shared scratch folder, so no re-run task or stage can count a line twice.
+    Counters are summed with the data in the same aggregation (each line adds its flags to the row
+    keyed NULL), and the small aggregate is staged once in the shared scratch folder, so no re-run
+    task or stage can count a line twice.
     """
     spark = lines.sparkSession
-    if path_exists(spark, output_dir):
-        raise FileExistsError(f"output folder {output_dir} already exists")
     valid = is_weather_reading("line")
     missing = valid & (F.substring("line", 19, 5) == WEATHER_MISSING)
     readings = year_temperatures(lines).select(
@@ -106,7 +114,11 @@ def run_max_temperature_job(lines: DataFrame, output_dir: str) -> dict[str, int]
     )
     staged_path = scratch_path(spark, "max_temperature_stage")
     totals.write.parquet(staged_path)
-    staged = spark.read.parquet(staged_path)
+    return spark.read.parquet(staged_path)
+
+
+def write_max_temperatures(staged: DataFrame, output_dir: str) -> dict[str, int]:
+    """Write the staged maxima as 'year<TAB>max' text sorted by year and return the run's counters."""
     result = staged.where(F.col("year").isNotNull()).select("year", "max_temperature")
     write_kv_text(result, "year", "max_temperature", output_dir)
     meta = staged.agg(
@@ -116,7 +128,7 @@ def run_max_temperature_job(lines: DataFrame, output_dir: str) -> dict[str, int]
         F.sum(F.when(F.col("year").isNotNull(), F.col("readings"))).alias("readings"),
         F.count(F.col("year")).alias("groups"),
     ).first()
-    written = spark.read.option("lineSep", "\n").text(output_dir).count()
+    written = staged.sparkSession.read.option("lineSep", "\n").text(output_dir).count()
     counters = {k: int(meta[k] or 0) for k in ("input_lines", "invalid_lines", "missing_readings", "readings", "groups")}
     counters["output_rows"] = int(written)
     return counters

@@ -11,7 +11,7 @@ import pytest
 from millrace.functions.parse import strict_long
 from millrace.functions.text import normalize_word, parent_path
 from millrace.operators import user
-from millrace.operators.keyvalue import sorted_output_check
+from millrace.operators.keyvalue import run_job_output_merge, sorted_output_check
 from millrace.operators.staff import clean_salary
 from millrace.plans import sync
 from millrace.sources.files import read_line_offsets
@@ -99,3 +99,12 @@ def test_sync_keeps_what_it_replaces_beside_the_target(spark, tmp_path):
     assert [p.name for p in target.rglob("*")] == ["same"]
     (kept,) = tmp_path.glob("target.replaced-*")
     assert (kept / "same").read_text() == "older" and (kept / "old" / "deep" / "file").read_text() == "x"
+
+
+def test_merge_writes_sorted_text_and_counts_invalid_lines(spark, tmp_path):
+    rows = [("/r", i, line) for i, line in enumerate(["b\t2", "a\t1", "b\t-5", "a\t1.0", "none", "\t7"])]
+    lines = spark.createDataFrame(rows, "file_path STRING, line_offset BIGINT, line STRING")
+    counters = run_job_output_merge(lines, f"{tmp_path}/out", f"{tmp_path}/rejects")
+    assert counters == {"invalid_lines": 2} and spark.read.parquet(f"{tmp_path}/rejects").count() == 2
+    written = "".join(p.read_text() for p in sorted((tmp_path / "out").glob("part-*")))
+    assert written == "\t7\na\t1\nb\t-3\n"
