@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from millrace.functions.ordering import with_position
 from millrace.functions.parse import MINUS_DIGITS, key_value, strict_long
+from millrace.functions.text import base_name, parent_path
 from millrace.session import scratch_path
 from millrace.sinks.text import write_kv_text
 from millrace.sources.tables import current_lines_sql, read_current_lines
@@ -89,6 +90,33 @@ def run_job_output_merge(lines: DataFrame, output_dir: str, rejects_dir: str | N
     return write_totals(stage_totals(lines), output_dir)
 
 
+def run_changes(lines: DataFrame) -> DataFrame:
+    """run, key, old_total, new_total: keys whose total differs from the one in the run before.
+
+    A run is the folder that holds its files, and runs follow each other by their earliest landing. A
+    key that only one of two successive runs has is a change too, with NULL for the other's total.
+    """
+    spark = lines.sparkSession
+    key, value = key_value("line")
+    kv = lines.select(base_name(parent_path("file_path")).alias("run"), "landed_at", key.alias("key"), value.alias("value"))
+    path = scratch_path(spark, "run_totals")
+    with_valid_values(kv).groupBy("run", "key").agg(
+        F.sum("number").alias("total"), F.min("landed_at").alias("first_landed")
+    ).write.parquet(path)
+    totals = spark.read.parquet(path)
+    runs = with_position(totals.groupBy("run").agg(F.min("first_landed").alias("first_landed")), ["first_landed", "run"])
+    runs = runs.select("pos", "run")
+    counted = totals.where(F.col("total").isNotNull()).join(runs, "run").select("pos", "key", F.col("total").alias("new_total"))
+    before = counted.select((F.col("pos") + 1).alias("pos"), "key", F.col("new_total").alias("old_total"))
+    changed = counted.join(before, ["pos", "key"], "full_outer").where(~F.col("old_total").eqNullSafe(F.col("new_total")))
+    return changed.join(runs, "pos").select("run", "key", "old_total", "new_total")
+
+
+def run_output_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Keys that each counting run added, lost or counted differently from the run before it."""
+    return run_changes(read_current_lines(spark, tables_dir, "kv_lines"))
+
+
 def sort_by_key(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The merged totals ordered by key (UTF-8 byte order), with a 1-based position."""
     merged = sum_by_key(kv_text_scan(spark, tables_dir)).select("key", "total")
@@ -147,6 +175,18 @@ WITH m AS ({JOB_OUTPUT_MERGE_SQL})
 SELECT row_number() OVER (ORDER BY key COLLATE "binary")::BIGINT AS pos, key, total FROM m
 """
 
+RUN_OUTPUT_CHANGES_SQL = f"""
+WITH cur AS (SELECT *, regexp_extract(file_path, '([^/]*)/[^/]*$', 1) AS run FROM ({current_lines_sql('kv_lines')})),
+r AS (SELECT run, row_number() OVER (ORDER BY min(landed_at), run COLLATE "binary") AS pos FROM cur GROUP BY run),
+v AS (SELECT run, split_part(line, chr(9), 1) AS key,
+             CASE WHEN strpos(line, chr(9)) > 0 THEN substr(line, strpos(line, chr(9)) + 1) ELSE '' END AS value FROM cur),
+t AS (SELECT pos, key, sum(TRY_CAST(value AS BIGINT))::BIGINT AS total FROM v JOIN r USING (run)
+      WHERE regexp_full_match(value, '-?[0-9]+') AND TRY_CAST(value AS BIGINT) IS NOT NULL GROUP BY pos, key),
+c AS (SELECT coalesce(n.pos, o.pos + 1) AS pos, coalesce(n.key, o.key) AS key, o.total AS old_total, n.total AS new_total
+      FROM t n FULL JOIN t o ON n.pos = o.pos + 1 AND n.key = o.key)
+SELECT run, key, old_total, new_total FROM c JOIN r USING (pos) WHERE old_total IS DISTINCT FROM new_total
+"""
+
 SORTED_OUTPUT_CHECK_SQL = f"""
 WITH cur AS ({current_lines_sql('kv_lines')}),
 k AS (SELECT file_path, line_offset, split_part(line, chr(9), 1) AS key FROM cur),

@@ -56,11 +56,28 @@ def ingest_batch(spark: SparkSession, lines: DataFrame, table_path: str, batch_i
         batch.unpersist()
 
 
+def landed_months(lines: DataFrame) -> list[tuple[int, DataFrame]]:
+    """The lines of each month of landing time with its number (yyyymm), oldest first.
+
+    The months are read off the first and the last landing, and each one is a range of landing times,
+    so that reading it skips the Parquet row groups of the others.
+    """
+    first, last = lines.agg(F.min("landed_at"), F.max("landed_at")).first()
+    months = []
+    if first is not None:
+        for n in range(first.year * 12 + first.month - 1, last.year * 12 + last.month):
+            start, end = (F.lit(f"{m // 12:04}-{m % 12 + 1:02}-01").cast("timestamp_ntz") for m in (n, n + 1))
+            within = (F.col("landed_at") >= start) & (F.col("landed_at") < end)
+            months.append((n // 12 * 100 + n % 12 + 1, lines.where(within)))
+    return months
+
+
 def ingest_by_month(spark: SparkSession, lines: DataFrame, table_path: str) -> dict[int, int]:
     """Catch up a line table month by month of landing time, oldest first."""
-    month = F.date_format("landed_at", "yyyyMM").cast("int")
-    months = sorted(r[0] for r in lines.select(month.alias("m")).distinct().collect())
-    return {m: ingest_batch(spark, lines.where(month == m), table_path, m) for m in months}
+    added = {}
+    for month, batch in landed_months(lines):
+        added[month] = ingest_batch(spark, batch, table_path, month)
+    return added
 
 
 def read_line_table(spark: SparkSession, table_path: str) -> DataFrame:
