@@ -58,7 +58,7 @@ def secondary_sort(df: DataFrame, group: list[Column | str], order: list[Column
     return df.withColumn(rank, F.row_number().over(w).cast("int"))
 
 
-def with_previous(df: DataFrame, group: list[str], order: list[str], columns: list[str]) -> DataFrame:
+def with_previous(df: DataFrame, group: list[str], order: list[Column | str], columns: list[str]) -> DataFrame:
     """Adds ``prev_<c>`` for each of ``columns``: the value of the previous row of the same
     group in ``order``, and ``has_prev``.
 

@@ -1,9 +1,8 @@
 """Estimates over the word files: distinct words and the most frequent words.
 
 Distinct counts use HyperLogLog++ sketches, which merge map-side, so a day or the whole
-input is one small sketch per task before the shuffle. The top-words query counts exactly
-with a combinable aggregate and keeps only k rows per partition when ranking, which bounds
-the memory of the ranking step by k and meets the error bound with no error at all.
+input is one small sketch per task before the shuffle. The most frequent words come from a
+sketch of frequent items, which tracks a fixed number of words in one pass over the input.
 """
 
 from __future__ import annotations
@@ -11,10 +10,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from millrace.operators.words import WORD_TOKENS_SQL, count_words, word_file_lines, words
+from millrace.operators.words import WORD_TOKENS_SQL, word_file_lines, words
 
 # Relative standard deviation of the HyperLogLog++ sketches: 1% keeps estimates well within 5%.
 DISTINCT_RSD = 0.01
+# Words whose counts a sketch of frequent words tracks; the error of an estimate is below 3.5 / TRACKED_WORDS.
+TRACKED_WORDS = 10_000
 
 
 def approx_distinct_words(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -31,16 +32,16 @@ def approx_distinct_words_per_day(spark: SparkSession, tables_dir: str) -> DataF
     )
 
 
-def top_counts(counts: DataFrame, k: int) -> DataFrame:
-    """rank, word, est_cnt of the k largest counts, ties by word; each task keeps only k rows."""
-    top = counts.orderBy(F.col("cnt").desc(), F.col("word").asc()).limit(k)
-    ranked = top.withColumn("rank", F.row_number().over(Window.orderBy(F.col("cnt").desc(), F.col("word").asc())))
-    return ranked.select(F.col("rank").cast("int").alias("rank"), "word", F.col("cnt").alias("est_cnt"))
-
-
 def approx_top_words(spark: SparkSession, tables_dir: str, k: int = 100) -> DataFrame:
-    """The k most frequent words with their counts."""
-    return top_counts(count_words(words(word_file_lines(spark, tables_dir))), k)
+    """Rank, word and estimated count of the k most frequent words, ties by word.
+
+    An estimate is never below the true count, and above it by less than 0.04% of all words.
+    """
+    w = words(word_file_lines(spark, tables_dir))
+    top = w.agg(F.expr(f"approx_top_k(word, {k}, {TRACKED_WORDS})").alias("top")).select(F.inline("top").alias("word", "est_cnt"))
+    # One sketch gives k rows at most, so one task can rank them.
+    rank = F.row_number().over(Window.orderBy(F.col("est_cnt").desc(), F.col("word")))
+    return top.select(rank.alias("rank"), "word", "est_cnt")
 
 
 DISTINCT_WORDS_SQL = f"SELECT count(DISTINCT word)::BIGINT AS distinct_words FROM ({WORD_TOKENS_SQL})"

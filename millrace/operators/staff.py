@@ -17,6 +17,8 @@ from millrace.sources.tables import current_lines_sql, read_table
 # Column names of the employee table; the last one is spelled as in the original declaration.
 STAFF_COLUMNS = ("eid", "name", "salary", "destignation")
 STAFF_SCHEMA = "eid INT, name STRING, salary STRING, destignation STRING"
+# What an employee's versions can differ in.
+STAFF_VALUES = ("name", "salary", "destignation")
 # Ordering of versions of one employee: later landing, then greater path, then greater offset.
 VERSION_ORDER = ("landed_at", "file_path", "line_offset")
 
@@ -63,8 +65,27 @@ def latest_staff(versions: DataFrame) -> DataFrame:
     )
 
 
-def staff_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The current-employee table: every landed staff file merged, latest version per eid."""
+def staff_periods(versions: DataFrame) -> DataFrame:
+    """eid, name, salary, destignation, valid_from, valid_to: the periods in which these stayed the same.
+
+    Of versions that landed together the last one counts. A period ends where the employee's next one
+    begins; the last one has no end. Rows without an eid are skipped.
+    """
+    last = versions.where(F.col("eid").isNotNull()).groupBy("eid", "landed_at").agg(
+        F.max_by(F.struct(*STAFF_VALUES), F.struct("file_path", "line_offset")).alias("v")
+    )
+    flagged = with_previous(last.select("eid", "landed_at", "v.*"), ["eid"], ["landed_at"], list(STAFF_VALUES))
+    same = F.col("has_prev")
+    for c in STAFF_VALUES:
+        same = same & F.col(c).eqNullSafe(F.col(f"prev_{c}"))
+    starts = flagged.where(~same).select("eid", *STAFF_VALUES, F.col("landed_at").alias("valid_from"))
+    # Backwards in time, the previous row is the next period.
+    ended = with_previous(starts, ["eid"], [F.col("valid_from").desc()], ["valid_from"])
+    return ended.select("eid", *STAFF_VALUES, "valid_from", F.col("prev_valid_from").alias("valid_to"))
+
+
+def current_staff(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every employee's latest version, in one pass over all landed staff files."""
     return latest_staff(staff_versions(read_table(spark, tables_dir, "staff_lines")))
 
 
@@ -82,7 +103,7 @@ def clean_salary(salary: str = "salary"):
 
 def salary_by_designation(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Head count and salary totals per cleaned job title over current employees."""
-    current = staff_upsert(spark, tables_dir)
+    current = current_staff(spark, tables_dir)
     cleaned = current.select(clean_title().alias("title"), clean_salary().alias("pay"))
     return cleaned.groupBy("title").agg(
         F.count(F.lit(1)).alias("employees"),

@@ -95,29 +95,47 @@ def reduce_groups(df: DataFrame, keys: list[str], fn: GroupFunction, output: str
     return df.groupBy(*keys).applyInPandas(run, _schema(df, output))
 
 
-def _fold_partition(fold: Fold) -> Callable[[Iterator[pd.DataFrame]], Iterator[pd.DataFrame]]:
+def _fold_batches(fold: Fold) -> Callable[[Iterator[pd.DataFrame]], Iterator[pd.DataFrame]]:
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        acc = None
         for pdf in batches:
-            part = fold(pdf)
-            acc = part if acc is None else fold(pd.concat([acc, part], ignore_index=True))
-        if acc is not None and len(acc):
-            yield acc
+            yield fold(pdf)
+
+    return run
+
+
+def _fold_sorted(fold: Fold, keys: list[str]) -> Callable[[Iterator[pd.DataFrame]], Iterator[pd.DataFrame]]:
+    """Folds batches sorted by key; only the last key of a batch can go on in the next one."""
+
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        held = None
+        for pdf in batches:
+            if pdf.empty:
+                continue
+            folded = fold(pdf if held is None else pd.concat([held, pdf], ignore_index=True))
+            open_key = pd.Series(True, index=folded.index)
+            for key in keys:
+                last = pdf[key].iloc[-1]
+                open_key &= folded[key].isna() if pd.isna(last) else folded[key] == last
+            held = folded[open_key]
+            if not open_key.all():
+                yield folded[~open_key]
+        if held is not None:
+            yield held
 
     return run
 
 
 def combine(df: DataFrame, keys: list[str], fold: Fold, before_shuffle: bool = True) -> DataFrame:
-    """Fold rows with equal keys: per partition first (unless ``before_shuffle`` is False),
-    then once more after hash-partitioning by the keys, which gives one row set per key.
+    """Fold rows with equal keys: each batch first (unless ``before_shuffle`` is False), then once
+    more after hash-partitioning and sorting by the keys, which gives one row set per key.
 
     ``fold`` takes and returns a pandas DataFrame with the schema of ``df``; it must be
-    associative and commutative. Each partition keeps at most one folded row set per key, so
-    a hot key costs one row per partition at the shuffle.
+    associative and commutative. A task holds one batch and one folded row set at a time, and a
+    hot key costs one row set per batch at the shuffle.
     """
     ship_package(df.sparkSession)
-    partial = df.mapInPandas(_fold_partition(fold), df.schema) if before_shuffle else df
-    return partial.repartition(*keys).mapInPandas(_fold_partition(fold), df.schema)
+    partial = df.mapInPandas(_fold_batches(fold), df.schema) if before_shuffle else df
+    return partial.repartition(*keys).sortWithinPartitions(*keys).mapInPandas(_fold_sorted(fold, keys), df.schema)
 
 
 def map_reduce(
@@ -138,7 +156,7 @@ def map_reduce(
         return mapped
     if not keys:
         raise ValueError("a reduce step needs its grouping keys")
-    staged = mapped.mapInPandas(_fold_partition(combiner), mapped.schema) if combiner is not None else mapped
+    staged = mapped.mapInPandas(_fold_batches(combiner), mapped.schema) if combiner is not None else mapped
     if output is None:
         return combine(staged, keys, reducer, before_shuffle=False)
     return reduce_groups(staged, keys, reducer, output)

@@ -33,12 +33,13 @@ def weather_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_current_lines(spark, tables_dir, "weather_lines")
 
 
-def parse_readings(lines: DataFrame) -> DataFrame:
+def parse_readings(lines: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """Typed fields of every line with a valid layout and a real observation time.
 
-    file_path, line_offset, station, obs_time, year, temperature (NULL when missing), quality.
+    The ``keep`` columns, file_path, line_offset, station, obs_time, year, temperature (NULL when missing), quality.
     """
     typed = lines.where(is_weather_reading("line")).select(
+        *keep,
         "file_path",
         "line_offset",
         weather_station("line").alias("station"),

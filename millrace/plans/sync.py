@@ -53,6 +53,11 @@ def _md5_rows(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         yield pd.DataFrame({"path": pdf["path"], "checksum": sums})
 
 
+def content_checksums(files: DataFrame) -> DataFrame:
+    """path and checksum of the content of the files listed in ``files`` (path)."""
+    return files.select("path").repartition(F.xxhash64("path")).mapInPandas(_md5_rows, "path STRING, checksum STRING")
+
+
 def tree_entries(spark: SparkSession, source_root: str, target_root: str) -> DataFrame:
     """Listings of both trees as (root, path, is_dir, length, modified, checksum).
 
@@ -69,8 +74,7 @@ def tree_entries(spark: SparkSession, source_root: str, target_root: str) -> Dat
     dst = files.where(F.col("root") == t).alias("b")
     pairs = src.join(dst, (F.col("a.rel") == F.col("b.rel")) & (F.col("a.length") == F.col("b.length")))
     to_hash = pairs.select(F.col("a.path").alias("path")).unionByName(pairs.select(F.col("b.path").alias("path")))
-    sums = to_hash.repartition(F.xxhash64("path")).mapInPandas(_md5_rows, "path STRING, checksum STRING")
-    return entries.join(sums, "path", "left").select("root", "path", "is_dir", "length", "modified", "checksum")
+    return entries.join(content_checksums(to_hash), "path", "left").select("root", "path", "is_dir", "length", "modified", "checksum")
 
 
 def plan_tree_sync(spark: SparkSession, source_root: str, target_root: str) -> DataFrame:

@@ -68,6 +68,14 @@ def scratch_path(spark: SparkSession, label: str) -> str:
     return f"{checkpoint_root(spark)}/millrace/{label}-{uuid.uuid4().hex[:12]}"
 
 
+def staged(df: DataFrame, label: str) -> DataFrame:
+    """The rows written once to the shared scratch folder and read from there, for jobs that use them
+    several times."""
+    path = scratch_path(df.sparkSession, label)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def unique_name(label: str) -> str:
     """A catalog-safe table name that no other run uses."""
     return f"{label}_{uuid.uuid4().hex[:10]}"

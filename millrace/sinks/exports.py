@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
 from millrace.functions.text import folder_date, utf8_length
-from millrace.session import broadcast_if_small
+from millrace.session import broadcast_if_small, staged
 from millrace.sinks.text import kv_line
 
 # Target size of one compacted file.
@@ -100,7 +100,7 @@ def compact_lines(spark: SparkSession, lines: DataFrame, target: str, target_byt
     and compared by row count and checksum before its path is returned for readers to switch
     to; the input is never touched.
     """
-    dated = lines.select("file_path", "line_offset", "line", folder_date("file_path").alias("folder_date"))
+    dated = staged(lines.select("file_path", "line_offset", "line", folder_date("file_path").alias("folder_date")), "to_compact")
     plan = compaction_plan(dated, "folder_date", target_bytes).withColumnRenamed("folder_date", "plan_date")
     total_files = plan.agg(F.sum("n_files")).first()[0] or 1
     # One row per landing date: bounded by the calendar, and checked before it is broadcast.

@@ -86,6 +86,25 @@ def read_whole_files(spark: SparkSession, paths: str | list[str], limit: int = 6
     )
 
 
+def read_listed_files(files: DataFrame) -> DataFrame:
+    """path and content (bytes) of the files listed in ``files`` (path), one row each.
+
+    Names are taken exactly: hidden files are read too, and ``*``, ``?`` and brackets mean themselves,
+    unlike in the paths of Spark's own readers. A file must fit into a row, which is at most 2 GB.
+    """
+
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for path in batch.column(0).to_pylist():
+                fs, place = filesystem_for(path)
+                with fs.open_input_stream(place) as data:
+                    content = data.read()
+                yield pa.RecordBatch.from_arrays([pa.array([path], pa.string()), pa.array([content], pa.binary())], ["path", "content"])
+
+    ship_package(files.sparkSession)
+    return files.select("path").repartition(F.xxhash64("path")).mapInArrow(read, "path STRING, content BINARY")
+
+
 def _line_batches(path: str, start: int, end: int, strip_cr: bool) -> Iterator[pa.RecordBatch]:
     """Lines that start in [start, end) of a file, with their byte offsets, a block at a time."""
     fs, p = filesystem_for(path)

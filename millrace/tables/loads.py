@@ -18,7 +18,7 @@ from millrace.operators.districts import (
     without_headers,
 )
 from millrace.operators.staff import STAFF_SCHEMA, parse_staff
-from millrace.session import scratch_path, spread_hot_keys, unique_name
+from millrace.session import scratch_path, spread_hot_keys, staged, unique_name
 from millrace.sources.tables import read_current_lines
 from millrace.tables.catalog import (
     bucket_layout_audit,
@@ -121,7 +121,7 @@ def name_partitioned_table(spark: SparkSession, source: DataFrame) -> tuple[str,
     table = unique_name("districts_by_name")
     location = scratch_path(spark, table)
     create_table(spark, table, NAME_PARTITIONED_SCHEMA, location, partitioned_by=("name",))
-    rows = spread_hot_keys(source.select("country", "status", "id", "name"), ["name"], ROWS_PER_WRITER)
+    rows = spread_hot_keys(staged(source.select("country", "status", "id", "name"), "named_districts"), ["name"], ROWS_PER_WRITER)
     rows = rows.repartition(writer_tasks(spark), "name", "_salt").drop("_salt")
     insert_partitions(spark, rows, table, ("name",), strict=False, location=location)
     return table, location
@@ -155,7 +155,7 @@ def strict_partition_insert(spark: SparkSession, tables_dir: str, country: str =
 
     The table first holds the other countries' districts; their partitions survive the insert.
     """
-    source = district_rows(spark, tables_dir)
+    source = staged(district_rows(spark, tables_dir).select("id", "name", "country", "status"), "district_regions")
     table = unique_name("districts_by_region")
     create_table(
         spark,

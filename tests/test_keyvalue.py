@@ -10,6 +10,7 @@ from tests.conftest import ODD, SMALL, assert_same
 QUERIES = [
     (K.kv_text_scan, K.KV_TEXT_SCAN_SQL),
     (K.job_output_merge, K.JOB_OUTPUT_MERGE_SQL),
+    (K.run_output_changes, K.RUN_OUTPUT_CHANGES_SQL),
     (K.sort_by_key, K.SORT_BY_KEY_SQL),
     (K.sorted_output_check, K.SORTED_OUTPUT_CHECK_SQL),
 ]
@@ -21,6 +22,18 @@ def test_query_matches_reference_sql(spark, query, sql, tables_dir):
     assert_same(query(spark, tables_dir), sql, tables_dir)
 
 
+def test_changes_between_built_runs(spark):
+    # Made-up outputs: the second run has no valid value at all.
+    rows = [
+        ("/o/r1/p", 0, "a\t1", 1), ("/o/r1/p", 4, "b\t2", 1), ("/o/r2/p", 0, "a\tx", 2),
+        ("/o/r3/p", 0, "b\t2", 3), ("/o/r3/q", 0, "b\t1", 3), ("/o/r4/p", 0, "b\t3", 4),
+    ]
+    lines = spark.createDataFrame(rows, "file_path STRING, line_offset BIGINT, line STRING, landed_at INT")
+    assert {tuple(r) for r in K.run_changes(lines).collect()} == {
+        ("r1", "a", None, 1), ("r1", "b", None, 2), ("r2", "a", 1, None), ("r2", "b", 2, None), ("r3", "b", None, 3),
+    }
+
+
 def test_value_rule_on_built_lines(spark):
     # Made-up key-value lines with malformed values.
     rows = [

@@ -9,7 +9,7 @@ from millrace.operators import staff as S
 from tests.conftest import ODD, SMALL, assert_same
 
 QUERIES = [
-    (S.staff_upsert, S.STAFF_UPSERT_SQL),
+    (S.current_staff, S.STAFF_UPSERT_SQL),
     (S.salary_by_designation, S.SALARY_BY_DESIGNATION_SQL),
     (S.staff_salary_changes, S.STAFF_SALARY_CHANGES_SQL),
     (D.delimited_scan, D.DELIMITED_SCAN_SQL),

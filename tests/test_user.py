@@ -88,3 +88,17 @@ def test_record_function_from_sql(spark):
     U.register_record_function(spark, "year_temperature", UJ.year_and_temperature, "year INT, temperature INT")
     got = spark.sql("SELECT t.* FROM readings_for_udtf, LATERAL year_temperature(line) t").collect()
     assert [tuple(r) for r in got] == [(1949, 111)]
+
+
+def test_fold_holds_one_batch_and_one_key(spark):
+    # 10,007 keys in batches of 1,000 rows: every fold sees a batch and what is left of its first key.
+    from millrace.session import session_conf
+
+    def fold(pdf):
+        assert len(pdf) <= 1001
+        return U.sum_fold(["k"], "n")(pdf)
+
+    with session_conf(spark, **{"spark.sql.execution.arrow.maxRecordsPerBatch": "1000"}):
+        rows = spark.range(50_000).selectExpr("nullif(id % 10007, 5) AS k", "1L AS n")
+        found = {r.k: r.n for r in U.combine(rows, ["k"], fold).collect()}
+    assert len(found) == 10007 and sum(found.values()) == 50_000 and found[None] == 5
