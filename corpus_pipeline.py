@@ -37,13 +37,14 @@ def distinct_documents(spark: SparkSession, docs: DataFrame, tables_dir: str) ->
 
 def unrepeated_documents(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Documents without passages that an earlier one has."""
-    return with_text(repeats.remove_repeats(docs), "text").select(*docs.columns)
+    others = F.struct(*[c for c in docs.columns if c not in ("doc_id", "text")]).alias("others")
+    shorter = repeats.remove_repeats(docs.select("doc_id", "text", others)).select("doc_id", "text", "others.*")
+    return with_text(shorter, "text").select(*docs.columns)
 
 
 def pseudonymous_documents(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Documents with surrogates for personal data."""
-    found = docs.withColumn("_found", surrogates.with_surrogates("text", surrogate_key(spark)))
-    return with_text(found, "_found.text").select(*docs.columns)
+    return with_text(docs, surrogates.with_surrogates("text", surrogate_key(spark))["text"]).select(*docs.columns)
 
 
 def packed_documents(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

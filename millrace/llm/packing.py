@@ -141,16 +141,19 @@ def pack(pieces: DataFrame, sequence_tokens: int = 1024, groups: int | None = No
     """
     kept = [c for c in pieces.columns if c not in ("sequence_id", "offset")]
     groups = groups or int(pieces.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    dealt = pieces.select(*kept, F.pmod(F.xxhash64("doc_id", "start"), F.lit(groups)).alias("_group"))
+    mark = "_group"
+    while mark in kept:
+        mark += "_"
+    dealt = pieces.select(*kept, F.pmod(F.xxhash64("doc_id", "start"), F.lit(groups)).alias(mark))
     kind = pieces.select(*kept).schema.add("sequence_id", "long").add("offset", "long")
 
     def place(key: tuple, group: pa.Table) -> pa.Table:
         order = group.select(["length", "doc_id", "start"]).to_pandas()
         order = order.sort_values(["length", "doc_id", "start"], ascending=[False, True, True], kind="stable")
         bins, offsets = first_fit(order["length"].tolist(), sequence_tokens)
-        placed = group.take(pa.array(order.index.to_numpy())).drop_columns(["_group"])
+        placed = group.take(pa.array(order.index.to_numpy())).drop_columns([mark])
         ids = np.array(bins, np.int64) * groups + key[0].as_py()
         return placed.append_column("sequence_id", pa.array(ids)).append_column("offset", pa.array(offsets, pa.int64()))
 
     ship_package(pieces.sparkSession)
-    return dealt.groupBy("_group").applyInArrow(place, kind)
+    return dealt.groupBy(mark).applyInArrow(place, kind)

@@ -261,9 +261,11 @@ def remove_repeats(docs: DataFrame, n: int = 13) -> DataFrame:
         return pa.StructArray.from_arrays(columns, fields=list(kind))
 
     others = [c for c in docs.columns if c not in ("doc_id", "text", "n_words", "n_removed")]
-    joined = _joined(docs, repeated_runs(docs, n), "left", others)
+    # As fields of one column, the caller's other columns can't clash with those of the join.
+    carried = docs.select("doc_id", "text", (F.struct(*others) if others else F.lit(None)).alias("others"))
+    joined = _joined(carried, repeated_runs(docs, n), "left", ["others"])
     result = joined.withColumn("_result", shortened("text", "_found"))
-    columns = {c: F.col(c) for c in docs.columns if c in others}
+    columns = {c: F.col("others")[c] for c in others}
     columns["doc_id"] = F.when(F.col("doc_id") != NO_ID, F.col("doc_id"))
     columns["text"] = F.col("_result.text")
     kept = [columns[c].alias(c) for c in docs.columns if c in columns]

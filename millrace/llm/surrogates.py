@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import hashlib
 import re
+from bisect import bisect_left
 from collections.abc import Callable
 from ipaddress import IPv4Address
 from typing import NamedTuple
@@ -171,15 +172,17 @@ KINDS = (
 
 def find_personal(text: str) -> list[tuple[int, int, Kind]]:
     """Spans of personal data in order, none overlapping."""
-    taken: list[tuple[int, int, Kind]] = []
+    taken: list[tuple[int, int, Kind]] = []  # in order
     digits = re.search(r"\d", text)
     for kind in KINDS:
         if (kind.name == "email" and "@" not in text) or (kind.name not in ("email", "secret", "person") and not digits):
             continue
         for m in kind.pattern.finditer(text):
-            if kind.holds(m[0]) and all(m.end() <= a or b <= m.start() for a, b, _ in taken):
-                taken.append((m.start(), m.end(), kind))
-    return sorted(taken, key=lambda span: span[0])
+            at = bisect_left(taken, m.start(), key=lambda span: span[0])
+            free = (not at or taken[at - 1][1] <= m.start()) and (at == len(taken) or m.end() <= taken[at][0])
+            if free and kind.holds(m[0]):
+                taken.insert(at, (m.start(), m.end(), kind))
+    return taken
 
 
 def replace_personal(text: str, key: bytes) -> tuple[str, list[str]]:
