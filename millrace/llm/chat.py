@@ -1,9 +1,9 @@
 """Formats conversations as training text that can be read back exactly.
 
-Turns are rendered between marker strings and the result is parsed again. Where the recovered
-turns differ from the source, because a text holds a marker itself, that text is escaped, and so on
-until both are identical. Escaping puts a backslash before characters that could begin a marker,
-so it can always be undone.
+Turns are rendered between marker strings and the result is parsed again. A text that holds a
+marker of any role, or that would not come back identical, is escaped. Escaping puts a backslash
+behind every character that could begin a marker, so that no escaped text holds one, and it can
+always be undone.
 """
 
 from __future__ import annotations
@@ -25,7 +25,9 @@ MARKERS = {
     "assistant": ("<s> ", " </s>"),
 }
 OTHER_OPEN, OTHER_CLOSE = "[ROLE ", " [/ROLE]"
-_ESCAPED = re.compile(r"\\([\\\[\]<])")
+#: What no text may hold unescaped: every marker, also without the space inside it.
+CONTROL = tuple(m.strip() for m in (*(m for pair in MARKERS.values() for m in pair), OTHER_OPEN, OTHER_CLOSE))
+_ESCAPED = r"([\[\]<])\\|\\(\\)"
 _SPECIAL = re.compile(r"[\\\[\]<]")
 FORMATTED = (
     "conv_id BIGINT, text STRING, roles ARRAY<STRING>, starts ARRAY<BIGINT>, ends ARRAY<BIGINT>"
@@ -41,13 +43,13 @@ class Turn(NamedTuple):
 
 
 def escape(text: str) -> str:
-    """Puts a backslash before backslashes, brackets and ``<``."""
-    return _SPECIAL.sub(r"\\\g<0>", text)
+    """Puts a backslash behind backslashes, brackets and ``<``."""
+    return _SPECIAL.sub(r"\g<0>\\", text)
 
 
 def unescape(text: str) -> str:
     """Undoes ``escape``."""
-    return _ESCAPED.sub(r"\1", text)
+    return re.sub(_ESCAPED, r"\1\2", text)
 
 
 def render_turn(role: str, text: str) -> str:
@@ -70,7 +72,7 @@ def parse(formatted: str) -> list[Turn]:
                 start = at + len(before)
                 break
         else:
-            named = re.compile(r"\[ROLE ((?:\\.|[^\\\]])*)\] ", re.DOTALL).match(formatted, at)
+            named = re.compile(r"\[ROLE ((?:[^\]]|\]\\)*)\] ", re.DOTALL).match(formatted, at)
             if not named:
                 raise ValueError(f"no turn begins at character {at}")
             role, after, start = unescape(named[1]), OTHER_CLOSE, named.end()
@@ -85,12 +87,14 @@ def parse(formatted: str) -> list[Turn]:
 def format_turns(turns: list[tuple[str, str]]) -> tuple[str, list[Turn]]:
     """Formatted text of (role, text) pairs, and its turns as parsing it finds them.
 
-    Every turn is read back by itself, and its text escaped unless it comes back identical. The
-    turns can then be joined, since each ends where its own closing marker does.
+    Every turn is read back by itself, and its text escaped if it holds a marker or doesn't come back
+    identical. The turns can then be joined, since each ends where its own closing marker does.
     """
     parts, found, length = [], [], 0
     for role, text in turns:
-        part = next(p for p in (render_turn(role, text), render_turn(role, escape(text))) if _reads_back(p, role, text))
+        part = render_turn(role, text)
+        if any(marker in text for marker in CONTROL) or not _reads_back(part, role, text):
+            part = render_turn(role, escape(text))
         (turn,) = parse(part)
         parts.append(part)
         found.append(Turn(role, turn.start + length, turn.end + length))
@@ -138,4 +142,4 @@ def format_conversations(conversations: DataFrame) -> DataFrame:
 
 def unescaped(text: F.Column) -> F.Column:
     """``unescape`` for a column."""
-    return F.regexp_replace(text, r"\\([\\\[\]<])", "$1")
+    return F.regexp_replace(text, _ESCAPED, "$1$2")
