@@ -29,10 +29,18 @@ def good_documents(spark: SparkSession, docs: DataFrame, tables_dir: str) -> Dat
 
 
 def distinct_documents(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """The document with the smallest doc_id of each group of near-duplicates. Rows without an id
-    can't be told apart and stay."""
-    groups = simhash.near_duplicates(spark, docs)
-    return docs.join(groups.where("doc_id <> component_id").select("doc_id").distinct(), "doc_id", "left_anti").select(*docs.columns)
+    """One row of each group of near-duplicates: that with the smallest doc_id, rows without one last.
+    Rows are told apart by a key of their own, so null and repeated ids do no harm."""
+    row = "_row"
+    while row in {c.lower() for c in docs.columns}:
+        row += "_"
+    path = scratch_path(spark, "keyed_documents")
+    docs.withColumn(row, F.monotonically_increasing_id()).write.parquet(path)
+    keyed = spark.read.parquet(path)
+    groups = simhash.near_duplicates(spark, keyed.select(F.col(row).alias("doc_id"), "text")).select(F.col("doc_id").alias(row), "component_id")
+    ids = keyed.select(row, F.struct(F.col("doc_id").isNull(), "doc_id", F.col(row).alias("row")).alias("place"))
+    first = groups.join(ids, row).groupBy("component_id").agg(F.min("place").alias("place"))
+    return keyed.join(first.select(F.col("place.row").alias(row)), row, "left_semi").select(*docs.columns)
 
 
 def unrepeated_documents(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
