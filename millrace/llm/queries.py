@@ -9,7 +9,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from millrace.llm import bpe, packing, quality_model, quality_rules, repeats, simhash, surrogates, wrapper
+from millrace.llm import bpe, divergence, neighbours, packing, quality_model, quality_rules, repeats, resampling, simhash, surrogates, wrapper
 
 #: Scores from which a document counts as good.
 GOOD_SCORE = 0.3
@@ -98,3 +98,19 @@ def packed_sequences(spark: SparkSession, tables_dir: str) -> DataFrame:
     pieces = packing.token_pieces(read(spark, tables_dir, "documents"), tokenizer_file("byte_bpe_50k.json"))
     digests = pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens")
     return packing.pack(digests)
+
+
+def resampled_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document's likeness to the benchmark texts, and its rank if it is among the quarter drawn."""
+    return resampling.resample(spark, read(spark, tables_dir, "documents"), read(spark, tables_dir, "benchmark"))
+
+
+def source_differences(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How far the documents' sources are apart in each language, and the terms that mark each one."""
+    return divergence.source_divergence(spark, read(spark, tables_dir, "documents"))
+
+
+def near_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten nearest neighbours of every hundredth vector."""
+    vectors = read(spark, tables_dir, "embeddings")
+    return neighbours.nearest_neighbours(spark, vectors, vectors.where(F.col("vec_id") % 100 == 0))

@@ -1,7 +1,7 @@
 """Words of many texts at once, as numpy arrays over the UTF-8 bytes of an Arrow column.
 
 A word is a maximal run of bytes other than ASCII white space (space, tab, line breaks), which
-is also what ``bytes.split()`` returns.
+is also what ``bytes.split()`` returns, unless the caller names other bytes that end a word.
 """
 
 from __future__ import annotations
@@ -16,6 +16,10 @@ import pyarrow.compute as pc
 U64 = np.uint64
 _IS_SPACE = np.zeros(256, bool)
 _IS_SPACE[[9, 10, 11, 12, 13, 32]] = True
+#: What ends a word of ASCII letters, digits and anything beyond ASCII; and one without digits.
+NOT_ALPHANUMERIC = np.array([b < 128 and not chr(b).isalnum() for b in range(256)])
+NOT_LETTERS = np.array([b < 128 and not chr(b).isalpha() for b in range(256)])
+_LOWER = np.frombuffer(bytes(range(256)).lower(), np.uint8)
 _BYTE_CODES = np.random.Generator(np.random.PCG64(20240229)).integers(1, 2**63, 256, dtype=np.uint64)
 _STEP = U64(0x9E3779B97F4A7C15)
 
@@ -56,11 +60,13 @@ def utf8_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return data, offsets - offsets[0]
 
 
-def find_words(texts: pa.Array) -> Words:
-    """Locates the words of every text in the column."""
+def find_words(texts: pa.Array, breaks: np.ndarray = _IS_SPACE, lower: bool = False) -> Words:
+    """Locates the words of every text in the column; ``lower`` turns A to Z into a to z first."""
     data, offsets = utf8_bytes(texts)
+    if lower:
+        data = _LOWER[data]
     inside = np.zeros(len(data) + 1, bool)
-    np.logical_not(_IS_SPACE[data], out=inside[:-1])
+    np.logical_not(breaks[data], out=inside[:-1])
     starts = inside[:-1].copy()
     starts[1:] &= ~inside[:-2]
     joints = offsets[1:-1]
