@@ -171,6 +171,8 @@ def probe_neighbours(vectors: DataFrame, probes: np.ndarray, most: int) -> DataF
 def window_reach(curves: list[Curve], vectors: DataFrame, queries: DataFrame, neighbours: int) -> int:
     """How many blocks a window must reach to either side of a query's own."""
     sampled = queries.orderBy(F.xxhash64("vec_id"), "vec_id").limit(PROBES).toPandas()
+    if sampled.empty:
+        return 0
     probes = np.array(sampled["vector"].tolist(), float)
     found = probe_neighbours(vectors, probes, neighbours + 1).toPandas()
     found = found[found["vec_id"].to_numpy() != sampled["vec_id"].to_numpy()[found["probe"]]]
