@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from millrace.functions.ordering import with_previous
 from millrace.functions.parse import MINUS_DIGITS, WEATHER_MISSING, key_value, strict_long
 from millrace.functions.text import (
     base_name,
@@ -55,6 +58,33 @@ def line_length_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def file_completeness(lines: DataFrame) -> DataFrame:
+    """Whether the lines of each ``source`` and ``file_path`` follow each other without lost or doubled bytes.
+
+    A line ends after its bytes; one or two more are its line break. A larger distance to the next
+    line is a gap, a smaller one an overlap. Lines are compared across the whole sorted table, so a
+    file may be larger than a task.
+    """
+    length = F.octet_length("line").cast("bigint")
+    current = lines.groupBy("source", "file_path", "line_offset").agg(F.max_by(length, "landed_at").alias("bytes"))
+    ends = current.select("source", "file_path", "line_offset", (F.col("line_offset") + F.col("bytes")).alias("end"))
+    distance = F.col("line_offset") - F.col("prev_end")
+    return with_previous(ends, ["source", "file_path"], ["line_offset"], ["end"]).groupBy("source", "file_path").agg(
+        F.count(F.lit(1)).alias("lines"),
+        F.min("line_offset").alias("first_offset"),
+        F.max_by("end", "line_offset").alias("end_offset"),
+        F.count_if(distance > 2).alias("gaps"),
+        F.coalesce(F.sum(F.when(distance > 2, distance)), F.lit(0)).alias("gap_bytes"),
+        F.count_if(distance < 1).alias("overlaps"),
+    )
+
+
+def landed_file_completeness(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Gaps and overlaps in every landed file of all feeds."""
+    feeds = [read_table(spark, tables_dir, t).withColumn("source", F.lit(t)) for t in LINE_TABLES]
+    return file_completeness(reduce(DataFrame.unionByName, feeds))
+
+
 def scan_provenance(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each current line tagged with its file name, landing folder date, edge host and hidden flag."""
     lines = read_current_lines(spark, tables_dir, "text_lines")
@@ -212,6 +242,16 @@ SELECT file_path, count(*)::BIGINT AS lines, count(*) FILTER (WHERE line = '')::
 FROM cur GROUP BY file_path
 """
 
+LANDED_FILE_COMPLETENESS_SQL = f"""
+WITH c AS ({" UNION ALL ".join(f"SELECT '{t}' AS source, * FROM ({current_lines_sql(t)})" for t in LINE_TABLES)}),
+e AS (SELECT source, file_path, line_offset, line_offset + octet_length(encode(line)) AS line_end FROM c),
+d AS (SELECT *, line_offset - lag(line_end) OVER (PARTITION BY source, file_path ORDER BY line_offset) AS distance FROM e)
+SELECT source, file_path, count(*)::BIGINT AS lines, min(line_offset) AS first_offset, arg_max(line_end, line_offset)::BIGINT AS end_offset,
+       count(*) FILTER (WHERE distance > 2)::BIGINT AS gaps, coalesce(sum(distance) FILTER (WHERE distance > 2), 0)::BIGINT AS gap_bytes,
+       count(*) FILTER (WHERE distance < 1)::BIGINT AS overlaps
+FROM d GROUP BY source, file_path
+"""
+
 SCAN_PROVENANCE_SQL = f"""
 WITH cur AS ({_TEXT})
 SELECT file_path, line_offset, regexp_extract(file_path, '[^/]*$') AS file_name,

@@ -11,7 +11,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from millrace.functions.ordering import with_running_total
 from millrace.functions.text import base_name, is_hidden_name, parent_path
+from millrace.session import staged
 from millrace.sources.tables import read_table
 
 # Target size of a compacted file: one HDFS block.
@@ -178,6 +180,29 @@ def dataset_sync_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return sync_plan(listing_entries(spark, tables_dir, SYNC_ATTRIBUTES), "/warehouse", "/backup/warehouse")
 
 
+def deal_by_size(files: DataFrame, path: str, size: str, tasks: int, task: str = "task") -> DataFrame:
+    """Adds ``task``, a number from 1 to ``tasks``, so that every task gets about the same number of bytes.
+
+    Files are lined up in an order that mixes large with small ones, and the line is cut into
+    equal lengths; a file belongs to the piece in which it starts. So no task has more than an
+    equal share plus its last file. The order depends on the paths only, and so does the result.
+    """
+    lined = with_running_total(files, [F.xxhash64(path), path], size, "_before")
+    total = files.agg(F.coalesce(F.sum(F.col(size).cast("decimal(38,0)")), F.lit(0))).first()[0]
+    share = F.lit(max(1, -(-int(total) // tasks))).cast("decimal(38,0)")
+    # Empty files at the very end of the line start where the last piece ends.
+    piece = F.least(F.floor(F.col("_before") / share), F.lit(tasks - 1)) + 1
+    if not total:
+        piece = F.pmod(F.xxhash64(path), F.lit(tasks)) + 1
+    return lined.withColumn(task, piece.cast("int")).drop("_before")
+
+
+def copy_task_plan(spark: SparkSession, tables_dir: str, tasks: int = 20) -> DataFrame:
+    """The files that the sync of /warehouse to its backup has to move, dealt to copy tasks by size."""
+    moved = dataset_sync_job(spark, tables_dir).where(F.col("action").isin("copy", "update") & ~F.col("is_dir"))
+    return deal_by_size(staged(moved.select("rel_path", "bytes"), "files_to_copy"), "rel_path", "bytes", tasks)
+
+
 def verify_sync(entries: DataFrame, source_root: str, target_root: str) -> DataFrame:
     """status, entries, bytes: how the target tree compares with the source after a sync."""
     p = tree_pair(entries, source_root, target_root)

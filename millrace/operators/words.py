@@ -19,7 +19,7 @@ from millrace.functions.text import (
     is_word,
     normalize_word,
 )
-from millrace.session import path_exists, scratch_path
+from millrace.session import path_exists, scratch_path, staged
 from millrace.sinks.text import read_kv_text, write_kv_text
 from millrace.sources.tables import read_current_lines, read_table, visible_lines
 
@@ -160,6 +160,19 @@ def word_count_by_file(spark: SparkSession, tables_dir: str) -> DataFrame:
     return word_file_counts(spark, tables_dir)
 
 
+def characteristic_words(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How characteristic each word is of each file: its share of the file's words, times the logarithm
+    of how many times as many files there are as files with the word. A word found everywhere scores 0.
+
+    Files with a word are counted from one row for each file and word, combined before the shuffle.
+    """
+    counts = staged(word_file_counts(spark, tables_dir), "word_file_counts")
+    totals = counts.groupBy("file_path").agg(F.sum("cnt").alias("total"))
+    spread = counts.groupBy("word").agg(F.count(F.lit(1)).alias("n_files"))
+    score = F.col("cnt") / F.col("total") * F.log(F.lit(totals.count()) / F.col("n_files"))
+    return counts.join(totals, "file_path").join(spread, "word").select("file_path", "word", "cnt", "n_files", score.alias("score"))
+
+
 def top_words_per_file(spark: SparkSession, tables_dir: str, k: int = 3) -> DataFrame:
     """The k most frequent words of each file, ties by word; a secondary sort inside each file.
 
@@ -257,6 +270,13 @@ WITH w AS ({WORD_TOKENS_SQL})
 SELECT file_path, word, count(*)::BIGINT AS cnt FROM w GROUP BY file_path, word
 """
 
+CHARACTERISTIC_WORDS_SQL = f"""
+WITH c AS ({WORD_COUNT_BY_FILE_SQL}),
+t AS (SELECT *, sum(cnt) OVER (PARTITION BY file_path) AS total, count(*) OVER (PARTITION BY word) AS n_files,
+             (SELECT count(DISTINCT file_path) FROM c) AS all_files FROM c)
+SELECT file_path, word, cnt, n_files::BIGINT AS n_files, cnt::DOUBLE / total * ln(all_files::DOUBLE / n_files) AS score FROM t
+"""
+
 TOP_WORDS_PER_FILE_SQL = f"""
 WITH c AS ({WORD_COUNT_BY_FILE_SQL}),
 r AS (SELECT file_path, word, cnt, row_number() OVER (PARTITION BY file_path ORDER BY cnt DESC, word) AS rank FROM c)

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from millrace.functions.parse import weather_year
 from millrace.operators.weather import FIXED_WIDTH_SCAN_SQL, parse_readings
 from millrace.session import path_exists, scratch_path
-from millrace.sources.tables import current_lines, current_lines_sql, read_table
+from millrace.sources.tables import current_lines, current_lines_sql, read_current_lines, read_table
 
 READINGS_SCHEMA = "station STRING, obs_time TIMESTAMP_NTZ, temperature INT, quality INT, readings BIGINT, year INT"
 SET_ASIDE_SCHEMA = "file_path STRING, line_offset BIGINT, line STRING"
@@ -78,6 +78,37 @@ def weather_readings_table(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_readings(spark, folder).select("station", "obs_time", "year", "temperature", "quality", "readings")
 
 
+def yearly_anomalies(readings: DataFrame, first: int = 1961, last: int = 1990) -> DataFrame:
+    """year, anomaly, station_months, stations: how far each year was from the stations' own normals.
+
+    A station's normal for a calendar month is the mean of its temperatures there in the years ``first`` to
+    ``last``. Every station-month with a normal counts once in its year's mean, however many readings
+    it has, so a station that reports often weighs no more than others.
+    """
+    present = readings.where(F.col("temperature").isNotNull())
+    months = present.groupBy("station", "year", F.month("obs_time").alias("month")).agg(
+        F.sum("temperature").alias("total"), F.count(F.lit(1)).alias("n")
+    )
+    normals = months.where(F.col("year").between(first, last)).groupBy("station", "month").agg(
+        (F.sum("total") / F.sum("n")).alias("normal")
+    )
+    away = F.col("total") / F.col("n") - F.col("normal")
+    by_station = months.join(normals, ["station", "month"]).groupBy("year", "station").agg(
+        F.sum(away).alias("away"), F.count(F.lit(1)).alias("station_months")
+    )
+    return by_station.groupBy("year").agg(
+        (F.sum("away") / F.sum("station_months")).alias("anomaly"),
+        F.sum("station_months").alias("station_months"),
+        F.count(F.lit(1)).alias("stations"),
+    )
+
+
+def temperature_anomalies(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each year's distance from the normals of 1961 to 1990, over all landed readings."""
+    lines = read_current_lines(spark, tables_dir, "weather_lines")
+    return yearly_anomalies(winning_readings(parse_readings(lines, keep=("landed_at",))))
+
+
 WEATHER_READINGS_TABLE_SQL = f"""
 WITH r AS (SELECT s.*, c.landed_at FROM ({FIXED_WIDTH_SCAN_SQL}) s
            JOIN ({current_lines_sql('weather_lines')}) c USING (file_path, line_offset)),
@@ -86,3 +117,11 @@ n AS (SELECT *, count(*) OVER (PARTITION BY station, obs_time) AS readings,
                                 ORDER BY landed_at DESC, file_path COLLATE "binary" DESC, line_offset DESC) AS place FROM r)
 SELECT station, obs_time, year, temperature, quality, readings::BIGINT AS readings FROM n WHERE place = 1
 """
+
+TEMPERATURE_ANOMALIES_SQL = f"""
+WITH r AS (SELECT *, month(obs_time) AS month FROM ({WEATHER_READINGS_TABLE_SQL}) WHERE temperature IS NOT NULL),
+n AS (SELECT station, month, avg(temperature) AS normal FROM r WHERE year BETWEEN 1961 AND 1990 GROUP BY ALL),
+m AS (SELECT station, year, month, avg(temperature) AS mean FROM r GROUP BY ALL)
+SELECT year, avg(mean - normal) AS anomaly, count(*)::BIGINT AS station_months, count(DISTINCT station)::BIGINT AS stations
+FROM m JOIN n USING (station, month) GROUP BY year
+"""

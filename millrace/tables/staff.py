@@ -10,8 +10,17 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from millrace.operators.staff import STAFF_ROWS_SQL, STAFF_VALUES, VERSION_ORDER, parse_staff, staff_periods
-from millrace.session import scratch_path
+from millrace.operators.staff import (
+    STAFF_ROWS_SQL,
+    STAFF_VALUES,
+    VERSION_ORDER,
+    clean_salary,
+    clean_title,
+    parse_staff,
+    staff_periods,
+    staff_versions,
+)
+from millrace.session import scratch_path, staged
 from millrace.sources.tables import current_lines, read_table
 from millrace.streaming.ingest import landed_months
 from millrace.streaming.snapshots import commit, latest_before, snapshot_path
@@ -60,6 +69,26 @@ def staff_history_table(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_staff_history(spark, table)
 
 
+def payroll_by_month(periods: DataFrame) -> DataFrame:
+    """month, title, employees, with_salary, total_salary at the end of every month from the first to the
+    last change of any employee. A month without changes repeats the one before it."""
+    begins = F.trunc("valid_from", "month")
+    # The last month of the whole history; a current employee is still there.
+    last = F.lit(periods.agg(F.max(begins)).first()[0]).cast("date")
+    ends = F.coalesce(F.add_months(F.trunc("valid_to", "month"), -1), last)
+    held = periods.select(begins.alias("begins"), ends.alias("ends"), clean_title().alias("title"), clean_salary().alias("pay"))
+    months = held.where("begins <= ends").withColumn("month", F.explode(F.expr("sequence(begins, ends, INTERVAL 1 MONTH)")))
+    return months.groupBy("month", "title").agg(
+        F.count(F.lit(1)).alias("employees"), F.count("pay").alias("with_salary"), F.sum("pay").alias("total_salary")
+    )
+
+
+def monthly_payroll(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Head count and salary bill for each month end and job title."""
+    periods = staff_periods(staff_versions(read_table(spark, tables_dir, "staff_lines")))
+    return payroll_by_month(staged(periods, "staff_periods"))
+
+
 STAFF_HISTORY_TABLE_SQL = f"""
 WITH r AS ({STAFF_ROWS_SQL}),
 v AS (SELECT * FROM r WHERE eid IS NOT NULL
@@ -71,3 +100,12 @@ SELECT eid, name, salary, destignation, landed_at AS valid_from,
        lead(landed_at) OVER (PARTITION BY eid ORDER BY landed_at) AS valid_to
 FROM s
 """
+
+MONTHLY_PAYROLL_SQL = f"""
+WITH h AS ({STAFF_HISTORY_TABLE_SQL}),
+m AS (SELECT unnest(generate_series(date_trunc('month', min(valid_from)), max(valid_from), INTERVAL 1 MONTH))::DATE AS month FROM h),
+p AS (SELECT m.month, lower(regexp_replace(trim(destignation), ' +', ' ', 'g')) AS title, replace(trim(salary), ',', '') AS s
+      FROM m JOIN h ON valid_from < m.month + INTERVAL 1 MONTH AND (valid_to IS NULL OR valid_to >= m.month + INTERVAL 1 MONTH)),
+n AS (SELECT month, title, CASE WHEN regexp_full_match(s, '[0-9]+(\\.[0-9]+)?') THEN TRY_CAST(s AS DOUBLE) END AS pay FROM p)
+SELECT month, title, count(*)::BIGINT AS employees, count(pay)::BIGINT AS with_salary, sum(pay) AS total_salary FROM n GROUP BY month, title
+"""
