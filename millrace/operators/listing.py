@@ -148,8 +148,9 @@ def tree_pair(entries: DataFrame, source_root: str, target_root: str) -> DataFra
 def sync_plan(entries: DataFrame, source_root: str, target_root: str) -> DataFrame:
     """rel_path, is_dir, action, bytes: what a copy of ``source_root`` onto ``target_root`` must do.
 
-    copy (new file), mkdir (new directory), delete (only in the target), update (file whose
-    length or checksum differs), skip (same, or a directory in both).
+    copy (new file), mkdir (new directory, or one where the target has a file), delete (only in the
+    target), update (file whose length or checksum differs, or one where the target has a
+    directory), skip (same, or a directory in both).
     """
     p = tree_pair(entries, source_root, target_root)
     in_s, in_t = F.col("s_is_dir").isNotNull(), F.col("t_is_dir").isNotNull()
@@ -157,11 +158,10 @@ def sync_plan(entries: DataFrame, source_root: str, target_root: str) -> DataFra
         F.col("s_checksum").isNull() | F.col("t_checksum").isNull() | (F.col("s_checksum") == F.col("t_checksum"))
     )
     action = (
-        F.when(in_s & ~in_t & F.col("s_is_dir"), "mkdir")
-        .when(in_s & ~in_t, "copy")
-        .when(~in_s, "delete")
-        .when(F.col("s_is_dir"), "skip")
-        .when(same_file, "skip")
+        F.when(~in_s, "delete")
+        .when(F.col("s_is_dir"), F.when(in_t & F.col("t_is_dir"), "skip").otherwise("mkdir"))
+        .when(~in_t, "copy")
+        .when(~F.col("t_is_dir") & same_file, "skip")
         .otherwise("update")
     )
     planned = p.select(
@@ -282,9 +282,8 @@ p AS (SELECT coalesce(s.rel_path, t.rel_path) AS rel_path, s.is_dir AS s_dir, t.
 DATASET_SYNC_JOB_SQL = (
     _PAIR
     + """, a AS (SELECT rel_path, coalesce(s_dir, t_dir) AS is_dir, s_len, t_len,
-       CASE WHEN t_dir IS NULL AND s_dir THEN 'mkdir' WHEN t_dir IS NULL THEN 'copy' WHEN s_dir IS NULL THEN 'delete'
-            WHEN s_dir THEN 'skip'
-            WHEN s_len = t_len AND (s_ck IS NULL OR t_ck IS NULL OR s_ck = t_ck) THEN 'skip' ELSE 'update' END AS action FROM p)
+       CASE WHEN s_dir IS NULL THEN 'delete' WHEN s_dir AND t_dir THEN 'skip' WHEN s_dir THEN 'mkdir' WHEN t_dir IS NULL THEN 'copy'
+            WHEN NOT t_dir AND s_len = t_len AND (s_ck IS NULL OR t_ck IS NULL OR s_ck = t_ck) THEN 'skip' ELSE 'update' END AS action FROM p)
 SELECT rel_path, is_dir, action,
        (CASE WHEN action IN ('copy', 'update') THEN s_len WHEN action = 'delete' THEN t_len ELSE 0 END)::BIGINT AS bytes
 FROM a

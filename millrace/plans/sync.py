@@ -13,13 +13,14 @@ from __future__ import annotations
 
 import hashlib
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyarrow.fs import FileType
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from millrace.operators.listing import sync_plan
+from millrace.operators.listing import deal_by_size, sync_plan
 from millrace.session import scratch_path, ship_package
 from millrace.sources.files import filesystem_for, list_tree
 
@@ -87,39 +88,62 @@ def plan_tree_sync(spark: SparkSession, source_root: str, target_root: str) -> D
 
 
 def _set_aside(root: str, kept: str, rel: str) -> None:
-    """Moves an entry of ``root`` to the same place under ``kept``; one that is gone is left alone."""
+    """Moves an entry of ``root`` to the same place under ``kept``.
+
+    An entry that is gone is left alone, and so is one whose place is taken: a first try of the same task
+    has moved the old version there, and what lies in ``root`` now is the new one.
+    """
     fs, path = filesystem_for(root + rel)
-    if fs.get_file_info(path).type.name != "NotFound":
-        _, place = filesystem_for(kept + rel)
+    _, place = filesystem_for(kept + rel)
+    found, taken = (i.type != FileType.NotFound for i in fs.get_file_info([path, place]))
+    if found and not taken:
         fs.create_dir(place.rsplit("/", 1)[0], recursive=True)
         fs.move(path, place)
 
 
+def _copy_file(source: str, target: str, replace: Callable[[], None]) -> None:
+    """Copies a file under a temporary name, calls ``replace`` to clear its place, and moves it there.
+
+    The temporary file is removed if any of this fails.
+    """
+    src_fs, src = filesystem_for(source)
+    dst_fs, dst = filesystem_for(target)
+    parent = dst.rsplit("/", 1)[0]
+    dst_fs.create_dir(parent, recursive=True)
+    tmp = f"{parent}/.sync-{uuid.uuid4().hex}.tmp"
+    try:
+        with src_fs.open_input_stream(src) as fin, dst_fs.open_output_stream(tmp) as fout:
+            while block := fin.read(1 << 22):
+                fout.write(block)
+        replace()
+        dst_fs.move(tmp, dst)
+    except Exception:
+        if dst_fs.get_file_info(tmp).type != FileType.NotFound:
+            dst_fs.delete_file(tmp)
+        raise
+
+
 def _apply_rows(source_root: str, target_root: str, kept: str):
+    def apply(rel: str, action: str) -> None:
+        fs, path = filesystem_for(target_root + rel)
+        if action == "make way":
+            if fs.get_file_info(path).type == FileType.File:
+                _set_aside(target_root, kept, rel)
+        elif action == "mkdir":
+            fs.create_dir(path, recursive=True)
+        elif action == "copy":
+            _copy_file(source_root + rel, target_root + rel, lambda: None)
+        elif action == "update":
+            _copy_file(source_root + rel, target_root + rel, lambda: _set_aside(target_root, kept, rel))
+        elif action == "delete":
+            _set_aside(target_root, kept, rel)
+
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for pdf in batches:
             out = []
-            for rel, action in zip(pdf["rel_path"], pdf["action"]):
-                dst_fs, dst = filesystem_for(target_root + rel)
+            for rel, action in zip(pdf["rel_path"], pdf["action"], strict=True):
                 try:
-                    if action == "mkdir":
-                        dst_fs.create_dir(dst, recursive=True)
-                    elif action in ("copy", "update"):
-                        src_fs, src = filesystem_for(source_root + rel)
-                        parent = dst.rsplit("/", 1)[0]
-                        dst_fs.create_dir(parent, recursive=True)
-                        tmp = f"{parent}/.sync-{uuid.uuid4().hex}.tmp"
-                        with src_fs.open_input_stream(src) as fin, dst_fs.open_output_stream(tmp) as fout:
-                            while True:
-                                block = fin.read(1 << 22)
-                                if not block:
-                                    break
-                                fout.write(block)
-                        if action == "update":
-                            _set_aside(target_root, kept, rel)
-                        dst_fs.move(tmp, dst)
-                    elif action == "delete":
-                        _set_aside(target_root, kept, rel)
+                    apply(rel, action)
                     out.append((rel, action, True, None))
                 except Exception as exc:  # reported per file; the rest of the plan still runs
                     out.append((rel, action, False, f"{type(exc).__name__}: {exc}"))
@@ -140,6 +164,9 @@ def apply_sync_plan(
     """Apply a materialised plan: directories, then copies and updates in parallel, then (if
     enabled, and if all of these succeeded) clear away the target's extra entries.
 
+    Files are dealt to ``tasks`` (as many as shuffle partitions unless given) by their size, so that each
+    task copies about the same amount.
+
     What is replaced or cleared away is moved to a new folder beside the target, named after it with
     ``.replaced-`` and a random ending. Returns one result row per applied entry, already written out.
     """
@@ -149,12 +176,15 @@ def apply_sync_plan(
     n = tasks or int(spark.conf.get("spark.sql.shuffle.partitions"))
     results = scratch_path(spark, "sync_result")
 
-    def run(rows: DataFrame, step: str) -> None:
-        spread = rows.select("rel_path", "action").repartition(n, F.xxhash64("rel_path"))
-        spread.mapInPandas(_apply_rows(s, t, kept), RESULT_SCHEMA).write.parquet(f"{results}/step={step}")
+    def run(rows: DataFrame, step: str, task: Column | None = None) -> None:
+        spread = rows.repartitionById(n, F.pmod(F.xxhash64("rel_path"), F.lit(n)).cast("int") if task is None else task)
+        spread.select("rel_path", "action").mapInPandas(_apply_rows(s, t, kept), RESULT_SCHEMA).write.parquet(f"{results}/step={step}")
 
-    run(plan.where(F.col("action") == "mkdir"), "1_mkdir")
-    run(plan.where(F.col("action").isin("copy", "update")), "2_copy")
+    folders = plan.where(F.col("action") == "mkdir")
+    run(folders.withColumn("action", F.lit("make way")), "0_way")
+    run(folders, "1_mkdir")
+    files = plan.where(F.col("action").isin("copy", "update"))
+    run(deal_by_size(files, "rel_path", "bytes", n), "2_copy", F.col("task") - 1)
     done = spark.read.schema(f"{RESULT_SCHEMA}, step STRING").parquet(results)
     if delete and done.where(~F.col("done")).isEmpty():
         extra = plan.where(F.col("action") == "delete").select("rel_path", "action")
