@@ -62,7 +62,7 @@ def key_value(line: Column | str, separator: str = "\t") -> tuple[Column, Column
 _QUOTED = r'"(?:[^"]++|"")*+"'
 _UNQUOTED = r'(?:[^",][^,]*+)?'
 _CSV_FIELD = f"(?:{_QUOTED}|{_UNQUOTED})"
-CSV_LINE = f"^{_CSV_FIELD}(?:,{_CSV_FIELD})*+$"
+CSV_LINE = rf"^{_CSV_FIELD}(?:,{_CSV_FIELD})*+\z"
 # Each field starts at the line start or right after a comma; the comma is looked behind, not
 # consumed, so an empty field is never skipped.
 CSV_FIELD_EXTRACT = f'(?:^|(?<=,))({_QUOTED}|[^,]*+)'
@@ -71,7 +71,8 @@ CSV_FIELD_EXTRACT = f'(?:^|(?<=,))({_QUOTED}|[^,]*+)'
 def csv_fields(line: Column | str) -> Column:
     """Fields of a well-formed quoted CSV line with quotes removed and "" unescaped.
 
-    NULL when the line is not well-formed (an unclosed quote or text after a closing quote).
+    NULL when the line is not well-formed (an unclosed quote or text after a closing quote, a carriage
+    return included).
     A quoted empty field gives an empty string.
     """
     l = _col(line)

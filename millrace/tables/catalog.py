@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from millrace.session import session_conf, unique_name
+from millrace.session import remove_new_folder, scratch_path, session_conf, unique_name
 
 # Options of a Hive-style text table that round-trips every string exactly: no trimming,
 # \N for NULL, RFC quoting only when a value needs it.
@@ -148,6 +148,37 @@ def insert_partitions(
         spark.catalog.dropTempView(view)
 
 
+def clear_partition(spark: SparkSession, table: str, values: dict) -> None:
+    """Removes the rows of one partition, given by all of its values, from a table."""
+    spec = ", ".join(f"{c} = {sql_literal(v if v is None else str(v))}" for c, v in values.items())
+    kept = [c for c in spark.table(table).columns if c not in values]
+    with session_conf(spark, **{"spark.sql.sources.partitionOverwriteMode": "static"}):
+        spark.sql(f"INSERT OVERWRITE TABLE {table} PARTITION ({spec}) SELECT {', '.join(kept)} FROM {table} WHERE false")
+
+
+def replace_table(df: DataFrame, table: str) -> None:
+    """Replaces the whole content of ``table`` by ``df``, columns matched by position, in one switch.
+
+    The new rows go to a folder of their own, and the table is pointed there once all are written. If
+    writing fails, that folder is removed and readers still find the old rows. The folder of the old
+    rows is left to those who are still reading it. Partitioned tables are not supported.
+    """
+    spark = df.sparkSession
+    spark.table(table)  # fails here if there is none
+    new = unique_name("replacement")
+    folder = scratch_path(spark, new)
+    spark.sql(f"CREATE TABLE {new} LIKE {table} LOCATION {sql_literal(folder)}")
+    try:
+        insert_rows(df, new)
+    except Exception:
+        remove_new_folder(spark, folder)
+        raise
+    finally:
+        spark.sql(f"DROP TABLE {new}")
+    spark.sql(f"ALTER TABLE {table} SET LOCATION {sql_literal(folder)}")
+    spark.catalog.refreshTable(table)
+
+
 def write_bucketed(df: DataFrame, table: str, column: str, buckets: int) -> None:
     """Insert into a table clustered by ``column`` so that each bucket gets at most one file.
 

@@ -27,10 +27,11 @@ from millrace.tables.catalog import (
     create_text_table,
     insert_partitions,
     insert_rows,
-    partition_stats,
     read_table_files,
+    replace_table,
     write_bucketed,
 )
+from millrace.tables.statistics import partition_sizes, record_statistics, recorded_statistics, written_files
 
 STAFF_COMMENT = "Employee details"
 # Rows one writer task takes for a single partition value before the value is split over tasks.
@@ -109,7 +110,7 @@ def district_insert_overwrite(spark: SparkSession, tables_dir: str) -> DataFrame
     insert_rows(source.select("id", "name"), table)
     # Position, not name, decides the target column: the aliases below are deliberately unrelated.
     current = source.where(F.col("status") == "current").select(F.col("id").alias("a"), F.col("name").alias("b"))
-    insert_rows(current, table, overwrite=True)
+    replace_table(current, table)
     return spark.table(table)
 
 
@@ -121,10 +122,21 @@ def name_partitioned_table(spark: SparkSession, source: DataFrame) -> tuple[str,
     table = unique_name("districts_by_name")
     location = scratch_path(spark, table)
     create_table(spark, table, NAME_PARTITIONED_SCHEMA, location, partitioned_by=("name",))
-    rows = spread_hot_keys(staged(source.select("country", "status", "id", "name"), "named_districts"), ["name"], ROWS_PER_WRITER)
+    insert_named_districts(spark, source, table, location, "load")
+    return table, location
+
+
+def insert_named_districts(spark: SparkSession, source: DataFrame, table: str, location: str, write: str) -> None:
+    """Replaces the partitions of the names in ``source`` and records their rows, sizes and files."""
+    named = source.select("country", "status", "id", F.nullif("name", F.lit("")).alias("name"))  # an empty name is no folder name
+    named = staged(named, "named_districts")
+    rows = spread_hot_keys(named, ["name"], ROWS_PER_WRITER)
     rows = rows.repartition(writer_tasks(spark), "name", "_salt").drop("_salt")
     insert_partitions(spark, rows, table, ("name",), strict=False, location=location)
-    return table, location
+    sizes = partition_sizes(named, "name", ["country", "status", "id"])
+    files = written_files(read_table_files(spark, location, NAME_PARTITIONED_SCHEMA), "name").withColumnRenamed("name", "folder")
+    figures = sizes.join(files, F.col("name").eqNullSafe(F.col("folder"))).drop("folder")
+    record_statistics(figures, location, write)
 
 
 def writer_tasks(spark: SparkSession) -> int:
@@ -145,9 +157,7 @@ def district_partitioned_insert(spark: SparkSession, tables_dir: str) -> DataFra
 def district_partition_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Files, rows, raw and stored bytes per partition of the name-partitioned district table."""
     _, location = name_partitioned_table(spark, district_rows(spark, tables_dir))
-    stored = read_table_files(spark, location, NAME_PARTITIONED_SCHEMA)
-    stats = partition_stats(stored, "name", ["country", "status", "id"])
-    return stats.select("name", "num_files", "num_rows", "raw_bytes", "stored_bytes")
+    return recorded_statistics(spark, location, "name", "STRING").select("name", "num_files", "num_rows", "raw_bytes", "stored_bytes")
 
 
 def strict_partition_insert(spark: SparkSession, tables_dir: str, country: str = "Aldoria") -> DataFrame:
