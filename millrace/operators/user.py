@@ -10,6 +10,7 @@ These are the only operators that execute user Python, always over Arrow batches
   and again after it; it may run any number of times without changing the result.
 * ``map_reduce``: mapper, optional combiner and optional reducer chained lazily; without a
   reducer the job is map-only and has no shuffle.
+* ``register_aggregate``: an aggregate function with a mergeable state, called from SQL.
 
 A mapper is a DataFrame transformation, so a mapper written with built-in Column functions
 stays in the JVM; wrap a Python record function with ``flat_map`` to use it as a mapper.
@@ -18,11 +19,15 @@ stays in the JVM; wrap a Python record function with ``flat_map`` to use it as a
 from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Iterator
-from typing import Any
+from typing import Any, NamedTuple
 
+import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.pandas.functions import ArrowUDFType
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -200,3 +205,84 @@ def top_rows_reducer(order: list[tuple[str, bool]], n: int, columns: list[str])
     return reduce
 
 
+class Aggregate(NamedTuple):
+    """A user's aggregate function with a state that can be merged.
+
+    ``state`` turns some of a group's values into a row of type ``state_type``, ``merge`` turns several such
+    rows into one, and ``result`` turns the last one into a value of type ``result_type``. Values and states
+    come as Arrow arrays. Merged in any split and order, the states must give the same result.
+    """
+
+    state_type: str
+    result_type: str
+    state: Callable[[pa.Array], dict[str, Any]]
+    merge: Callable[[pa.StructArray], dict[str, Any]]
+    result: Callable[[dict[str, Any]], Any]
+
+
+def register_aggregate(spark: SparkSession, name: str, aggregate: Aggregate) -> None:
+    """Makes a user's aggregate callable from SQL.
+
+    ``name(value)`` works with GROUP BY like a built-in function, but has all values of a group in one
+    task's memory. For groups of any size, ``name_state(value)`` aggregates pieces of them;
+    ``name_merged(state)`` and ``name_values(state)`` give the result of all pieces and their number of
+    non-null values. ``group_in_pieces`` writes such a statement.
+    """
+
+    def whole(values: pa.Array) -> Any:
+        return aggregate.result(aggregate.state(values))
+
+    def state(values: pa.Array) -> Any:
+        return {"n": len(values) - values.null_count, "state": aggregate.state(values)}
+
+    def merged(states: pa.Array) -> Any:
+        return aggregate.result(aggregate.merge(states.field("state")))
+
+    def count(states: pa.Array) -> Any:
+        return pc.sum(states.field("n")).as_py()
+
+    ship_package(spark)
+    kinds = {whole: aggregate.result_type, state: f"struct<n bigint, state {aggregate.state_type}>", merged: aggregate.result_type, count: "bigint"}
+    for suffix, fn in (("", whole), ("_state", state), ("_merged", merged), ("_values", count)):
+        spark.udf.register(name + suffix, F.arrow_udf(fn, kinds[fn], ArrowUDFType.GROUPED_AGG))
+
+
+def group_in_pieces(function: str, value: str, key: str, table: str, piece_rows: int = 100_000) -> str:
+    """A SQL statement for ``key``, ``n`` (its non-null values) and ``result``, the registered aggregate of them.
+
+    Neighbouring rows form pieces of ``piece_rows`` at most, which are aggregated first, wherever a key's
+    rows lie. So no task holds more than one piece and the small states of a key.
+    """
+    return f"""
+    SELECT {key}, {function}_values(state) AS n, {function}_merged(state) AS result FROM (
+        SELECT {key}, {function}_state({value}) AS state
+        FROM (SELECT {key}, {value}, monotonically_increasing_id() DIV {piece_rows} AS piece FROM {table})
+        GROUP BY {key}, piece)
+    GROUP BY {key}
+    """
+
+
+def _spread_state(values: pa.Array) -> dict[str, Any]:
+    found = np.asarray(values.drop_null(), float)
+    mean = float(found[0] + (found - found[0]).mean()) if len(found) else 0.0
+    return {"n": len(found), "mean": mean, "squares": float(((found - mean) ** 2).sum())}
+
+
+def _spread_merge(states: pa.StructArray) -> dict[str, Any]:
+    n, mean, squares = (np.asarray(states.field(name), float) for name in ("n", "mean", "squares"))
+    mean, squares, n = mean[n > 0], squares[n > 0], n[n > 0]
+    if not len(n):
+        return {"n": 0, "mean": 0.0, "squares": 0.0}
+    away = mean - mean[0]  # exactly 0 if all means are equal
+    middle = float((n * away).sum() / n.sum())
+    return {"n": int(n.sum()), "mean": float(mean[0] + middle), "squares": float((squares + n * (away - middle) ** 2).sum())}
+
+
+#: The population standard deviation: NULL without values, exactly 0 if all are equal.
+SPREAD = Aggregate(
+    "struct<n bigint, mean double, squares double>",
+    "double",
+    _spread_state,
+    _spread_merge,
+    lambda state: (state["squares"] / state["n"]) ** 0.5 if state["n"] else None,
+)

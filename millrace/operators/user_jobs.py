@@ -6,14 +6,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from millrace.operators.user import (
+    SPREAD,
     flat_map,
+    group_in_pieces,
     map_reduce,
+    register_aggregate,
     sum_fold,
     top_rows_fold,
     top_rows_reducer,
 )
 from millrace.operators.weather import FIXED_WIDTH_SCAN_SQL, fixed_width_scan, weather_lines
 from millrace.operators.words import WORD_COUNT_SQL, WORD_TOKENS_SQL, word_file_lines, words
+from millrace.session import unique_name
 from millrace.sources.tables import current_lines_sql
 
 # The record function of the classic temperature job: a fixed-width line in, (year, temperature)
@@ -84,6 +88,19 @@ def user_map_reduce(spark: SparkSession, tables_dir: str) -> DataFrame:
     return map_reduce(word_file_lines(spark, tables_dir), mapper=lambda df: word_ones(df, "one", "int"))
 
 
+def user_sql_aggregate(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Readings and the spread of their temperatures for each station, by a user's aggregate in SQL."""
+    view = unique_name("readings")
+    fixed_width_scan(spark, tables_dir).select("station", "temperature").createOrReplaceTempView(view)
+    register_aggregate(spark, "spread", SPREAD)
+    found = spark.sql(group_in_pieces("spread", "temperature", "station", view))
+    return found.select("station", F.col("n").alias("readings"), F.col("result").alias("spread"))
+
+
+USER_SQL_AGGREGATE_SQL = f"""
+SELECT station, count(temperature)::BIGINT AS readings, stddev_pop(temperature) AS spread FROM ({FIXED_WIDTH_SCAN_SQL}) GROUP BY station
+"""
+
 USER_FLAT_MAP_SQL = f"""
 SELECT file_path, line_offset, TRY_CAST(substr(line, 7, 4) AS INT) AS year, TRY_CAST(substr(line, 19, 5) AS INT) AS temperature
 FROM ({current_lines_sql('weather_lines')})

@@ -40,11 +40,14 @@ def shard_of(key: Column | str, shards: int) -> Column:
     return F.pmod(F.hash(k), F.lit(shards)).cast("int")
 
 
-def write_shards(df: DataFrame, key: str, value: str, path: str, shards: int, mode: str = "errorifexists") -> None:
+def write_shards(
+    df: DataFrame, key: str, value: str, path: str, shards: int, mode: str = "errorifexists", shard: Column | None = None
+) -> None:
     """'key<TAB>value' text in one folder per non-empty shard, each key in exactly one shard and
-    ascending inside it. An empty shard gets no folder and no file."""
-    tagged = df.withColumn("shard", shard_of(key, shards))
-    laid_out = tagged.repartition(shards, "shard").sortWithinPartitions("shard", key)
+    ascending inside it. An empty shard gets no folder and no file. ``shard`` chooses a row's shard
+    (0..n-1); without it a hash of the key does."""
+    tagged = df.withColumn("shard", shard_of(key, shards) if shard is None else shard)
+    laid_out = tagged.repartitionById(shards, "shard").sortWithinPartitions("shard", key)
     laid_out.select(kv_line(key, value).alias("value"), "shard").write.mode(mode).partitionBy("shard").option(
         "lineSep", "\n"
     ).text(path)

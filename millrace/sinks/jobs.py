@@ -6,9 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from millrace.functions.parse import is_weather_reading, weather_year
+from millrace.operators.keyvalue import split_key_value, sum_by_key
 from millrace.operators.words import word_count, word_file_lines
-from millrace.session import scratch_path
+from millrace.session import scratch_path, staged
 from millrace.sinks.exports import compact_lines, read_compacted, read_shards, write_dataset, write_routed, write_shards
+from millrace.sinks.ranges import choose_ranges, export_by_range, save_ranges
 from millrace.sinks.text import read_text_lines, write_kv_text
 from millrace.sources.tables import read_current_lines
 
@@ -41,6 +43,19 @@ def sharded_export(spark: SparkSession, tables_dir: str, shards: int = 8) -> Dat
     return read_shards(spark, out, "word", "cnt")
 
 
+def range_export(spark: SparkSession, tables_dir: str, ranges: int = 8) -> DataFrame:
+    """The word count exported by key ranges of equal size, then the totals of earlier runs by the same ranges."""
+    base = scratch_path(spark, "ranges")
+    counts = staged(word_count(spark, tables_dir).select(F.col("word").alias("key"), F.col("cnt").alias("total")), "words_to_export")
+    totals = sum_by_key(split_key_value(read_current_lines(spark, tables_dir, "kv_lines"))).select("key", "total")
+    save_ranges(choose_ranges(counts, "key", ranges), f"{base}/ranges")
+    exports = []
+    for name, rows in (("words", counts), ("runs", totals)):
+        export_by_range(rows, "key", "total", f"{base}/{name}", f"{base}/ranges")
+        exports.append(read_shards(spark, f"{base}/{name}", "key", "total").select(F.lit(name).alias("export"), "shard", "key", "total"))
+    return exports[0].unionByName(exports[1])
+
+
 def decade_route():
     """Route of a weather line: 'decade=D' for a valid layout (missing readings included), else 'bad'."""
     decade = (F.floor(weather_year("line") / 10) * 10).cast("int").cast("string")

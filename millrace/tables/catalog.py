@@ -151,9 +151,9 @@ def insert_partitions(
 def clear_partition(spark: SparkSession, table: str, values: dict) -> None:
     """Removes the rows of one partition, given by all of its values, from a table."""
     spec = ", ".join(f"{c} = {sql_literal(v if v is None else str(v))}" for c, v in values.items())
-    kept = [c for c in spark.table(table).columns if c not in values]
+    nothing = ", ".join(f"CAST(NULL AS {f.dataType.simpleString()})" for f in spark.table(table).schema if f.name not in values)
     with session_conf(spark, **{"spark.sql.sources.partitionOverwriteMode": "static"}):
-        spark.sql(f"INSERT OVERWRITE TABLE {table} PARTITION ({spec}) SELECT {', '.join(kept)} FROM {table} WHERE false")
+        spark.sql(f"INSERT OVERWRITE TABLE {table} PARTITION ({spec}) SELECT {nothing} WHERE false")
 
 
 def replace_table(df: DataFrame, table: str) -> None:
