@@ -5,7 +5,7 @@ Merging them is the classic sum-by-key reduce; the other queries check their lay
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from millrace.functions.ordering import with_position
@@ -32,23 +32,28 @@ def with_valid_values(kv: DataFrame) -> DataFrame:
     return kv.withColumn("number", strict_long("value", MINUS_DIGITS))
 
 
+def exact_total(number: str = "number") -> Column:
+    """The sum of a BIGINT column, NULL if it doesn't fit in BIGINT. It is exact on the way, so values that
+    cancel each other out do no harm, and one huge key doesn't fail the others."""
+    return F.sum(F.col(number).cast("decimal(38,0)")).try_cast("bigint")
+
+
 def sum_by_key(kv: DataFrame) -> DataFrame:
     """key, total, lines: the sum and count of valid values per key (keys with none are left out)."""
     valid = with_valid_values(kv).where(F.col("number").isNotNull())
-    return valid.groupBy("key").agg(
-        F.sum("number").cast("long").alias("total"), F.count(F.lit(1)).alias("lines")
-    )
+    return valid.groupBy("key").agg(exact_total().alias("total"), F.count(F.lit(1)).alias("lines"))
 
 
 def group_values(df: DataFrame, key: str, value: str, name: str = "values") -> DataFrame:
     """Each key with the ascending list of all its values, repeats kept, and the list's length.
 
-    The list is the result, so it is gathered per key; values are combined per partition
-    first, so only the partial lists cross the shuffle.
+    Equal values are counted first, so each crosses the shuffle once however often it occurs; the list,
+    which is the result, is written out at the very end.
     """
-    return df.groupBy(key).agg(
-        F.array_sort(F.collect_list(value)).alias(name), F.count(F.lit(1)).alias("n_values")
-    )
+    counted = df.where(F.col(value).isNotNull()).groupBy(key, value).agg(F.count(F.lit(1)).alias("n"))
+    lists = counted.groupBy(key).agg(F.array_sort(F.collect_list(F.struct(F.col(value).alias("v"), "n"))).alias("p"), F.sum("n").alias("n_values"))
+    repeated = F.flatten(F.transform("p", lambda p: F.array_repeat(p["v"], p["n"].cast("int"))))
+    return lists.select(key, repeated.alias(name), "n_values")
 
 
 def job_output_merge(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -65,7 +70,7 @@ def stage_totals(lines: DataFrame) -> DataFrame:
     spark = lines.sparkSession
     path = scratch_path(spark, "key_totals")
     with_valid_values(split_key_value(lines)).groupBy("key").agg(
-        F.sum("number").alias("total"),
+        exact_total().alias("total"),
         F.count("number").alias("lines"),
         F.count_if(F.col("number").isNull()).alias("invalid"),
     ).write.parquet(path)
@@ -73,9 +78,12 @@ def stage_totals(lines: DataFrame) -> DataFrame:
 
 
 def write_totals(totals: DataFrame, output_dir: str) -> dict[str, int]:
-    """Write 'key<TAB>total' text sorted by key and return the run's counters."""
-    write_kv_text(totals.where("lines > 0"), "key", "total", output_dir)
-    return {"invalid_lines": int(totals.agg(F.sum("invalid")).first()[0] or 0)}
+    """Write 'key<TAB>total' text sorted by key and return the run's counters.
+
+    Keys whose total is beyond BIGINT are counted, not written."""
+    write_kv_text(totals.where("total IS NOT NULL"), "key", "total", output_dir)
+    invalid, beyond = totals.agg(F.sum("invalid"), F.count_if(F.expr("lines > 0 AND total IS NULL"))).first()
+    return {"invalid_lines": int(invalid or 0), "keys_beyond_bigint": int(beyond)}
 
 
 def run_job_output_merge(lines: DataFrame, output_dir: str, rejects_dir: str | None = None) -> dict[str, int]:
@@ -101,7 +109,7 @@ def run_changes(lines: DataFrame) -> DataFrame:
     kv = lines.select(base_name(parent_path("file_path")).alias("run"), "landed_at", key.alias("key"), value.alias("value"))
     path = scratch_path(spark, "run_totals")
     with_valid_values(kv).groupBy("run", "key").agg(
-        F.sum("number").alias("total"), F.min("landed_at").alias("first_landed")
+        exact_total().alias("total"), F.min("landed_at").alias("first_landed")
     ).write.parquet(path)
     totals = spark.read.parquet(path)
     runs = with_position(totals.groupBy("run").agg(F.min("first_landed").alias("first_landed")), ["first_landed", "run"])

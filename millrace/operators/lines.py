@@ -18,6 +18,7 @@ from millrace.functions.text import (
     is_visible_path,
     utf8_length,
 )
+from millrace.session import broadcast_if_small, staged
 from millrace.sources.tables import (
     LINE_TABLES,
     current_lines,
@@ -135,15 +136,17 @@ def whole_files(lines: DataFrame, limit: int = WHOLE_FILE_LIMIT) -> DataFrame:
     """One row per file: content (lines in offset order joined by LF), lines and bytes.
 
     Sizes are summed first with a combinable aggregate; only files within ``limit`` bytes are
-    gathered into one row, so a very large file never has to fit in one task's memory.
+    gathered into one row, so a very large file never has to fit in one task's memory. The few larger
+    ones are known by then and dropped before their lines are shuffled.
     """
     sizes = lines.groupBy("file_path").agg(
         F.count(F.lit(1)).alias("lines"),
         (F.sum(utf8_length("line")) + F.count(F.lit(1)) - 1).cast("long").alias("bytes"),
     )
-    small = sizes.where(F.col("bytes") <= limit).select("file_path")
+    sizes = staged(sizes, "file_sizes")
+    large = broadcast_if_small(sizes.where(F.col("bytes") > limit).select("file_path"))
     gathered = (
-        lines.join(small, "file_path", "left_semi")
+        lines.join(large, "file_path", "left_anti")
         .groupBy("file_path")
         .agg(F.array_sort(F.collect_list(F.struct("line_offset", "line"))).alias("parts"))
         .select("file_path", F.array_join(F.transform("parts", lambda p: p["line"]), "\n").alias("content"))

@@ -1,8 +1,8 @@
 """Committed snapshot folders: ``<table>/snapshot=<id>/`` plus a commit marker written last.
 
-A merge for batch N reads the latest committed snapshot before N and writes snapshot N, so
-replaying batch N after a failure rewrites the same snapshot from the same input. Readers only
-see snapshots whose marker exists.
+Snapshots are numbered in the order in which batches arrive. A merge reads the latest committed one and
+writes the next; merging a batch again changes nothing, so one that is replayed after a failure does
+no harm. Readers only see snapshots whose marker exists.
 """
 
 from __future__ import annotations
@@ -34,10 +34,9 @@ def committed_snapshots(spark: SparkSession, table_path: str) -> list[int]:
     return sorted(ids)
 
 
-def latest_before(spark: SparkSession, table_path: str, batch_id: int | None = None) -> int | None:
-    """The latest committed snapshot id below ``batch_id`` (or overall), None if there is none."""
-    ids = [i for i in committed_snapshots(spark, table_path) if batch_id is None or i < batch_id]
-    return ids[-1] if ids else None
+def latest_snapshot(spark: SparkSession, table_path: str) -> int:
+    """The latest committed snapshot's number, 0 if there is none."""
+    return max(committed_snapshots(spark, table_path), default=0)
 
 
 def snapshot_path(table_path: str, snapshot_id: int) -> str:

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from millrace.operators.staff import staff_versions
-from millrace.streaming.snapshots import commit, latest_before, snapshot_path
+from millrace.streaming.snapshots import commit, latest_snapshot, snapshot_path
 
 CURRENT_SCHEMA = (
     "eid INT, name STRING, salary STRING, destignation STRING, updated_at TIMESTAMP_NTZ, versions BIGINT, "
@@ -24,20 +24,20 @@ SEEN_SCHEMA = "eid INT, file_path STRING, line_offset BIGINT"
 VERSION_COLUMNS = ["eid", "landed_at", "file_path", "line_offset", "name", "salary", "destignation"]
 
 
-def _previous(spark: SparkSession, table_path: str, batch_id: int) -> tuple[DataFrame, DataFrame]:
-    prev = latest_before(spark, table_path, batch_id)
-    if prev is None:
+def _snapshot(spark: SparkSession, table_path: str, number: int) -> tuple[DataFrame, DataFrame]:
+    if not number:
         return spark.createDataFrame([], CURRENT_SCHEMA), spark.createDataFrame([], SEEN_SCHEMA)
-    base = snapshot_path(table_path, prev)
+    base = snapshot_path(table_path, number)
     return (
         spark.read.schema(CURRENT_SCHEMA).parquet(f"{base}/current"),
         spark.read.schema(SEEN_SCHEMA).parquet(f"{base}/seen"),
     )
 
 
-def merge_staff_batch(spark: SparkSession, table_path: str, lines: DataFrame, batch_id: int) -> None:
-    """Merge one batch of landed staff lines into the table as snapshot ``batch_id``."""
-    current, seen = _previous(spark, table_path, batch_id)
+def merge_staff_batch(spark: SparkSession, table_path: str, lines: DataFrame) -> None:
+    """Merge one batch of landed staff lines into the table as its next snapshot."""
+    latest = latest_snapshot(spark, table_path)
+    current, seen = _snapshot(spark, table_path, latest)
     batch = staff_versions(lines).select(*VERSION_COLUMNS)
     all_seen = seen.unionByName(batch.select("eid", "file_path", "line_offset")).distinct()
     versions = all_seen.groupBy("eid").agg(F.count(F.lit(1)).alias("versions"))
@@ -63,18 +63,15 @@ def merge_staff_batch(spark: SparkSession, table_path: str, lines: DataFrame, ba
         F.col("w.file_path").alias("src_file"),
         F.col("w.line_offset").alias("src_offset"),
     )
-    base = snapshot_path(table_path, batch_id)
+    base = snapshot_path(table_path, latest + 1)
     merged.write.mode("overwrite").parquet(f"{base}/current")
     all_seen.write.mode("overwrite").parquet(f"{base}/seen")
-    commit(spark, table_path, batch_id)
+    commit(spark, table_path, latest + 1)
 
 
 def read_staff_table(spark: SparkSession, table_path: str) -> DataFrame:
     """The current-employee table as of its latest committed snapshot."""
-    latest = latest_before(spark, table_path)
-    if latest is None:
-        return spark.createDataFrame([], CURRENT_SCHEMA).drop("src_file", "src_offset")
-    current = spark.read.schema(CURRENT_SCHEMA).parquet(f"{snapshot_path(table_path, latest)}/current")
+    current, _ = _snapshot(spark, table_path, latest_snapshot(spark, table_path))
     return current.drop("src_file", "src_offset")
 
 
@@ -83,14 +80,13 @@ def start_staff_upsert(
 ) -> StreamingQuery:
     """Merge every micro-batch of a stream of landed staff lines into the table.
 
-    The batch id is the snapshot id, so a batch replayed after a restart rebuilds the same
-    snapshot from the same predecessor and is applied once.
+    A batch replayed after a restart is merged again, which changes nothing.
     """
 
     def merge(batch: DataFrame, batch_id: int) -> None:
         batch.persist()
         try:
-            merge_staff_batch(spark, table_path, batch, batch_id)
+            merge_staff_batch(spark, table_path, batch)
         finally:
             batch.unpersist()
 

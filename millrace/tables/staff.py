@@ -23,7 +23,7 @@ from millrace.operators.staff import (
 from millrace.session import scratch_path, staged
 from millrace.sources.tables import current_lines, read_table
 from millrace.streaming.ingest import landed_months
-from millrace.streaming.snapshots import commit, latest_before, snapshot_path
+from millrace.streaming.snapshots import commit, latest_snapshot, snapshot_path
 from millrace.streaming.upsert import merge_staff_batch, read_staff_table
 
 HISTORY_SCHEMA = (
@@ -34,29 +34,29 @@ HISTORY_SCHEMA = (
 def staff_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The current-employee table after every month's staff files are merged into it."""
     table = scratch_path(spark, "current_staff")
-    for month, batch in landed_months(read_table(spark, tables_dir, "staff_lines")):
-        merge_staff_batch(spark, table, batch, month)
+    for _, batch in landed_months(read_table(spark, tables_dir, "staff_lines")):
+        merge_staff_batch(spark, table, batch)
     return read_staff_table(spark, table)
 
 
-def merge_history_batch(spark: SparkSession, table_path: str, lines: DataFrame, batch_id: int) -> None:
-    """Merges landed staff lines into the history as snapshot ``batch_id``, on top of the one before it."""
+def merge_history_batch(spark: SparkSession, table_path: str, lines: DataFrame) -> None:
+    """Merges landed staff lines into the history as its next snapshot."""
     merged = parse_staff(current_lines(lines), keep=VERSION_ORDER)
-    previous = latest_before(spark, table_path, batch_id)
-    if previous is not None:
+    previous = latest_snapshot(spark, table_path)
+    if previous:
         both = merged.unionByName(spark.read.schema(HISTORY_SCHEMA).parquet(f"{snapshot_path(table_path, previous)}/versions"))
         latest = both.groupBy("file_path", "line_offset").agg(
             F.max_by(F.struct("eid", *STAFF_VALUES), "landed_at").alias("v"), F.max("landed_at").alias("landed_at")
         )
         merged = latest.select(*VERSION_ORDER, "v.*")
-    merged.write.mode("overwrite").parquet(f"{snapshot_path(table_path, batch_id)}/versions")
-    commit(spark, table_path, batch_id)
+    merged.write.mode("overwrite").parquet(f"{snapshot_path(table_path, previous + 1)}/versions")
+    commit(spark, table_path, previous + 1)
 
 
 def read_staff_history(spark: SparkSession, table_path: str) -> DataFrame:
     """eid, name, salary, destignation, valid_from and valid_to of every period, as of the last merge."""
-    latest = latest_before(spark, table_path)
-    if latest is None:
+    latest = latest_snapshot(spark, table_path)
+    if not latest:
         return staff_periods(spark.createDataFrame([], HISTORY_SCHEMA))
     return staff_periods(spark.read.schema(HISTORY_SCHEMA).parquet(f"{snapshot_path(table_path, latest)}/versions"))
 
@@ -64,8 +64,8 @@ def read_staff_history(spark: SparkSession, table_path: str) -> DataFrame:
 def staff_history_table(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The history of every employee after every month's staff files are merged into it."""
     table = scratch_path(spark, "staff_history")
-    for month, batch in landed_months(read_table(spark, tables_dir, "staff_lines")):
-        merge_history_batch(spark, table, batch, month)
+    for _, batch in landed_months(read_table(spark, tables_dir, "staff_lines")):
+        merge_history_batch(spark, table, batch)
     return read_staff_history(spark, table)
 
 

@@ -105,6 +105,6 @@ def test_merge_writes_sorted_text_and_counts_invalid_lines(spark, tmp_path):
     rows = [("/r", i, line) for i, line in enumerate(["b\t2", "a\t1", "b\t-5", "a\t1.0", "none", "\t7"])]
     lines = spark.createDataFrame(rows, "file_path STRING, line_offset BIGINT, line STRING")
     counters = run_job_output_merge(lines, f"{tmp_path}/out", f"{tmp_path}/rejects")
-    assert counters == {"invalid_lines": 2} and spark.read.parquet(f"{tmp_path}/rejects").count() == 2
+    assert counters == {"invalid_lines": 2, "keys_beyond_bigint": 0} and spark.read.parquet(f"{tmp_path}/rejects").count() == 2
     written = "".join(p.read_text() for p in sorted((tmp_path / "out").glob("part-*")))
     assert written == "\t7\na\t1\nb\t-3\n"

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from datetime import datetime
+
 import pytest
 
 from millrace.operators import keyvalue as K
@@ -44,3 +46,12 @@ def test_value_rule_on_built_lines(spark):
     lines = spark.createDataFrame(rows, "file_path STRING, line_offset BIGINT, line STRING")
     got = {r.key: (r.total, r.lines) for r in K.sum_by_key(K.split_key_value(lines)).collect()}
     assert got == {"a": (12 - 4 + 3000000000, 3), "": (5, 1)}
+
+
+def test_total_beyond_bigint_is_reported_for_its_key_only(spark, tmp_path):
+    most = 2**63 - 1
+    rows = [f"big\t{most}", "big\t1", f"back\t{most}", "back\t5", "back\t-5", "small\t2"]
+    day = datetime(2026, 1, 1)
+    lines = spark.createDataFrame([("f", i, r, day) for i, r in enumerate(rows)], "file_path STRING, line_offset BIGINT, line STRING, landed_at TIMESTAMP_NTZ")
+    assert {r.key: r.total for r in K.sum_by_key(K.split_key_value(lines)).collect()} == {"big": None, "back": most, "small": 2}
+    assert K.run_job_output_merge(lines, str(tmp_path / "out")) == {"invalid_lines": 0, "keys_beyond_bigint": 1}

@@ -8,6 +8,9 @@ import pytest
 
 from millrace.operators.staff import STAFF_UPSERT_SQL
 from millrace.session import scratch_path
+from millrace.sources.tables import read_table
+from millrace.streaming.ingest import landed_months
+from millrace.streaming.upsert import merge_staff_batch, read_staff_table
 from millrace.tables import readings as R
 from millrace.tables import staff as S
 from tests.conftest import ODD, SMALL, assert_same
@@ -35,10 +38,10 @@ def test_late_batch_splits_a_period(spark):
     early = spark.createDataFrame([("f1", 0, "7\tAda\t10\tclerk", day(1)), ("f5", 0, "7\tAda\t10\tclerk", day(5))], LINES)
     late = spark.createDataFrame([("f3", 0, "7\tAda\t12\thead", day(3)), ("f3", 20, "\\N\tx\t1\ty", day(3))], LINES)
     table = scratch_path(spark, "history")
-    S.merge_history_batch(spark, table, early, 1)
+    S.merge_history_batch(spark, table, early)
     assert [tuple(r) for r in S.read_staff_history(spark, table).collect()] == [(7, "Ada", "10", "clerk", day(1), None)]
-    for batch in (2, 3):
-        S.merge_history_batch(spark, table, late, batch)
+    for _ in range(2):
+        S.merge_history_batch(spark, table, late)
         assert sorted(tuple(r) for r in S.read_staff_history(spark, table).collect()) == [
             (7, "Ada", "10", "clerk", day(1), day(3)),
             (7, "Ada", "10", "clerk", day(5), None),
@@ -46,6 +49,17 @@ def test_late_batch_splits_a_period(spark):
         ]
 
 
+def test_months_merge_in_any_order(spark):
+    lines = read_table(spark, SMALL, "staff_lines")
+    months = [batch for _, batch in landed_months(lines)]
+    current, history = scratch_path(spark, "current"), scratch_path(spark, "history")
+    for batch in [*reversed(months), months[0]]:
+        merge_staff_batch(spark, current, batch)
+        S.merge_history_batch(spark, history, batch)
+    assert_same(read_staff_table(spark, current), STAFF_UPSERT_SQL, SMALL)
+    assert_same(S.read_staff_history(spark, history), S.STAFF_HISTORY_TABLE_SQL, SMALL)
+
+
 def test_later_landing_replaces_only_its_years(spark, tmp_path):
     # Made-up readings of two years, and one broken line.
     first = [("a", 0, "000001195001010000+00101", day(1)), ("b", 0, "000001195101010000+00201", day(1)), ("b", 30, "0000", day(1))]

@@ -52,13 +52,13 @@ def test_replayed_batch_is_published_once(spark):
 def test_staff_batches_in_any_order_or_twice(spark, tables_dir):
     first, second = halves(spark, tables_dir, "staff_lines")
     in_order = scratch_path(spark, "staff_a")
-    UP.merge_staff_batch(spark, in_order, first, 1)
-    UP.merge_staff_batch(spark, in_order, second, 2)
-    UP.merge_staff_batch(spark, in_order, second, 3)
+    UP.merge_staff_batch(spark, in_order, first)
+    UP.merge_staff_batch(spark, in_order, second)
+    UP.merge_staff_batch(spark, in_order, second)
     assert_same(UP.read_staff_table(spark, in_order), STAFF_UPSERT_SQL, tables_dir)
     reversed_order = scratch_path(spark, "staff_b")
-    UP.merge_staff_batch(spark, reversed_order, second, 1)
-    UP.merge_staff_batch(spark, reversed_order, first, 2)
+    UP.merge_staff_batch(spark, reversed_order, second)
+    UP.merge_staff_batch(spark, reversed_order, first)
     assert_same(UP.read_staff_table(spark, reversed_order), STAFF_UPSERT_SQL, tables_dir)
 
 
@@ -69,12 +69,12 @@ def test_replayed_staff_batch_rebuilds_the_same_snapshot(spark):
     rows2 = [("/s/b.tsv", 0, "1\tAnn\t120\tdev", t2), ("/s/a.tsv", 0, "1\tAnn\t100\tdev", t2)]
     schema = "file_path STRING, line_offset BIGINT, line STRING, landed_at TIMESTAMP_NTZ"
     path = scratch_path(spark, "staff_replay")
-    UP.merge_staff_batch(spark, path, spark.createDataFrame(rows1, schema), 0)
-    UP.merge_staff_batch(spark, path, spark.createDataFrame(rows2, schema), 1)
-    UP.merge_staff_batch(spark, path, spark.createDataFrame(rows2, schema), 1)
+    UP.merge_staff_batch(spark, path, spark.createDataFrame(rows1, schema))
+    UP.merge_staff_batch(spark, path, spark.createDataFrame(rows2, schema))
+    UP.merge_staff_batch(spark, path, spark.createDataFrame(rows2, schema))
     row = UP.read_staff_table(spark, path).first()
     assert (row.salary, row.versions, row.updated_at) == ("120", 2, t2)
-    UP.merge_staff_batch(spark, path, spark.createDataFrame(rows1, schema), 2)
+    UP.merge_staff_batch(spark, path, spark.createDataFrame(rows1, schema))
     row = UP.read_staff_table(spark, path).first()
     assert (row.salary, row.versions) == ("120", 2)
 
