@@ -28,20 +28,21 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from millrace.llm.words import Words, find_words, run_hashes, slices, word_hashes
-from millrace.session import arrow_udf, ship_package
+from millrace.session import arrow_udf, ship_package, staged
 
 #: Words of the short prefix, and bytes of text that are hashed at once.
 SHORT_PREFIX = 5
 SLICE_BYTES = 8 << 20
-#: Documents without an id come after all others.
-NO_ID = np.iinfo(np.int64).max
-FOUND = "doc_id BIGINT, positions BINARY"
-_SHARES = "share INT, settled BOOLEAN, docs BINARY, counts BINARY, positions BINARY, hashes BINARY"
+#: Documents without an id come after all others, in order of their rows.
+NO_ID = 2**63 - 2**48
+FOUND = "row BIGINT, positions BINARY"
+_SHARES = "share INT, settled BOOLEAN, rows BINARY, docs BINARY, counts BINARY, positions BINARY, hashes BINARY"
 
 
 class Prefixes(NamedTuple):
-    """Prefixes of one slice of documents: for each its document's id, word position and hash."""
+    """Prefixes of one slice of documents: for each its row, document's id, word position and hash."""
 
+    row: np.ndarray
     doc: np.ndarray
     position: np.ndarray
     hash: np.ndarray
@@ -95,19 +96,20 @@ def _owners(doc: np.ndarray, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray
 
 
 def _rows(share: np.ndarray, found: Prefixes, settled: bool) -> Iterator[dict]:
-    """Packs prefixes by share; inside, they lie by document and position."""
+    """Packs prefixes by share; inside, they lie by row and position."""
     order = np.argsort(share, kind="stable")
     share = share[order]
     borders = np.append(_runs(share), len(share))
     for a, b in zip(borders[:-1], borders[1:], strict=True):
         at = order[a:b]
-        doc = found.doc[at]
-        begin = _runs(doc)
+        row = found.row[at]
+        begin = _runs(row)
         yield {
             "share": int(share[a]),
             "settled": settled,
-            "docs": _pack(np.diff(doc[begin], prepend=np.int64(0))),
-            "counts": _pack(np.diff(np.append(begin, len(doc))).astype(np.uint32)),
+            "rows": _pack(np.diff(row[begin], prepend=np.int64(0))),
+            "docs": _pack(np.diff(found.doc[at][begin], prepend=np.int64(0))),
+            "counts": _pack(np.diff(np.append(begin, len(row))).astype(np.uint32)),
             "positions": _pack(np.diff(found.position[at].astype(np.int32), prepend=np.int32(0))),
             "hashes": b"" if settled else _pack(found.hash[at]),
         }
@@ -116,12 +118,12 @@ def _rows(share: np.ndarray, found: Prefixes, settled: bool) -> Iterator[dict]:
 def _group(find: Callable[[pa.RecordBatch], Iterator[Prefixes]], docs: DataFrame, shares: int, smaller_only: bool) -> DataFrame:
     """Positions of the prefixes that ``find`` gives and that other documents have too.
 
-    With ``smaller_only``, just those that a document with a smaller id has. Returns a row for
-    each document and share with such positions.
+    With ``smaller_only``, just those that a document with a smaller id has. Returns the positions
+    of each row of ``docs`` (by its column ``row``) and share that has some.
     """
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        schema = pa.schema([("share", pa.int32()), ("settled", pa.bool_()), *((c, pa.binary()) for c in ("docs", "counts", "positions", "hashes"))])
+        schema = pa.schema([("share", pa.int32()), ("settled", pa.bool_()), *((c, pa.binary()) for c in ("rows", "docs", "counts", "positions", "hashes"))])
         for batch in batches:
             for found in find(batch):
                 owner, shared = _owners(found.doc, found.hash)
@@ -134,37 +136,33 @@ def _group(find: Callable[[pa.RecordBatch], Iterator[Prefixes]], docs: DataFrame
                         yield pa.RecordBatch.from_pylist(list(_rows(share[use], part, settled)), schema)
 
     def settle(group: pa.Table) -> pa.Table:
-        docs, positions, hashes, settled = [], [], [], []
+        rows, docs, positions, hashes, settled = [], [], [], [], []
         for row in group.to_pylist():
             counts = _unpack(row["counts"], np.uint32)
+            rows.append(np.repeat(np.cumsum(_unpack(row["rows"], np.int64)), counts))
             docs.append(np.repeat(np.cumsum(_unpack(row["docs"], np.int64)), counts))
             positions.append(np.cumsum(_unpack(row["positions"], np.int32), dtype=np.int32))
             (settled if row["settled"] else hashes).append((len(docs) - 1, row["hashes"]))
-        repeated = [(docs[i], positions[i]) for i, _ in settled]
+        repeated = [(rows[i], positions[i]) for i, _ in settled]
         if hashes:
-            doc = np.concatenate([docs[i] for i, _ in hashes])
-            position = np.concatenate([positions[i] for i, _ in hashes])
+            row, doc, position = (np.concatenate([x[i] for i, _ in hashes]) for x in (rows, docs, positions))
             owner, shared = _owners(doc, np.concatenate([_unpack(h, np.uint64) for _, h in hashes]))
             use = owner != doc if smaller_only else shared
-            repeated.append((doc[use], position[use]))
-        doc, position = (np.concatenate(x) for x in zip(*repeated, strict=True))
-        order = np.argsort(doc, kind="stable")
-        doc, position = doc[order], position[order]
-        borders = np.append(_runs(doc), len(doc))
+            repeated.append((row[use], position[use]))
+        row, position = (np.concatenate(x) for x in zip(*repeated, strict=True))
+        order = np.argsort(row, kind="stable")
+        row, position = row[order], position[order]
+        borders = np.append(_runs(row), len(row))
         parts = [position[a:b].tobytes() for a, b in zip(borders[:-1], borders[1:], strict=True)]
-        return pa.table({"doc_id": pa.array(doc[borders[:-1]]), "positions": pa.array(parts, pa.binary())})
+        return pa.table({"row": pa.array(row[borders[:-1]]), "positions": pa.array(parts, pa.binary())})
 
     ship_package(docs.sparkSession)
     return docs.mapInArrow(send, _SHARES).groupBy("share").applyInArrow(settle, FOUND)
 
 
-def _ids(batch: pa.RecordBatch) -> np.ndarray:
-    return np.asarray(batch.column(0).fill_null(NO_ID))
-
-
 def _gathered(found: DataFrame) -> DataFrame:
-    """All positions of a document in one row."""
-    return found.groupBy("doc_id").agg(F.collect_list("positions").alias("positions"))
+    """All positions of a text in one row."""
+    return found.groupBy("row").agg(F.collect_list("positions").alias("positions"))
 
 
 def _members(positions: list[bytes] | None) -> np.ndarray:
@@ -174,26 +172,27 @@ def _members(positions: list[bytes] | None) -> np.ndarray:
 def repeated_runs(docs: DataFrame, n: int = 13, share_chars: int = 16 << 20) -> DataFrame:
     """Runs of ``n`` words that a document with a smaller doc_id has too.
 
-    ``docs`` needs ``doc_id`` and ``text``. Returns ``doc_id`` and ``positions``: an array of
-    binaries, each holding 32-bit word positions at which such runs begin. Only documents with such
-    runs have a row; null ids come last and are returned as the largest BIGINT. Rows under one
-    doc_id count as one document. ``share_chars`` is the text whose prefixes one task groups at once.
+    ``docs`` needs ``row``, different for each row and the same whenever it is read, ``doc_id``, not null,
+    and ``text``. Returns ``row`` and ``positions``: an array of binaries, each holding 32-bit word positions
+    at which such runs begin. Only texts with such runs have a row. ``share_chars`` is the text whose
+    prefixes one task groups at once.
     """
-    source = docs.select("doc_id", "text")
+    source = docs.select("row", "doc_id", "text")
     chars = source.agg(F.sum(F.length("text"))).first()[0] or 0
     shares = int(chars // share_chars) + 8
 
     def short(batch: pa.RecordBatch) -> Iterator[Prefixes]:
-        ids, texts = _ids(batch), batch.column(1)
+        rows, ids, texts = batch.column(0).to_numpy(), batch.column(1).to_numpy(), batch.column(2)
         for a, b in slices(texts, SLICE_BYTES):
             words = find_words(texts.slice(a, b - a))
             _, chosen, hashes = representatives(words, n)
             first = _runs(chosen)
             chosen, hashes = chosen[first], hashes[first]
-            yield Prefixes(ids[a:b][words.text[chosen]], words.position()[chosen], hashes, hashes)
+            text = a + words.text[chosen]
+            yield Prefixes(rows[text], ids[text], words.position()[chosen], hashes, hashes)
 
     def whole(batch: pa.RecordBatch) -> Iterator[Prefixes]:
-        ids, texts, shared = _ids(batch), batch.column(1), batch.column(2).to_pylist()
+        rows, ids, texts, shared = batch.column(0).to_numpy(), batch.column(1).to_numpy(), batch.column(2), batch.column(3).to_pylist()
         texts = pa.array([zstandard.decompress(t) for t in texts.to_pylist()], pa.binary()).cast(pa.string())
         for a, b in slices(texts, SLICE_BYTES):
             words = find_words(texts.slice(a, b - a))
@@ -205,7 +204,8 @@ def repeated_runs(docs: DataFrame, n: int = 13, share_chars: int = 16 << 20) ->
                 flag[words.first[i - a] + members[members < size[i - a]]] = True
             use = flag[chosen]
             begin, home = begin[use], home[use]
-            yield Prefixes(ids[a:b][words.text[begin]], words.position()[begin], run_hashes(word_hashes(words), n)[begin], home)
+            text = a + words.text[begin]
+            yield Prefixes(rows[text], ids[text], words.position()[begin], run_hashes(word_hashes(words), n)[begin], home)
 
     candidates = _gathered(_group(short, source, shares, smaller_only=False))
     return _gathered(_group(whole, _joined(source, candidates, "inner"), shares, smaller_only=True))
@@ -223,10 +223,9 @@ def _compressed(text: str) -> Column:
 
 
 def _joined(source: DataFrame, found: DataFrame, how: str, others: Sequence[str] = ()) -> DataFrame:
-    """Compressed texts and other columns, with the positions found for their documents."""
-    found = found.select(F.col("doc_id").alias("_found_id"), F.col("positions").alias("_found"))
-    ids = source.select(F.coalesce("doc_id", F.lit(NO_ID)).alias("doc_id"), _compressed("text").alias("text"), *others)
-    return ids.join(found, F.col("doc_id") == F.col("_found_id"), how).select("doc_id", "text", "_found", *others)
+    """Compressed texts and other columns, with the positions found for them."""
+    packed = source.select("row", "doc_id", _compressed("text").alias("text"), *others)
+    return packed.join(found.withColumnRenamed("positions", "_found"), "row", how).select("row", "doc_id", "text", "_found", *others)
 
 
 def _cut(text: bytes, positions: list[bytes] | None, n: int) -> tuple[bytes, int, int]:
@@ -248,8 +247,9 @@ def remove_repeats(docs: DataFrame, n: int = 13) -> DataFrame:
     Runs are judged on the given texts, not on what is left of them. Returns the columns of ``docs``
     with the shorter ``text``, and ``n_words`` and ``n_removed`` (in place of columns of those names).
     A removed word takes the white space after it along. A null text has no words and becomes empty;
-    a text of fewer than ``n`` words stays. Rows under one doc_id count as one document: what is
-    found in any of them is removed at the same positions of all.
+    a text of fewer than ``n`` words stays. Rows that share a doc_id keep what they have in common.
+    Rows without one come last and count as different documents. Texts are written to the shared
+    scratch folder first, so that every row keeps its number.
     """
     kind = pa.struct([("text", pa.string()), ("n_words", pa.int64()), ("n_removed", pa.int64())])
 
@@ -261,12 +261,11 @@ def remove_repeats(docs: DataFrame, n: int = 13) -> DataFrame:
         return pa.StructArray.from_arrays(columns, fields=list(kind))
 
     others = [c for c in docs.columns if c not in ("doc_id", "text", "n_words", "n_removed")]
-    # As fields of one column, the caller's other columns can't clash with those of the join.
-    carried = docs.select("doc_id", "text", (F.struct(*others) if others else F.lit(None)).alias("others"))
-    joined = _joined(carried, repeated_runs(docs, n), "left", ["others"])
-    result = joined.withColumn("_result", shortened("text", "_found"))
-    columns = {c: F.col("others")[c] for c in others}
-    columns["doc_id"] = F.when(F.col("doc_id") != NO_ID, F.col("doc_id"))
-    columns["text"] = F.col("_result.text")
-    kept = [columns[c].alias(c) for c in docs.columns if c in columns]
-    return result.select(*kept, "_result.n_words", "_result.n_removed")
+    # As fields of one column, the caller's columns can't clash with those of the join.
+    row = F.monotonically_increasing_id()
+    kept = F.struct("doc_id", *others).alias("others")
+    keyed = staged(docs.select(row.alias("row"), "doc_id", "text", kept), "texts_with_repeats")
+    keyed = keyed.withColumn("doc_id", F.coalesce("doc_id", F.col("row") + NO_ID))
+    result = _joined(keyed, repeated_runs(keyed, n), "left", ["others"]).withColumn("_result", shortened("text", "_found"))
+    columns = {c: F.col("others")[c] for c in ("doc_id", *others)} | {"text": F.col("_result.text")}
+    return result.select(*[columns[c].alias(c) for c in docs.columns if c in columns], "_result.n_words", "_result.n_removed")

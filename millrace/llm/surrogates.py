@@ -5,8 +5,9 @@ its own alphabet, by amounts drawn from the key and the other characters. So the
 same surrogate in every document, different values never share one, and nothing has to be gathered
 to make sure of it. First names move within a list of their gender and script.
 
-Names are found by titles, listed first names, and phrases that go with names. Once a name is found,
-its parts are replaced wherever they stand in the text.
+Names are found by titles, listed first names, and phrases that go with names; a phrase alone doesn't make
+names of words that are common or also stand in the text in lower case. Once a name is found, its other
+parts are replaced wherever they stand in the text.
 """
 
 from __future__ import annotations
@@ -26,7 +27,6 @@ from pyspark.sql import Column
 from millrace.session import arrow_udf
 
 
-
 def _letters(first: int, last: int, kind: str = "Lo") -> str:
     """The letters of one kind in a range of code points."""
     return "".join(c for c in map(chr, range(first, last + 1)) if unicodedata.category(c) == kind)
@@ -86,6 +86,16 @@ PARTICLES = "van von der den de del della di da dos du la le ten ter zu zum bin
 #: What stands before and after names; after the first, one word is enough.
 BEFORE_NAMES = ("my name is ", "My name is ", "Name: ", "name: ", "Dear ", "Sincerely, ", "regards, ", "Regards, ", "je m'appelle ", "Je m'appelle ", "ich heiße ", "Ich heiße ", "me llamo ", "Me llamo ", "меня зовут ", "Меня зовут ")
 AFTER_NAMES = "said says wrote writes told asked replied explained added sagte schrieb dijo escribió".split()
+#: Capitalised words that stand where names do, but name nobody: words that begin sentences, salutations and offices.
+COMMON_WORDS = frozenset("""a about after all also although an and another any as at because before both but by during each even every few first for from he her here his how however
+    i if in it its last many most much my neither next no nobody none nor not now of on one only or our she since so some someone still such that the their then there these they this those
+    three through thus to today two until we what when where which while who why with yesterday yet you your
+    audience chair chairman chairwoman chief citizens colleague colleagues committee company council court customer customers department director editor everybody everyone friend friends
+    general government governor guest guests judge king ladies listeners madam manager mayor member members minister ministry office officer officials parents police president prince
+    princess queen reader readers secretary senator sir sirs spokesman spokesperson spokeswoman staff students support team user users volunteers white house
+    aber alle als am auch auf das dem den denn der des die doch ein eine einer er es für hier ich ihr im in ist man mein mit nach nicht noch nun nur sie so und unser von wenn wer wie wir zu
+    au aucun aussi avec ce ces cet cette chaque comme dans de des deux du elle en est et il ils je la le les leur leurs mais mon ne nos notre nous on ou par plus pour quand que qui sa si son sur tous tout un une vous
+    al algunos aquí cada como con cuando de del dos el ella ellos en entonces ese esta este hoy la las lo los más mi muchos nada ni no nuestro para pero por que quien se si sin su sus también todo todos un una uno y ya yo""".split())
 #: Chinese and Korean names end before a title; Chinese ones begin with one of few surnames.
 CHINESE_SURNAMES = "王李张張刘劉陈陳杨楊赵趙黄黃周吴吳徐孙孫胡朱高林何郭马馬罗羅梁宋郑鄭谢謝韩韓唐冯馮于董萧蕭程曹袁邓鄧许許傅沈曾彭吕呂苏蘇卢盧蒋蔣蔡贾賈丁魏薛叶葉阎余潘杜戴夏钟鍾汪田任姜范方石姚谭譚廖邹鄒熊金陆陸郝孔白崔康毛邱秦江史顾顧侯邵孟龙龍万萬段雷钱錢汤湯尹黎易常武乔喬贺賀赖賴龚龔文"
 _GENDER = {name: group for group, names in GIVEN_NAMES.items() for name in names}
@@ -185,7 +195,8 @@ def _phone(value: str, key: bytes) -> str:
 
 
 def _valid_phone(value: str) -> bool:
-    return 8 <= sum(map(str.isdigit, value)) <= 15
+    """Whether there are as many digits as in a phone number, and not grouped like those of an amount."""
+    return 8 <= sum(map(str.isdigit, value)) <= 15 and not re.fullmatch(r"[1-9]\d{0,2}(?:([ .-])\d{3})(?:\1\d{3})+", value)
 
 
 def _secret(value: str, key: bytes) -> str:
@@ -230,6 +241,7 @@ def _name_parts(value: str) -> set[str]:
     return {w for w in value.split() if w not in _KEPT and not re.fullmatch(r"\w\.?", w)}
 
 
+_TITLES = frozenset(TITLES)
 _KEPT = frozenset([*TITLES, *PARTICLES])
 
 
@@ -270,6 +282,18 @@ KINDS = (
 )
 
 
+def _ordinary(word: str, text: str) -> bool:
+    """Whether a capitalised word is a common one, or stands in the text in lower case too."""
+    lower = word.lower()
+    return lower in COMMON_WORDS or (lower != word and re.search(rf"(?<!\w){re.escape(lower)}(?!\w)", text) is not None)
+
+
+def _names_someone(value: str, text: str) -> bool:
+    """Whether a title or a listed given name shows that a person is meant, or else no word is an ordinary one."""
+    words = value.split()
+    return any(w in _TITLES or w.split("-")[0] in _GENDER for w in words) or not any(_ordinary(p, text) for p in _name_parts(value))
+
+
 def find_personal(text: str) -> list[tuple[int, int, Kind]]:
     """Spans of personal data in order, none overlapping."""
     taken: list[tuple[int, int, Kind]] = []  # in order
@@ -279,7 +303,7 @@ def find_personal(text: str) -> list[tuple[int, int, Kind]]:
         for m in pattern.finditer(text):
             at = bisect_left(taken, m.start(), key=lambda span: span[0])
             free = (not at or taken[at - 1][1] <= m.start()) and (at == len(taken) or m.end() <= taken[at][0])
-            if free and kind.holds(m[0]):
+            if free and kind.holds(m[0]) and (kind.name != "person" or _names_someone(m[0], text)):
                 taken.insert(at, (m.start(), m.end(), kind))
 
     for kind in KINDS:
@@ -288,7 +312,7 @@ def find_personal(text: str) -> list[tuple[int, int, Kind]]:
         take(kind, kind.pattern)
     if _EASTERN.search(text):
         take(KINDS[-1], _EASTERN_NAMES)
-    parts = {part for begin, end, kind in taken if kind.name == "person" for part in _name_parts(text[begin:end])}
+    parts = {part for begin, end, kind in taken if kind.name == "person" for part in _name_parts(text[begin:end]) if not _ordinary(part, text)}
     if parts:
         anywhere = [re.escape(p) if _EASTERN.match(p) else rf"(?<!\w){re.escape(p)}(?!\w)" for p in sorted(parts, key=len, reverse=True)]
         take(KINDS[-1], re.compile("|".join(anywhere)))

@@ -16,11 +16,11 @@ from functools import lru_cache, reduce
 from hashlib import blake2b
 from html.parser import HTMLParser
 from operator import add
-from zlib import crc32
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from xxhash import xxh64_hexdigest
 
 from millrace.session import arrow_udf, scratch_path, ship_package
 
@@ -35,6 +35,7 @@ _FOREIGN = r"ads?|advert[a-z]*|sponsor[a-z]*|comments?|respond|disqus|cookies?|c
 _FRAME = r"banner|breadcrumbs?|footer|header|masthead|menu|nav[a-z]*|newsletter|notice|pagination|popup|promo[a-z]*|related|share|sharing|sidebar|social|subscribe|toolbar|widget"
 _BESIDES = r"site|page|main|top|bottom|left|right|primary|secondary|global|mobile|post|posts|article|bar|area|box|block|list|links?|items?|section|wrapper|container|inner|form|buttons?|icons?|slot|unit|text|\d+"
 SKIPPED_NAMES = re.compile(rf"(?i)(?:(?:{_BESIDES})[_-])*(?:(?P<foreign>{_FOREIGN})|{_FRAME})\d*(?:[_-](?:{_FOREIGN}|{_FRAME}|{_BESIDES})\d*)*")
+HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 #: Elements that no name marks.
 HOLDERS = frozenset("html body main article".split())
 #: A start tag on the left ends an open element on the right that has no end tag of its own.
@@ -87,7 +88,7 @@ class _Builder(HTMLParser):
         self.line.clear()
         holder = self.open[-1][0]
         if text and holder:
-            key = str(crc32(text.encode("utf-8", "replace")))
+            key = xxh64_hexdigest(text.encode("utf-8", "replace"))
             slot = Node("#text", {key: 1})
             slot.text = text
             holder.children.append(slot)
@@ -293,11 +294,12 @@ def _known(stored: str) -> Host:
 
 def main_text(html: str, host: Host | None = None) -> str:
     """The page's blocks that are neither template nor marked as menus and the like, in page order,
-    joined by empty lines. Without two different articles of the host only marks count."""
+    joined by empty lines. A heading that many articles share stays if it stands between texts of the
+    article's own. Without two different articles of the host only marks count."""
     page = parse_page(html)
     if host is None or host.wrapper.pages < 2:
         return "\n\n".join(unmarked(page, volumes(page)))
-    blocks: list[str] = []
+    blocks: list[str | None] = []
     root, held = host.wrapper, host.held
     least = max(2, RECURRING * root.pages)
 
@@ -305,16 +307,18 @@ def main_text(html: str, host: Host | None = None) -> str:
         found = max((slot.keys.get(key, 0) for key in node.keys), default=0) if slot else 0
         return found >= max(least, AGREEING * among)
 
-    def walk(node: Node, slot: Node | None, among: int) -> None:
-        """``among`` is the number of pages that have the elements around the node, by their recurring classes."""
+    def walk(node: Node, slot: Node | None, among: int) -> bool:
+        """Adds the node's own texts to the blocks and tells whether there are any. ``among`` is the number of
+        pages that have the elements around the node, by their recurring classes."""
         if is_frame(node, held):
-            return
+            return False
         if slot:
             among = min(among, slot.pages)
         if node.label == "#text":
-            if not recurs(node, slot, among) and not recurs(node, root, root.pages):
+            own = not recurs(node, slot, among) and not recurs(node, root, root.pages)
+            if own:
                 blocks.append(node.text)
-            return
+            return own
         if slot and node is not page:
             among = min([among, *(n for key in node.keys if (n := slot.keys.get(key, 0)) >= least)])
         runs: list[list[Node]] = []
@@ -324,12 +328,20 @@ def main_text(html: str, host: Host | None = None) -> str:
             else:
                 runs.append([child])
         pairs = dict(align([run[0] for run in runs], slot.children)) if slot else {}
+        own, shared = False, []  # places of headings since the last text of the node's own
         for i, run in enumerate(runs):
             for child in run:
-                walk(child, slot.children[pairs[i]] if i in pairs else None, among)
+                if walk(child, slot.children[pairs[i]] if i in pairs else None, among):
+                    for place, text in shared:
+                        blocks[place] = text
+                    own, shared = True, []
+                elif own and child.label in HEADINGS:
+                    shared.append((len(blocks), " ".join(unmarked(child, held))))
+                    blocks.append(None)
+        return own
 
     walk(page, root, root.pages)
-    return "\n\n".join(blocks)
+    return "\n\n".join(filter(None, blocks))
 
 
 def host_of(url: str) -> F.Column:
