@@ -2,7 +2,8 @@
 
 Each rule votes for or against a text, or abstains. How often good and bad texts get each vote is
 unknown and estimated from all texts together by expectation-maximisation. A text is kept by the
-probability that it is good given all its votes, not by passing every rule.
+probability that it is good given all its votes, not by passing every rule: one objection of a rule
+that also objects to texts which all others favour counts for little.
 """
 
 from __future__ import annotations
@@ -13,22 +14,28 @@ from pyspark.sql import functions as F
 from millrace.session import scratch_path
 
 SPACE = r"[\x20\x09-\x0D]"
-#: Rounds of estimation, and what holds before any: the share of good texts, and of right votes.
-ROUNDS = 8
-GOOD_TEXTS, BELIEF = 0.9, 0.95
+#: Rounds of estimation at most, and the change of the share of good texts below which it ends.
+ROUNDS, SETTLED = 30, 1e-5
 AGAINST, ABSTAIN, FOR = -1, 0, 1
-
-#: For each rule: the measure it looks at, the range in which it votes for a text, and the range
-#: outside of which it votes against; it abstains otherwise.
-Range = tuple[float, float] | None
+VOTES = (AGAINST, ABSTAIN, FOR)
+#: What holds before any text is seen: the share of good texts, and how often good and bad ones get each
+#: vote. It weighs as much as this number of texts, however many there are.
+GOOD_TEXTS, GOOD_VOTES, BAD_VOTES = 0.9, (0.01, 0.09, 0.9), (0.2, 0.2, 0.6)
+BELIEF_TEXTS = 20
+
+#: For each rule: the measure it looks at, the range in which it votes for a text, and the wider one
+#: outside of which it votes against; it abstains in between.
+Range = tuple[float, float]
+Rates = tuple[float, ...]
 RULES: dict[str, tuple[str, Range, Range]] = {
-    "sentences": ("n_stops, n_words", (0.03, 0.3), None),
-    "word_length": ("word_chars, n_words", None, (2.5, 12.0)),
-    "symbols": ("n_symbols, n_words", None, (0.0, 0.1)),
-    "repeated_lines": ("n_dup_lines, n_lines", None, (0.0, 0.5)),
-    "repeated_words": ("n_repeat_words, n_words", None, (0.0, 0.3)),
-    "capitals": ("n_capitals, word_chars", None, (0.0, 0.4)),
-    "exclamations": ("n_exclamations, n_words", None, (0.0, 0.2)),
+    "sentences": ("n_stops, n_words", (0.03, 0.3), (0.005, 0.5)),
+    "word_length": ("word_chars, n_words", (3.5, 8.0), (2.5, 12.0)),
+    "symbols": ("n_symbols, n_words", (0.0, 0.02), (0.0, 0.1)),
+    "sign_runs": ("n_sign_runs, n_words", (0.0, 0.02), (0.0, 0.1)),
+    "repeated_lines": ("n_dup_lines, n_lines", (0.0, 0.1), (0.0, 0.5)),
+    "repeated_words": ("n_repeat_words, n_words", (0.0, 0.1), (0.0, 0.3)),
+    "capitals": ("n_capitals, word_chars", (0.001, 0.15), (0.0, 0.4)),
+    "exclamations": ("n_exclamations, n_words", (0.0, 0.05), (0.0, 0.2)),
 }
 
 
@@ -37,7 +44,8 @@ def text_measures(docs: DataFrame) -> DataFrame:
 
     ``docs`` needs ``doc_id`` and ``text``. Words are runs of anything but ASCII white space.
     ``n_dup_lines`` counts lines with a word that equal an earlier line, and ``n_repeat_words`` the
-    words in runs of three that the text holds twice or more. A null text has none of anything.
+    words in runs of three that the text holds twice or more; ``n_sign_runs`` counts signs that stand
+    alone or in a row. A null text has none of anything.
     """
     text = F.coalesce("text", F.lit(""))
     split = docs.select(
@@ -48,8 +56,9 @@ def text_measures(docs: DataFrame) -> DataFrame:
         F.regexp_count(text, F.lit(r"\p{Lu}")).cast("bigint").alias("n_capitals"),
         F.regexp_count(text, F.lit("!")).cast("bigint").alias("n_exclamations"),
         F.regexp_count(text, F.lit(r"[.?](?=\s|$)")).cast("bigint").alias("n_stops"),
+        F.regexp_count(text, F.lit(r"(?<!\S)[^\p{L}\p{N}\s]++(?!\S)|[#*$%&|<>]{2,}+")).cast("bigint").alias("n_sign_runs"),
     )
-    signs = ["n_symbols", "n_capitals", "n_exclamations", "n_stops"]
+    signs = ["n_symbols", "n_capitals", "n_exclamations", "n_stops", "n_sign_runs"]
     counted = split.select(
         "doc_id",
         "words",
@@ -84,55 +93,54 @@ def vote(rule: str) -> Column:
     """A rule's vote on a row of measures; it abstains where its measure has no value."""
     measure, good, fair = RULES[rule]
     value = F.expr(f"try_divide({measure})")
-    votes = F.when(F.lit(False), ABSTAIN)
-    if good:
-        votes = votes.when(value.between(*good), FOR)
-    if fair:
-        votes = votes.when(~value.between(*fair), AGAINST)
-    return votes.otherwise(ABSTAIN)
+    return F.when(value.between(*good), FOR).when(~value.between(*fair), AGAINST).otherwise(ABSTAIN)
+
+
+def good_probability(share: float, good: list[Rates], bad: list[Rates]) -> str:
+    """SQL for the probability that a text is good, given its votes: from the share of good texts, and how
+    often good and bad ones get each vote of each rule."""
 
+    def likely(part: float, rates: list[Rates]) -> str:
+        return " * ".join([f"{part!r}D", *(f"get(array({', '.join(f'{x!r}D' for x in r)}), 1 + {rule})" for rule, r in zip(RULES, rates, strict=True))])
 
-def _good_probability(trust: list[float], prior: float) -> str:
-    """SQL for the probability that a text is good, given its votes. ``trust`` has the share of good
-    texts among those with each vote (against, none, for) of each rule."""
-    likely = []
-    for share, all_of in (([t for t in trust], prior), ([1 - t for t in trust], 1 - prior)):
-        table = f"array({', '.join(f'{s / all_of!r}D' for s in share)})"
-        likely.append(" * ".join([f"{all_of!r}D", *(f"get({table}, {3 * i + 1} + {rule})" for i, rule in enumerate(RULES))]))
-    return f"({likely[0]}) / ({likely[0]} + {likely[1]})"
+    return f"({likely(share, good)}) / ({likely(share, good)} + {likely(1 - share, bad)})"
 
 
-def estimate(patterns: DataFrame) -> str:
-    """Learns from ``patterns`` (a vote for each rule, and ``texts``) how far each vote can be trusted.
-    Returns SQL for the probability that a text with given votes is good.
+def estimate(patterns: DataFrame) -> tuple[float, list[Rates], list[Rates]]:
+    """Learns from ``patterns`` (a vote for each rule, and the number of ``texts`` with these votes) the
+    share of good texts and how often good and bad ones get each vote of each rule.
 
     There are at most three votes to the power of the number of rules, so every round is an
-    aggregate over a small table. A vote's accuracy is the mean of what the texts show and of
-    ``BELIEF``, since rules of which only one ever speaks at a time can't check each other.
+    aggregate over a small table.
     """
     sums = ["sum(good)", "sum(texts)"]
-    for rule in RULES:
-        for v in (AGAINST, FOR):
-            sums += [f"sum(if({rule} = {v}, {c}, 0))" for c in ("good", "texts")]
-    prior, accuracy = GOOD_TEXTS, [BELIEF] * (2 * len(RULES))
-    for _ in range(ROUNDS + 1):
-        trust = [t for i in range(0, len(accuracy), 2) for t in (1 - accuracy[i], prior, accuracy[i + 1])]
-        good = _good_probability(trust, prior)
-        weighed = patterns.selectExpr("*", f"texts * {good} AS good")
+    sums += [f"sum(if({rule} = {v}, {c}, 0))" for rule in RULES for v in VOTES for c in ("good", "texts")]
+    share, good, bad = GOOD_TEXTS, [GOOD_VOTES] * len(RULES), [BAD_VOTES] * len(RULES)
+
+    def rates(counts: list[float], total: float, before: Rates) -> Rates:
+        return tuple((n + BELIEF_TEXTS * b) / (total + BELIEF_TEXTS) for n, b in zip(counts, before, strict=True))
+
+    for _ in range(ROUNDS):
+        weighed = patterns.selectExpr("*", f"texts * {good_probability(share, good, bad)} AS good")
         n_good, n_all, *found = (float(x or 0) for x in weighed.selectExpr(*sums).first())
-        prior = (n_good / n_all + GOOD_TEXTS) / 2 if n_all else GOOD_TEXTS
-        right = [g / n if n else BELIEF for g, n in zip(found[::2], found[1::2], strict=True)]
-        accuracy = [((1 - r if i % 2 == 0 and found[2 * i + 1] else r) + BELIEF) / 2 for i, r in enumerate(right)]
-    return good
+        before, share = share, (n_good + BELIEF_TEXTS * GOOD_TEXTS) / (n_all + BELIEF_TEXTS)
+        by_rule = [found[i : i + 6] for i in range(0, len(found), 6)]
+        good = [rates(f[::2], n_good, GOOD_VOTES) for f in by_rule]
+        bad = [rates([n - g for g, n in zip(f[::2], f[1::2], strict=True)], n_all - n_good, BAD_VOTES) for f in by_rule]
+        if abs(share - before) < SETTLED:
+            break
+    return share, good, bad
 
 
-def judge_texts(spark: SparkSession, docs: DataFrame) -> DataFrame:
+def judge_texts(spark: SparkSession, docs: DataFrame, learn_from: str = "true") -> DataFrame:
     """The measures of ``text_measures``, the vote of every rule, and ``good``: the probability from
-    0 to 1 that the text is good. Measures are written to the shared scratch folder once, so texts
+    0 to 1 that the text is good. Vote rates are learned from the texts whose measures meet the SQL
+    condition ``learn_from``; leave out those that are rejected anyway, or bad texts come to mean their
+    kind only. Measures are written to the shared scratch folder once, so texts
     are read once. An empty table gives an empty result."""
     path = scratch_path(spark, "text_measures")
     text_measures(docs).write.parquet(path)
     votes = spark.read.parquet(path).select("*", *[vote(rule).alias(rule) for rule in RULES])
     patterns = scratch_path(spark, "vote_patterns")
-    votes.groupBy(*RULES).agg(F.count(F.lit(1)).alias("texts")).coalesce(1).write.parquet(patterns)
-    return votes.withColumn("good", F.expr(estimate(spark.read.parquet(patterns))))
+    votes.where(learn_from).groupBy(*RULES).agg(F.count(F.lit(1)).alias("texts")).coalesce(1).write.parquet(patterns)
+    return votes.withColumn("good", F.expr(good_probability(*estimate(spark.read.parquet(patterns)))))

@@ -47,8 +47,9 @@ def quality_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
 def quality_votes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Measures of every document, and whether it is kept: long enough, not mostly repetition, and
     more likely good than bad by the votes of all rules."""
-    judged = quality_rules.judge_texts(spark, read(spark, tables_dir, "documents"))
-    failed = F.expr("n_words < 50 OR 100 * n_repeat_words > 50 * n_words")
+    too_poor = "n_words < 50 OR 100 * n_repeat_words > 50 * n_words"
+    judged = quality_rules.judge_texts(spark, read(spark, tables_dir, "documents"), learn_from=f"NOT ({too_poor})")
+    failed = F.expr(too_poor)
     columns = ["doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
     return judged.select(*columns, failed.alias("base_failed"), (~failed & (F.col("good") >= 0.5)).alias("kept"), "good")
 
