@@ -19,9 +19,8 @@ from millrace.llm.words import Words, find_words, slices, word_hashes
 from millrace.session import arrow_udf
 
 PASSAGE_WORDS = 40
-#: Labelled documents that a model is fitted on at most, and passages kept of each of them.
-TRAINING_DOCS = 4000
-TRAINING_PASSAGES = 60
+#: Labelled documents that a model is fitted on at most, with all of their passages.
+TRAINING_DOCS = 3000
 GOOD_WEIGHT = 4.0
 HIDDEN, ATTENTION, EPOCHS, RATE = 16, 8, 150, 0.04
 SLICE_BYTES = 4 << 20
@@ -161,8 +160,7 @@ def fit_quality(docs: DataFrame, labels: DataFrame, max_docs: int = TRAINING_DOC
     """Fits a model on documents with a label in ``labels`` (``doc_id``, ``quality`` 0 or 1).
 
     Only ``max_docs`` labelled documents are used, chosen by a hash of their ids, half of them of
-    each label if there are enough, and ``TRAINING_PASSAGES`` passages of each spread evenly over its
-    text: a fixed bound on what reaches the driver. Null ids and labels are skipped, and of repeated
+    each label if there are enough; the driver gets some numbers for each of their passages. Null ids and labels are skipped, and of repeated
     ids the smallest label counts. Without any labelled document the model scores everything alike.
     """
     known = labels.where("doc_id IS NOT NULL AND quality IN (0, 1)").groupBy("doc_id").agg(F.min("quality").alias("label"))
@@ -176,7 +174,6 @@ def fit_quality(docs: DataFrame, labels: DataFrame, max_docs: int = TRAINING_DOC
         rows = []
         for i in range(len(texts)):
             features = describe(find_words(texts.slice(i, 1))).features
-            features = features[np.unique(np.linspace(0, len(features) - 1, TRAINING_PASSAGES).astype(int))]
             rows.append({"features": features.reshape(-1), "count": len(features)})
         return pa.array(rows, pa.struct([("features", pa.list_(pa.float32())), ("count", pa.int32())]))
 
