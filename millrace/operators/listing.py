@@ -8,6 +8,8 @@ root, which is an ancestor of everything, is combined map-side.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,6 +20,8 @@ from millrace.sources.tables import read_table
 
 # Target size of a compacted file: one HDFS block.
 BLOCK_BYTES = 134217728
+#: Directories of a tree that are sent to every task at most.
+BROADCAST_ROWS = 100_000
 
 
 def distinct_entries(listing: DataFrame, attributes: list[str] | None = None) -> DataFrame:
@@ -97,21 +101,36 @@ def owner_usage(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
-def recursive_tree_walk(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Entries reachable from their root through listed directories, with their depth.
+def walk_tree(entries: DataFrame) -> DataFrame:
+    """root, path, depth, is_dir of the entries that a walk from their root down finds.
 
-    An entry is reached when every proper ancestor below its root is a listed directory; this
-    is what a level-by-level walk finds, computed in one join instead of one join per level.
+    ``entries`` needs root, path and is_dir, one row per entry. An entry whose parent isn't a listed
+    directory is not found, nor is anything below it. Each level of directories is joined to the one
+    above, so the work follows the number of directories, not how much lies below the top ones.
     """
-    e = listing_entries(spark, tables_dir, ["is_dir"]).select("root", "path", "is_dir", depth().alias("depth"))
-    dirs = e.where("is_dir").select("root", F.col("path").alias("anc"))
-    inner = e.select("root", "path", F.explode(F.slice(ancestors(), 2, F.size(ancestors()))).alias("anc"))
-    listed = inner.join(dirs, ["root", "anc"], "left_semi").groupBy("root", "path").agg(
-        F.count(F.lit(1)).alias("listed")
-    )
-    walked = e.join(listed, ["root", "path"], "left")
-    reached = walked.where(F.coalesce(F.col("listed"), F.lit(0)) == F.col("depth") - 1)
-    return reached.select("root", "path", "depth", "is_dir")
+    listed = entries.select("root", "path", parent_path("path").alias("parent"), depth().alias("depth"), "is_dir")
+    listed = staged(listed.where("depth > 0"), "tree_entries")
+    dirs = listed.where("is_dir").select("root", "path", "parent", "depth")
+    found = dirs.where("depth = 1 AND parent = root")
+    levels, reached = [], 0
+    while (count := (level := staged(found, "tree_level")).count()) > 0:
+        levels.append(level)
+        reached += count
+        found = _below(level, count, dirs.where(F.col("depth") == len(levels) + 1))
+    top = listed.where("parent = root")
+    deeper = _below(reduce(DataFrame.unionByName, [level, *levels]), reached, listed.where("parent != root"))
+    return top.unionByName(deeper).select("root", "path", "depth", "is_dir")
+
+
+def _below(parents: DataFrame, count: int, entries: DataFrame) -> DataFrame:
+    """The entries that lie directly in one of ``count`` directories, which are broadcast if they are few."""
+    parents = parents.select("root", F.col("path").alias("parent"))
+    return entries.join(F.broadcast(parents) if count <= BROADCAST_ROWS else parents, ["root", "parent"], "left_semi").select(*entries.columns)
+
+
+def recursive_tree_walk(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Entries reachable from their root through listed directories, with their depth."""
+    return walk_tree(listing_entries(spark, tables_dir, ["is_dir"]))
 
 
 def small_file_report(spark: SparkSession, tables_dir: str, root: str = "/warehouse", target: int = BLOCK_BYTES) -> DataFrame:

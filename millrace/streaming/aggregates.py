@@ -82,11 +82,11 @@ def start_aggregate(
     cluster, not the session's shuffle setting.
     """
     spark = lines.sparkSession
-    _, _, build = RESULTS[name]
+    keys, _, build = RESULTS[name]
     writer = (
         build(lines)
         .writeStream.outputMode("update")
-        .foreachBatch(publish_updates(result_path))
+        .foreachBatch(publish_updates(result_path, keys))
         .option("checkpointLocation", checkpoint)
         .queryName(f"{name}_{abs(hash(result_path)) % 10**8}")
     )

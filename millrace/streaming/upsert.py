@@ -14,7 +14,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from millrace.operators.staff import staff_versions
-from millrace.streaming.snapshots import commit, latest_snapshot, snapshot_path
+from millrace.session import staged
+from millrace.streaming.snapshots import commit, latest_snapshot, read_parts, snapshot_path, touched_parts, write_parts
 
 CURRENT_SCHEMA = (
     "eid INT, name STRING, salary STRING, destignation STRING, updated_at TIMESTAMP_NTZ, versions BIGINT, "
@@ -24,23 +25,22 @@ SEEN_SCHEMA = "eid INT, file_path STRING, line_offset BIGINT"
 VERSION_COLUMNS = ["eid", "landed_at", "file_path", "line_offset", "name", "salary", "destignation"]
 
 
-def _snapshot(spark: SparkSession, table_path: str, number: int) -> tuple[DataFrame, DataFrame]:
-    if not number:
-        return spark.createDataFrame([], CURRENT_SCHEMA), spark.createDataFrame([], SEEN_SCHEMA)
-    base = snapshot_path(table_path, number)
-    return (
-        spark.read.schema(CURRENT_SCHEMA).parquet(f"{base}/current"),
-        spark.read.schema(SEEN_SCHEMA).parquet(f"{base}/seen"),
-    )
-
-
 def merge_staff_batch(spark: SparkSession, table_path: str, lines: DataFrame) -> None:
-    """Merge one batch of landed staff lines into the table as its next snapshot."""
-    latest = latest_snapshot(spark, table_path)
-    current, seen = _snapshot(spark, table_path, latest)
-    batch = staff_versions(lines).select(*VERSION_COLUMNS)
+    """Merge one batch of landed staff lines into the table as its next snapshot.
+
+    Only the parts of the table that hold the batch's employees are read and written again.
+    """
+    batch = staged(staff_versions(lines).select(*VERSION_COLUMNS), "staff_batch")
+    parts = touched_parts(batch, "eid")
+    if not parts:
+        return
+    current = read_parts(spark, table_path, "current", CURRENT_SCHEMA, parts)
+    seen = read_parts(spark, table_path, "seen", SEEN_SCHEMA, parts)
+    number = latest_snapshot(spark, table_path) + 1
     all_seen = seen.unionByName(batch.select("eid", "file_path", "line_offset")).distinct()
-    versions = all_seen.groupBy("eid").agg(F.count(F.lit(1)).alias("versions"))
+    write_parts(all_seen, table_path, number, "seen", "eid")
+    written = spark.read.schema(SEEN_SCHEMA).parquet(f"{snapshot_path(table_path, number)}/seen")
+    versions = written.groupBy("eid").agg(F.count(F.lit(1)).alias("versions"))
     held = current.select(
         "eid",
         F.col("updated_at").alias("landed_at"),
@@ -63,16 +63,13 @@ def merge_staff_batch(spark: SparkSession, table_path: str, lines: DataFrame) ->
         F.col("w.file_path").alias("src_file"),
         F.col("w.line_offset").alias("src_offset"),
     )
-    base = snapshot_path(table_path, latest + 1)
-    merged.write.mode("overwrite").parquet(f"{base}/current")
-    all_seen.write.mode("overwrite").parquet(f"{base}/seen")
-    commit(spark, table_path, latest + 1)
+    write_parts(merged, table_path, number, "current", "eid")
+    commit(spark, table_path, number)
 
 
 def read_staff_table(spark: SparkSession, table_path: str) -> DataFrame:
     """The current-employee table as of its latest committed snapshot."""
-    current, _ = _snapshot(spark, table_path, latest_snapshot(spark, table_path))
-    return current.drop("src_file", "src_offset")
+    return read_parts(spark, table_path, "current", CURRENT_SCHEMA).drop("src_file", "src_offset")
 
 
 def start_staff_upsert(
@@ -84,11 +81,7 @@ def start_staff_upsert(
     """
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        batch.persist()
-        try:
-            merge_staff_batch(spark, table_path, batch)
-        finally:
-            batch.unpersist()
+        merge_staff_batch(spark, table_path, batch)
 
     writer = lines.writeStream.foreachBatch(merge).option("checkpointLocation", checkpoint)
     if available_now:

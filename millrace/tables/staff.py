@@ -23,7 +23,7 @@ from millrace.operators.staff import (
 from millrace.session import scratch_path, staged
 from millrace.sources.tables import current_lines, read_table
 from millrace.streaming.ingest import landed_months
-from millrace.streaming.snapshots import commit, latest_snapshot, snapshot_path
+from millrace.streaming.snapshots import commit, latest_snapshot, read_parts, touched_parts, write_parts
 from millrace.streaming.upsert import merge_staff_batch, read_staff_table
 
 HISTORY_SCHEMA = (
@@ -40,25 +40,26 @@ def staff_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def merge_history_batch(spark: SparkSession, table_path: str, lines: DataFrame) -> None:
-    """Merges landed staff lines into the history as its next snapshot."""
-    merged = parse_staff(current_lines(lines), keep=VERSION_ORDER)
-    previous = latest_snapshot(spark, table_path)
-    if previous:
-        both = merged.unionByName(spark.read.schema(HISTORY_SCHEMA).parquet(f"{snapshot_path(table_path, previous)}/versions"))
-        latest = both.groupBy("file_path", "line_offset").agg(
-            F.max_by(F.struct("eid", *STAFF_VALUES), "landed_at").alias("v"), F.max("landed_at").alias("landed_at")
-        )
-        merged = latest.select(*VERSION_ORDER, "v.*")
-    merged.write.mode("overwrite").parquet(f"{snapshot_path(table_path, previous + 1)}/versions")
-    commit(spark, table_path, previous + 1)
+    """Merges landed staff lines into the history as its next snapshot.
+
+    Only the parts of the history that hold the batch's files are read and written again.
+    """
+    batch = staged(parse_staff(current_lines(lines), keep=VERSION_ORDER), "history_batch")
+    parts = touched_parts(batch, "file_path")
+    if not parts:
+        return
+    both = batch.unionByName(read_parts(spark, table_path, "versions", HISTORY_SCHEMA, parts))
+    latest = both.groupBy("file_path", "line_offset").agg(
+        F.max_by(F.struct("eid", *STAFF_VALUES), "landed_at").alias("v"), F.max("landed_at").alias("landed_at")
+    )
+    number = latest_snapshot(spark, table_path) + 1
+    write_parts(latest.select(*VERSION_ORDER, "v.*"), table_path, number, "versions", "file_path")
+    commit(spark, table_path, number)
 
 
 def read_staff_history(spark: SparkSession, table_path: str) -> DataFrame:
     """eid, name, salary, destignation, valid_from and valid_to of every period, as of the last merge."""
-    latest = latest_snapshot(spark, table_path)
-    if not latest:
-        return staff_periods(spark.createDataFrame([], HISTORY_SCHEMA))
-    return staff_periods(spark.read.schema(HISTORY_SCHEMA).parquet(f"{snapshot_path(table_path, latest)}/versions"))
+    return staff_periods(read_parts(spark, table_path, "versions", HISTORY_SCHEMA))
 
 
 def staff_history_table(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -10,6 +10,7 @@ from millrace.operators.staff import STAFF_UPSERT_SQL
 from millrace.session import scratch_path
 from millrace.sources.tables import read_table
 from millrace.streaming.ingest import landed_months
+from millrace.streaming.snapshots import PARTS, folder_names, latest_snapshot
 from millrace.streaming.upsert import merge_staff_batch, read_staff_table
 from millrace.tables import readings as R
 from millrace.tables import staff as S
@@ -60,6 +61,20 @@ def test_months_merge_in_any_order(spark):
     assert_same(S.read_staff_history(spark, history), S.STAFF_HISTORY_TABLE_SQL, SMALL)
 
 
+def test_merge_writes_only_touched_parts(spark):
+    # Made-up employees, one line each.
+    lines = [("f1", 10 * n, f"{n}\tx\t1\ty", day(1)) for n in range(100)]
+    table = scratch_path(spark, "current")
+    merge_staff_batch(spark, table, spark.createDataFrame(lines, LINES))
+    merge_staff_batch(spark, table, spark.createDataFrame([("f2", 0, "7\tx\t2\ty", day(2))], LINES))
+    merge_staff_batch(spark, table, spark.createDataFrame([], LINES))
+    assert latest_snapshot(spark, table) == 2
+    written = [[f for f in folder_names(spark, f"{table}/snapshot={n}/current") if f != "_temporary"] for n in (1, 2)]
+    assert len(written[0]) == PARTS and len(written[1]) == 1
+    rows = {r.eid: (r.salary, r.versions) for r in read_staff_table(spark, table).collect()}
+    assert rows == {n: ("1", 1) for n in range(100)} | {7: ("2", 2)}
+
+
 def test_later_landing_replaces_only_its_years(spark, tmp_path):
     # Made-up readings of two years, and one broken line.
     first = [("a", 0, "000001195001010000+00101", day(1)), ("b", 0, "000001195101010000+00201", day(1)), ("b", 30, "0000", day(1))]

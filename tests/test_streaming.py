@@ -48,6 +48,18 @@ def test_replayed_batch_is_published_once(spark):
     assert got == [("a", 5), ("b", 2)]
 
 
+def test_old_batches_are_merged(spark):
+    root = scratch_path(spark, "merging")
+    publish = SA.publish_updates(f"{root}/out", ["word"], merge_every=2)
+    counts = [[("a", 1), ("b", 2)], [("a", 3)], [("c", 1)], [("a", 4)], [("a", 4)], [("b", 5)]]
+    for batch_id, rows in zip([0, 1, 2, 3, 3, 4], counts, strict=True):  # batch 3 runs twice
+        publish(spark.createDataFrame(rows, "word STRING, cnt BIGINT"), batch_id)
+    table = SA.read_aggregate(spark, "word_count", f"{root}/out")
+    assert sorted(map(tuple, table.collect())) == [("a", 4), ("b", 5), ("c", 1)]
+    opened = {f.rsplit("/", 2)[1] for f in table.inputFiles()}
+    assert opened == {"batch_id=3", "batch_id=4"}
+
+
 @pytest.mark.parametrize("tables_dir", [SMALL, ODD], ids=["small", "odd"])
 def test_staff_batches_in_any_order_or_twice(spark, tables_dir):
     first, second = halves(spark, tables_dir, "staff_lines")
