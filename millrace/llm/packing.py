@@ -17,6 +17,7 @@ import pyarrow as pa
 import tiktoken
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import BinaryType, IntegralType, StringType
 from tokenizers import Tokenizer
 
 from millrace.llm.bpe import SPLIT_PATTERN
@@ -24,6 +25,8 @@ from millrace.session import ship_package
 
 #: Encoded words remembered by a Python worker.
 REMEMBERED = 600_000
+#: Characters of text whose pieces one task packs at once, on average.
+GROUP_CHARS = 64 << 20
 PIECES = "doc_id BIGINT, start BIGINT, length BIGINT, doc_tokens BIGINT, ids BINARY"
 
 
@@ -131,20 +134,29 @@ def first_fit(lengths: Iterable[int], capacity: int) -> tuple[list[int], list[in
     return bins, offsets
 
 
+def group_count(docs: DataFrame, group_chars: int = GROUP_CHARS) -> int:
+    """Groups in which to pack the texts of ``docs``: as many as shuffle partitions, and more for so much
+    text that a group would have over ``group_chars`` characters on average."""
+    chars = docs.agg(F.sum(F.length("text"))).first()[0] or 0
+    return max(int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")), -(-chars // group_chars))
+
+
 def pack(pieces: DataFrame, sequence_tokens: int = 1024, groups: int | None = None) -> DataFrame:
     """Assigns every piece a ``sequence_id`` and its ``offset`` in that sequence, without gaps.
 
     ``pieces`` needs ``doc_id``, ``start`` and ``length`` (1 to ``sequence_tokens``); its other
     columns are kept, but for old ones named ``sequence_id`` or ``offset``. Pieces are dealt to
-    ``groups`` groups by a hash of document and start; there are as many as shuffle partitions unless
-    given, so a group fits a task. The order of rows doesn't matter.
+    ``groups`` groups by a hash of their numbers and texts, so that documents without an id spread too.
+    A group is packed by one task: ``group_count`` gives a number that fits the documents, which is that
+    of shuffle partitions unless given. The order of rows doesn't matter.
     """
     kept = [c for c in pieces.columns if c not in ("sequence_id", "offset")]
     groups = groups or int(pieces.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     mark = "_group"
     while mark in kept:
         mark += "_"
-    dealt = pieces.select(*kept, F.pmod(F.xxhash64("doc_id", "start"), F.lit(groups)).alias(mark))
+    told = [f.name for f in pieces.select(*kept).schema if isinstance(f.dataType, (IntegralType, StringType, BinaryType))]
+    dealt = pieces.select(*kept, F.pmod(F.xxhash64(*told), F.lit(groups)).alias(mark))
     kind = pieces.select(*kept).schema.add("sequence_id", "long").add("offset", "long")
 
     def place(key: tuple, group: pa.Table) -> pa.Table:

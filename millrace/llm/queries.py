@@ -96,9 +96,10 @@ def pseudonymous_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def packed_sequences(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document's place in training sequences of 1024 tokens."""
-    pieces = packing.token_pieces(read(spark, tables_dir, "documents"), tokenizer_file("byte_bpe_50k.json"))
+    docs = read(spark, tables_dir, "documents")
+    pieces = packing.token_pieces(docs, tokenizer_file("byte_bpe_50k.json"))
     digests = pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens")
-    return packing.pack(digests)
+    return packing.pack(digests, groups=packing.group_count(docs))
 
 
 def resampled_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
