@@ -57,7 +57,7 @@ def pseudonymous_documents(spark: SparkSession, docs: DataFrame, tables_dir: str
 
 def packed_documents(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Pieces of documents with their token ids and places in training sequences."""
-    return packing.pack(packing.token_pieces(docs, tokenizer_file("byte_bpe_50k.json")))
+    return packing.pack(packing.token_pieces(docs, tokenizer_file("byte_bpe_50k.json")), groups=packing.group_count(docs))
 
 
 STAGES = [
