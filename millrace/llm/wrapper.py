@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from xxhash import xxh64_hexdigest
 
-from millrace.session import arrow_udf, scratch_path, ship_package
+from millrace.session import arrow_udf, broadcast_if_small, scratch_path, ship_package, staged
 
 #: Elements that stand inside a line of text. All others begin a new block.
 INLINE = frozenset("a abbr acronym b bdi bdo big cite code data del dfn em font i img ins kbd label mark q s samp small span strike strong sub sup time tt u var wbr".split())
@@ -53,6 +53,8 @@ MAX_DEPTH = 100
 #: wrappers are sent to every task.
 HELD_HOSTS = 2000
 BROADCAST_BYTES = 32 << 20
+#: Pages of a host that go to one task where wrappers are joined by a shuffle.
+TASK_PAGES = 20_000
 
 
 class Node:
@@ -393,6 +395,24 @@ def induce_wrappers(pages: DataFrame) -> DataFrame:
     return some.groupBy("host").applyInArrow(together, "host STRING, wrapper STRING")
 
 
+def with_wrappers(pages: DataFrame, wrappers: DataFrame, broadcast_bytes: int = BROADCAST_BYTES, task_pages: int = TASK_PAGES) -> DataFrame:
+    """Every page (``page_id``, ``url``, ``html``, ``host``) with its host's ``wrapper``, null if there is none.
+
+    Wrappers of more than ``broadcast_bytes`` in all are joined by a shuffle. A host with more than
+    ``task_pages`` pages is then split into shares, each with a copy of the wrapper.
+    """
+    size = wrappers.agg(F.sum(F.length("wrapper") + F.length("host"))).first()[0] or 0
+    if size <= broadcast_bytes:
+        return pages.join(F.broadcast(wrappers), "host", "left")
+    shares = F.ceil(F.count(F.lit(1)) / F.lit(task_pages)).alias("shares")
+    large = staged(pages.groupBy("host").agg(shares).where("shares > 1"), "large_hosts")
+    large = broadcast_if_small(large, 1_000_000)
+    share = F.coalesce(F.pmod(F.xxhash64("page_id", "url", "html"), "shares"), F.lit(0)).alias("share")
+    split = pages.join(large, "host", "left").select(*pages.columns, share)
+    copies = F.explode(F.sequence(F.lit(0).cast("bigint"), F.coalesce("shares", F.lit(1)) - 1)).alias("share")
+    return split.join(wrappers.join(large, "host", "left").select("host", "wrapper", copies), ["host", "share"], "left")
+
+
 def extract_main_text(spark: SparkSession, pages: DataFrame) -> DataFrame:
     """The main text of every page: ``page_id``, ``url`` and ``text``, a row for each input row.
 
@@ -403,13 +423,11 @@ def extract_main_text(spark: SparkSession, pages: DataFrame) -> DataFrame:
     path = scratch_path(spark, "wrappers")
     hosted = pages.select("page_id", "url", "html", host_of("url").alias("host"))
     induce_wrappers(hosted).write.parquet(path)
-    wrappers = spark.read.parquet(path)
-    size = wrappers.agg(F.sum(F.length("wrapper") + F.length("host"))).first()[0] or 0
+    joined = with_wrappers(hosted, spark.read.parquet(path))
 
     @arrow_udf("string")
     def texts(html: pa.Array, wrapper: pa.Array) -> pa.Array:
         rows = zip(html.to_pylist(), wrapper.to_pylist(), strict=True)
         return pa.array([main_text(h or "", _known(w) if w else None) for h, w in rows], pa.string())
 
-    joined = hosted.join(F.broadcast(wrappers) if size <= BROADCAST_BYTES else wrappers, "host", "left")
     return joined.select("page_id", "url", texts("html", "wrapper").alias("text"))
