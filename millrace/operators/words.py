@@ -21,7 +21,11 @@ from millrace.functions.text import (
 )
 from millrace.session import path_exists, scratch_path, staged
 from millrace.sinks.text import read_kv_text, write_kv_text
-from millrace.sources.tables import read_current_lines, read_table, visible_lines
+from millrace.sources.tables import current_lines, read_current_lines, read_table, visible_lines
+
+# Text whose words one task holds, and the length of the stretches by which files are dealt to tasks.
+TEXT_PER_TASK = 16 << 20
+STRETCH_BYTES = 64 << 10
 
 
 def raw_tokens(df: DataFrame, text: str = "line", delimiters: str = ",", keep: tuple[str, ...] = ()) -> DataFrame:
@@ -186,18 +190,32 @@ def top_words_per_file(spark: SparkSession, tables_dir: str, k: int = 3) -> Data
 
 
 def document_frequency(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """For each word, the number of files and of lines it occurs in.
+    """For each word, the number of files and of lines it occurs in."""
+    lines = visible_lines(read_table(spark, tables_dir, "text_lines"))
+    return count_files_and_lines(lines, text_tasks(lines))
+
+
+def text_tasks(lines: DataFrame) -> int:
+    """Tasks for work that holds the words of its lines in memory: one for each ``TEXT_PER_TASK`` bytes
+    of text, and at least one for each core."""
+    size = lines.agg(F.sum(F.octet_length("line").cast("long"))).first()[0] or 0
+    return max(lines.sparkSession.sparkContext.defaultParallelism, -(-size // TEXT_PER_TASK))
 
-    Distinct (word, file, line) triples first, then per (word, file), then per word: each step
-    groups by a finer key than the next, so even the most common word is spread over all
-    reducers until its last, already combined, step.
+
+def count_files_and_lines(lines: DataFrame, tasks: int) -> DataFrame:
+    """word, n_files, n_lines of delivered lines, of which the current copies count.
+
+    A stretch of a file stays together, so that its lines are combined to one row per word before
+    the next shuffle, and a long file is still spread. Both shuffles make ``tasks`` parts, however
+    well their rows compress, so what a task holds doesn't grow with the table.
     """
-    w = words(word_file_lines(spark, tables_dir), keep=("file_path", "line_offset"))
-    per_line = w.select("word", "file_path", "line_offset").distinct()
-    per_file = per_line.groupBy("word", "file_path").agg(F.count(F.lit(1)).alias("n_lines"))
-    return per_file.groupBy("word").agg(
-        F.count(F.lit(1)).alias("n_files"), F.sum("n_lines").cast("long").alias("n_lines")
-    )
+    stretches = lines.withColumn("stretch", F.floor(F.col("line_offset") / STRETCH_BYTES)).repartition(tasks, "file_path", "stretch")
+    current = current_lines(stretches, "stretch")
+    tokens = F.transform(F.split("line", delimiter_pattern(","), -1), normalize_word)
+    once = current.select("file_path", "stretch", F.explode(F.array_distinct(tokens)).alias("word")).where(is_word("word"))
+    per_stretch = once.groupBy("word", "file_path", "stretch").agg(F.count(F.lit(1)).alias("n_lines"))
+    per_file = per_stretch.repartition(tasks, "word", "file_path").groupBy("word", "file_path").agg(F.sum("n_lines").alias("n_lines"))
+    return per_file.groupBy("word").agg(F.count(F.lit(1)).alias("n_files"), F.sum("n_lines").alias("n_lines"))
 
 
 def word_file_index(spark: SparkSession, tables_dir: str) -> DataFrame:

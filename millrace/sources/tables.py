@@ -27,13 +27,14 @@ def visible_lines(lines: DataFrame) -> DataFrame:
     return lines.where(is_visible_path("file_path"))
 
 
-def current_lines(lines: DataFrame) -> DataFrame:
-    """One row per (file_path, line_offset): the copy with the latest ``landed_at``.
+def current_lines(lines: DataFrame, *derived: str) -> DataFrame:
+    """One row per (file_path, line_offset): the copy with the latest ``landed_at``. Columns that
+    follow from these two (``derived``) are kept.
 
     The grouping key includes the offset, so a hot file spreads over all reducers, and repeated
     deliveries collapse map-side before the shuffle.
     """
-    return lines.groupBy("file_path", "line_offset").agg(
+    return lines.groupBy("file_path", "line_offset", *derived).agg(
         F.max_by("line", "landed_at").alias("line"),
         F.max("landed_at").alias("landed_at"),
     )

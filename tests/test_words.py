@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -83,6 +85,23 @@ def test_word_count_plan_combines_before_shuffle(spark):
     assert "Python" not in plan
 
 
+def test_document_frequency_takes_more_tasks_for_more_text(spark, scratch, monkeypatch):
+    monkeypatch.setattr(W, "TEXT_PER_TASK", 10)
+    long_file = [("/in/long.txt", at * 50_000, f"Oak,oak,w{at}", 1) for at in range(20)]
+    again = [("/in/long.txt", 0, "elm,oak", 2), ("/in/long.txt", 0, "elm,oak", 2), ("/in/short.txt", 0, ",OAK,7,,elm", 1), ("/in/_part.txt", 0, "oak", 1)]
+    rows = spark.createDataFrame(long_file + again, "file_path STRING, line_offset BIGINT, line STRING, day INT")
+    rows = rows.withColumn("landed_at", F.make_date(F.lit(2026), F.lit(1), "day").cast("timestamp_ntz")).drop("day")
+    rows.write.parquet(f"{scratch}/frequency/text_lines.parquet")
+    found = W.document_frequency(spark, f"{scratch}/frequency")
+    counts = {r.word: (r.n_files, r.n_lines) for r in found.collect()}
+    assert counts == {"oak": (2, 21), "elm": (2, 2), **{f"w{at}": (1, 1) for at in range(1, 20)}}
+    # Every shuffle of single words of a file has at least a part for each 10 bytes of visible text.
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    parts = re.findall(r"hashpartitioning\((?:[^()]*file_path[^()]*), (\d+)\)", plan)
+    text = sum(len(line) for path, _, line, _ in long_file + again if "_part" not in path)
+    assert parts and all(int(n) >= text / 10 > 8 for n in parts)
+
+
 def test_position_is_dense_and_ordered(spark):
     from millrace.functions.ordering import with_position
 
