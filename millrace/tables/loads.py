@@ -134,7 +134,7 @@ def insert_named_districts(spark: SparkSession, source: DataFrame, table: str, l
     rows = rows.repartition(writer_tasks(spark), "name", "_salt").drop("_salt")
     insert_partitions(spark, rows, table, ("name",), strict=False, location=location)
     sizes = partition_sizes(named, "name", ["country", "status", "id"])
-    files = written_files(read_table_files(spark, location, NAME_PARTITIONED_SCHEMA), "name").withColumnRenamed("name", "folder")
+    files = written_files(spark, location, "name").withColumnRenamed("name", "folder")
     figures = sizes.join(files, F.col("name").eqNullSafe(F.col("folder"))).drop("folder")
     record_statistics(figures, location, write)
 

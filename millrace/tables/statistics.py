@@ -9,8 +9,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from millrace.session import path_exists
-from millrace.tables.catalog import raw_row_bytes
+from millrace.session import path_exists, session_conf
+from millrace.tables.catalog import listing_settings, raw_row_bytes
 
 FOLDER = "_statistics"
 FIGURES = ("num_rows", "raw_bytes", "num_files", "stored_bytes")
@@ -22,15 +22,17 @@ def partition_sizes(rows: DataFrame, partition: str, data_columns: list[str]) ->
     return sized.groupBy(partition).agg(F.count(F.lit(1)).alias("num_rows"), F.sum("raw").alias("raw_bytes"))
 
 
-def written_files(table: DataFrame, partition: str) -> DataFrame:
-    """The partition column, num_files and stored_bytes of a table as read from its files.
+def written_files(spark: SparkSession, location: str, partition: str) -> DataFrame:
+    """The partition column (as text), num_files and stored_bytes of the table at ``location``.
 
-    Only partition values and file attributes are read, no data columns.
+    They come from the listing of its files, none of which is opened.
     """
-    files = table.select(partition, F.col("_metadata.file_path").alias("file"), F.col("_metadata.file_size").alias("size"))
-    return files.groupBy(partition, "file").agg(F.max("size").alias("size")).groupBy(partition).agg(
-        F.count(F.lit(1)).alias("num_files"), F.sum("size").alias("stored_bytes")
-    )
+    as_text = {"spark.sql.sources.partitionColumnTypeInference.enabled": "false"}
+    with session_conf(spark, **listing_settings(spark), **as_text):
+        files = spark.read.format("binaryFile").load(location)
+    if partition not in files.columns:  # no partition has been written yet
+        files = files.withColumn(partition, F.lit(None).cast("string"))
+    return files.groupBy(partition).agg(F.count(F.lit(1)).alias("num_files"), F.sum("length").alias("stored_bytes"))
 
 
 def record_statistics(figures: DataFrame, location: str, write: str) -> None:

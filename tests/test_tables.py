@@ -13,6 +13,7 @@ from millrace.operators.staff import STAFF_TABLE_LOAD_SQL
 from millrace.session import scratch_path, unique_name
 from millrace.tables import catalog as C
 from millrace.tables import loads as T
+from millrace.tables.statistics import recorded_statistics, written_files
 from tests.conftest import ODD, SMALL, assert_same, duck_rows
 
 
@@ -69,6 +70,27 @@ def test_partition_stats_rule(spark):
     assert all(r.num_files >= 1 and r.stored_bytes > 0 for r in stats.collect())
 
 
+def test_file_sizes_are_known_without_opening_files(spark, scratch):
+    root = f"{scratch}/sized"
+    named = spark.createDataFrame([("01",), ("a.b =/x",), (None,)], "name STRING").withColumn("v", F.lit(1))
+    named.repartition(1).write.partitionBy("name").parquet(root)
+    for folder in os.listdir(root):
+        if folder.startswith("name="):
+            # Made up for the test: bytes that are no Parquet file, so that opening one would fail.
+            with open(f"{root}/{folder}/more.parquet", "wb") as fh:
+                fh.write(b"x" * 5000)
+    sizes = {r.name: (r.num_files, r.stored_bytes) for r in written_files(spark, root, "name").collect()}
+    assert set(sizes) == {"01", "a.b =/x", None}
+    assert all(files == 2 and 5000 < stored < 10000 for files, stored in sizes.values())
+
+
+def test_partitioned_insert_of_no_rows(spark):
+    none = spark.createDataFrame([], T.NAME_PARTITIONED_SCHEMA)
+    _, location = T.name_partitioned_table(spark, none)
+    assert C.read_table_files(spark, location, T.NAME_PARTITIONED_SCHEMA).count() == 0
+    assert recorded_statistics(spark, location, "name", "STRING").count() == 0
+
+
 @pytest.mark.parametrize("tables_dir", [SMALL, ODD], ids=["small", "odd"])
 def test_strict_insert_keeps_other_countries(spark, tables_dir):
     assert_same(T.strict_partition_insert(spark, tables_dir), D.STRICT_PARTITION_INSERT_SQL, tables_dir)
